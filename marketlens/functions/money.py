@@ -30,4 +30,4 @@ def mean_cents_half_up(sum_col: str, count_col: str) -> Column:
 def to_decimal_cents(amount: Column | str) -> Column:
     """A double amount as ``decimal(18,2)``, rounded half away from zero."""
     a = F.col(amount) if isinstance(amount, str) else amount
-    return F.round(a.cast("decimal(20,4)"), 2).cast("decimal(18,2)")
+    return F.round(a, 2).cast("decimal(18,2)")

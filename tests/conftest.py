@@ -20,6 +20,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .getOrCreate())
     if not session.conf.get("spark.checkpoint.dir", None):
@@ -53,10 +54,16 @@ def duck001(sf001):
 
 
 def _norm(v):
+    import datetime
+    import decimal
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, decimal.Decimal):
+        return str(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
@@ -82,4 +89,10 @@ def assert_same_rows(got, want, ordered=False):
         want = sorted(want, key=_key)
     assert len(got) == len(want), f"{len(got)} rows against {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i}: {g} != {w}"
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), f"row {i}: {g} != {w}"
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
