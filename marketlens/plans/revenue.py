@@ -29,6 +29,11 @@ def completed_order_days(orders: DataFrame, period_chars: int = 10,
         .select("order_id", F.substring("order_date", 1, period_chars).alias("period")))
 
 
+def completed_order_ids(orders: DataFrame, status: str = filters.COMPLETE) -> DataFrame:
+    """Distinct ids of orders with exactly ``status``, dated or not."""
+    return dedup.distinct_orders(filters.with_status(orders, status).select("order_id"))
+
+
 def line_cents(lines: DataFrame) -> DataFrame:
     """Distinct lines as ``(order_id, order_item_id, product_id, cents)``, partitioned by order."""
     return (dedup.distinct_lines_by_order(
@@ -94,7 +99,7 @@ def top_products_by_revenue(orders: DataFrame, lines: DataFrame, products: DataF
     Revenue is summed per product with map-side partial aggregation; only the top
     ``k`` rows (a per-task top-k merged into one) reach the name lookup.
     """
-    per_product = (completed_order_days(orders).join(line_cents(lines), "order_id", "inner")
+    per_product = (completed_order_ids(orders).join(line_cents(lines), "order_id", "inner")
                    .groupBy("product_id").agg(F.sum("cents").alias("cents"))
                    .where(F.col("cents").isNotNull()))
     top = per_product.orderBy(F.col("cents").desc(), F.col("product_id")).limit(k)
