@@ -159,3 +159,9 @@ SELECT l.order_item_id, l.order_item_order_id, l.order_item_product_id, l.order_
        dept.department_name
 FROM l LEFT JOIN dept ON dept.product_id = l.order_item_product_id
 """
+
+
+def partition_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each partition of the order lines as read: a skew report of the scan."""
+    from marketlens.operators.skew import partition_row_counts
+    return partition_row_counts(_lines(spark, data_dir))
