@@ -11,8 +11,14 @@ from pyspark.sql import DataFrame
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
-    """One row per ``order_id``; the result is hash-partitioned by ``order_id``."""
-    return orders.dropDuplicates(["order_id"])
+    """One row per ``order_id``, hash-partitioned by ``order_id``.
+
+    Copies are whole-row equal, so a distinct over all columns after partitioning by
+    the id is a hash aggregate keyed on the row (``dropDuplicates`` on the id alone
+    would carry the string columns in ``first()`` buffers and fall back to a sort
+    aggregate), and the result is laid out for a join on the id.
+    """
+    return orders.repartition("order_id").distinct()
 
 
 def distinct_lines_by_order(lines: DataFrame) -> DataFrame:
@@ -27,4 +33,6 @@ def distinct_lines_by_order(lines: DataFrame) -> DataFrame:
 
 
 def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
-    return df.dropDuplicates(list(keys))
+    """One row per key for inputs whose rows sharing a key are copies, partitioned by
+    the first key column."""
+    return df.repartition(keys[0]).distinct()

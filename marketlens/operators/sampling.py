@@ -18,8 +18,9 @@ from marketlens.operators.ranking import with_global_position
 
 def sample_with_replacement(spark: SparkSession, df: DataFrame, key: str, n: int, seed: int,
                             work_path: str, draw: str = "draw") -> DataFrame:
-    """Exactly ``n`` rows drawn uniformly with replacement from the distinct ``key`` rows."""
-    distinct = df.dropDuplicates([key])
+    """Exactly ``n`` rows drawn uniformly with replacement from the distinct rows of
+    ``df`` (rows sharing ``key`` must be copies), numbered in ``key`` order."""
+    distinct = df.distinct()
     numbered = with_global_position(spark, distinct, [F.col(key)], work_path, "_pos")
     total = numbered.agg(F.max("_pos")).first()[0] or 0
     if n <= 0:

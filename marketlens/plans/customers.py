@@ -64,8 +64,14 @@ def customers_union_all_job(spark: SparkSession, data_dir: str, first: str = FIR
 
 
 def _month_index(month) -> F.Column:
+    """``yyyy-MM`` as the integer ``year * 12 + month - 1`` (null when unreadable)."""
     return (F.substring(month, 1, 4).try_cast("int") * 12
-            + F.substring(month, 6, 2).try_cast("int"))
+            + F.substring(month, 6, 2).try_cast("int") - 1)
+
+
+def _month_of_index(index) -> F.Column:
+    return F.format_string("%04d-%02d", F.floor(index / 12).cast("int"),
+                           (F.pmod(index, F.lit(12)) + 1).cast("int"))
 
 
 def monthly_customer_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +96,13 @@ def monthly_customer_retention_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def new_customers_per_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of customers whose earliest dated order falls in each month."""
+    # The minimum is taken over an integer month index, which keeps the aggregate a
+    # hash aggregate (a minimum over strings falls back to sorting).
     first = (filters.dated(_orders(spark, data_dir))
              .groupBy("order_customer_id")
-             .agg(F.min(dates.month_of("order_date")).alias("order_month")))
-    return first.groupBy("order_month").agg(F.count("*").alias("new_customers"))
+             .agg(F.min(_month_index(dates.month_of("order_date"))).alias("first_month")))
+    return (first.groupBy("first_month").agg(F.count("*").alias("new_customers"))
+            .select(_month_of_index(F.col("first_month")).alias("order_month"), "new_customers"))
 
 
 # ------------------------------------------------------------ reference SQL (DuckDB)

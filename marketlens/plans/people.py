@@ -31,7 +31,7 @@ def count_person_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_lines(spark, data_dir):
-    return _lines(spark, data_dir).dropDuplicates(["line_id"])
+    return _lines(spark, data_dir).distinct()
 
 
 def person_line_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,7 +128,8 @@ def revenue_counters(orders: DataFrame, lines: DataFrame,
         F.count("*").alias("orders_read"),
         F.count_distinct(F.when(F.col("order_status") == status, F.col("order_id")))
         .alias("orders_completed"))
-    per_order = (lines.groupBy("order_item_order_id")
+    per_order = (lines.select("order_item_order_id", "order_item_id")
+                 .repartition("order_item_order_id").groupBy("order_item_order_id")
                  .agg(F.count_distinct("order_item_id").alias("items"),
                       F.count("*").alias("rows")))
     li = per_order.agg(F.sum("rows").alias("items_read"),

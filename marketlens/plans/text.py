@@ -47,7 +47,9 @@ def token_counts_folded_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_posts(spark, data_dir, *cols):
-    return read_table(spark, data_dir, "posts").select("post_id", *cols).dropDuplicates(["post_id"])
+    # Copies of a post are whole-row equal: a distinct keyed on the row stays a hash
+    # aggregate even with the text column.
+    return read_table(spark, data_dir, "posts").select("post_id", *cols).distinct()
 
 
 def post_hashtags(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
