@@ -1,8 +1,11 @@
 """Collapsing repeated deliveries.
 
-Inputs can hold rows delivered twice; rows sharing a key are identical copies, so
-keeping one row per key equals keeping one row per distinct row, while hashing only
-the key.
+Inputs can hold rows delivered twice; rows sharing a key are identical copies.  Every
+dedup here is an aggregate with a map-side partial step, so copies are collapsed
+inside each task before anything is shuffled: a group of copies holding a large share
+of a table costs one partial row per task, never one overloaded task.  No dedup
+repartitions by a business key first, because a hot order or customer would then
+land whole in one task.
 """
 
 from __future__ import annotations
@@ -11,28 +14,19 @@ from pyspark.sql import DataFrame
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
-    """One row per ``order_id``, hash-partitioned by ``order_id``.
-
-    Copies are whole-row equal, so a distinct over all columns after partitioning by
-    the id is a hash aggregate keyed on the row (``dropDuplicates`` on the id alone
-    would carry the string columns in ``first()`` buffers and fall back to a sort
-    aggregate), and the result is laid out for a join on the id.
-    """
-    return orders.repartition("order_id").distinct()
+    """One row per order.  Copies are whole-row equal, so this is a distinct over the
+    row: a hash aggregate keyed on all columns (``dropDuplicates`` on the id would
+    carry string columns in ``first()`` buffers and fall back to a sort aggregate)."""
+    return orders.distinct()
 
 
 def distinct_lines_by_order(lines: DataFrame) -> DataFrame:
-    """One row per ``order_item_id``, hash-partitioned by ``order_item_order_id``.
-
-    Copies of a line share their order id, so partitioning by the order id both
-    brings the copies together and already satisfies a later join or aggregate on the
-    order id: one shuffle instead of two.
-    """
-    return (lines.repartition("order_item_order_id")
-            .dropDuplicates(["order_item_order_id", "order_item_id"]))
+    """One row per ``order_item_id``.  Line columns are numeric, so keeping the first
+    copy per id stays a hash aggregate; the shuffle is keyed on the (unique) line id,
+    so it cannot be skewed by a large order."""
+    return lines.dropDuplicates(["order_item_id"])
 
 
 def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
-    """One row per key for inputs whose rows sharing a key are copies, partitioned by
-    the first key column."""
-    return df.repartition(keys[0]).distinct()
+    """One row per key for inputs whose rows sharing a key are whole-row copies."""
+    return df.distinct()

@@ -77,14 +77,13 @@ def _month_of_index(index) -> F.Column:
 def monthly_customer_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: distinct customers, and how many of them order again the next month.
 
-    Customer-month pairs are deduplicated while hash-partitioned by customer, so the
-    ``lead`` window over each customer's months needs no second shuffle; a customer
-    holds at most one row per month, however many orders they place.
+    Customer-month pairs are made distinct first, with a map-side partial step, so a
+    customer with a huge number of orders reaches the ``lead`` window as at most one
+    row per month.
     """
     pairs = (filters.dated(_orders(spark, data_dir))
              .select("order_customer_id", dates.month_of("order_date").alias("order_month"))
-             .repartition("order_customer_id")
-             .dropDuplicates(["order_customer_id", "order_month"]))
+             .distinct())
     w = Window.partitionBy("order_customer_id").orderBy("order_month")
     nxt = F.lead("order_month").over(w)
     flagged = pairs.withColumn(

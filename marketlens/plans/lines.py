@@ -1,8 +1,8 @@
 """Line-level jobs: per-order aggregates, ranking of lines within an order, global
 line totals and the department of each line.
 
-Per-order aggregates drop line copies while the lines are hash-partitioned by order
-id, so the copy removal, the aggregate and the ranking window share one shuffle.
+Line copies are collapsed on the line id (unique, so that shuffle cannot skew);
+per-order sums then combine map-side before the shuffle on the order id.
 """
 
 from __future__ import annotations

@@ -15,10 +15,9 @@ MONDAY_OFFSET_DAYS = 4  # 1970-01-01 was a Thursday; 1970-01-05 the first Monday
 
 
 def _quotes(spark, data_dir):
-    """Distinct quotes; copies share symbol and trade date.  Partitioning by symbol
-    makes the copy removal and the per-symbol aggregate share one shuffle."""
+    """Distinct quotes; copies share symbol and trade date and are collapsed map-side."""
     q = read_table(spark, data_dir, "daily_quotes").select("symbol", "trade_date", "close")
-    return q.repartition("symbol").dropDuplicates(["symbol", "trade_date"])
+    return q.distinct()
 
 
 def mean_close(quotes: DataFrame) -> DataFrame:

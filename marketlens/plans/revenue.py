@@ -1,11 +1,11 @@
 """Revenue of completed orders: per order, per day, per department and per product.
 
-Money is summed as integer cents.  Line copies are dropped while the lines are
-hash-partitioned by order id, which is also the key of the join with the orders, so
-the line table is shuffled once.  Aggregates run before joins wherever the result
-allows (per order before the join with orders, per day and product before the lookup
-of departments), so the skewed best-selling product is combined map-side instead of
-flowing through a join.
+Money is summed as integer cents.  Copies are collapsed by aggregates with a map-side
+partial step.  Aggregates run before joins wherever the result allows (per order
+before the join with orders, per day and product before the department lookup), so
+the best-selling product, which holds a tenth of all lines, is combined inside each
+task instead of flowing through a join; joins of whole lines with orders are shuffle
+joins that adaptive execution splits when one order id is hot.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def completed_order_ids(orders: DataFrame, status: str = filters.COMPLETE) -> Da
 
 
 def line_cents(lines: DataFrame) -> DataFrame:
-    """Distinct lines as ``(order_id, order_item_id, product_id, cents)``, partitioned by order."""
+    """Distinct lines as ``(order_id, order_item_id, product_id, cents)``."""
     return (dedup.distinct_lines_by_order(
         lines.select("order_item_order_id", "order_item_id", "order_item_product_id",
                      "order_item_subtotal"))
@@ -128,8 +128,7 @@ def revenue_counters(orders: DataFrame, lines: DataFrame,
         F.count("*").alias("orders_read"),
         F.count_distinct(F.when(F.col("order_status") == status, F.col("order_id")))
         .alias("orders_completed"))
-    per_order = (lines.select("order_item_order_id", "order_item_id")
-                 .repartition("order_item_order_id").groupBy("order_item_order_id")
+    per_order = (lines.groupBy("order_item_order_id")
                  .agg(F.count_distinct("order_item_id").alias("items"),
                       F.count("*").alias("rows")))
     li = per_order.agg(F.sum("rows").alias("items_read"),
