@@ -268,8 +268,7 @@ def start_sliding_token_counts(messages: DataFrame, out: str, checkpoint: str,
 
 def sliding_token_counts_result(spark: SparkSession, out: str, length_seconds: int = 300,
                                 slide_seconds: int = 1) -> DataFrame:
-    panes = (read_batches(spark, out, "panes", "pane timestamp, token string, token_count bigint")
-             .groupBy("pane", "token").agg(F.sum("token_count").alias("token_count")))
+    panes = read_batches(spark, out, "panes", "pane timestamp, token string, token_count bigint")
     return sliding_counts(panes, "token", "pane", "token_count", length_seconds, slide_seconds)
 
 
@@ -310,8 +309,7 @@ def start_trending_hashtags(posts: DataFrame, out: str, checkpoint: str,
 
 def trending_hashtags_result(spark: SparkSession, out: str, length_seconds: int = 300,
                              slide_seconds: int = 2, k: int = 10) -> DataFrame:
-    panes = (read_batches(spark, out, "panes", "pane timestamp, hashtag string, tag_count bigint")
-             .groupBy("pane", "hashtag").agg(F.sum("tag_count").alias("tag_count")))
+    panes = read_batches(spark, out, "panes", "pane timestamp, hashtag string, tag_count bigint")
     windows = sliding_counts(panes, "hashtag", "pane", "tag_count", length_seconds, slide_seconds)
     w = Window.partitionBy("window_start").orderBy(F.col("tag_count").desc(), F.col("hashtag"))
     return (windows.withColumn("position", F.row_number().over(w).cast("int"))
