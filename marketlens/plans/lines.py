@@ -76,6 +76,17 @@ def total_item_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("line_count"))
 
 
+def product_departments_from_files(spark: SparkSession, products: DataFrame,
+                                   categories_csv: str, departments_json: str) -> DataFrame:
+    """Resolve products to departments with the categories given as headerless
+    comma-separated lines and the departments as JSON lines, both read under their
+    declared schemas."""
+    from marketlens.sources import files, schemas
+    categories = files.read_delimited(spark, categories_csv, schemas.CATEGORIES)
+    departments = files.read_json_lines(spark, departments_json, schemas.DEPARTMENTS)
+    return joins.product_departments(products, categories, departments)
+
+
 def product_departments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (product id, department name) of fully resolved products."""
     products, categories, departments = (read_table(spark, data_dir, n) for n in

@@ -42,6 +42,22 @@ def weekly_average_close(quotes: DataFrame, offset_days: int = 0) -> DataFrame:
                     "avg_close", "day_count"))
 
 
+def quotes_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct quotes from a price file with a header line and inferred column types
+    (``symbol``, ``trade_date`` and ``close`` are the columns used)."""
+    from marketlens.sources.files import read_csv_inferred
+    q = read_csv_inferred(spark, path).select(
+        F.col("symbol").cast("string"), F.col("trade_date").cast("date"),
+        F.col("close").cast("double"))
+    return q.distinct()
+
+
+def weekly_average_close_from_csv(spark: SparkSession, path: str,
+                                  offset_days: int = 0) -> DataFrame:
+    """Weekly mean close of a price file read with its header and inferred types."""
+    return weekly_average_close(quotes_from_csv(spark, path), offset_days)
+
+
 def weekly_average_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly mean close, windows aligned to 1970-01-01, so weeks start on Thursday."""
     return weekly_average_close(_quotes(spark, data_dir), 0)
