@@ -58,3 +58,42 @@ def with_global_position(spark: SparkSession, df: DataFrame, order: Sequence[Col
     return (table.join(F.broadcast(offsets), "_part")
             .withColumn(position, F.col("_offset") + F.col("_local") + 1)
             .drop("_part", "_local", "_offset"))
+
+
+# Groups up to this many rows are ranked by one window task each; larger groups are
+# spread over range partitions.
+GROUP_ROWS_PER_TASK = 1_000_000
+
+
+def with_group_position(spark: SparkSession, df: DataFrame, group: str, order: Sequence[Column],
+                        work_path: str, position: str = "position",
+                        max_group_rows: int = GROUP_ROWS_PER_TASK) -> DataFrame:
+    """Number the rows of each group 1..n in ``order`` (which must be total within a
+    group), without sorting any group larger than ``max_group_rows`` in one task.
+
+    Group sizes come from a combined count.  Ordinary groups are numbered by a window
+    partitioned by the group.  Oversized groups (at most ``rows / max_group_rows`` of
+    them) are numbered together by the distributed global numbering over
+    ``(group, order)``; subtracting the number of rows of the oversized groups that
+    sort before each group turns global numbers into positions within the group.
+    """
+    from marketlens.operators.joins import bounded_broadcast
+    sizes = df.groupBy(group).agg(F.count("*").alias("_size"))
+    large = sizes.where(F.col("_size") > max_group_rows)
+    if large.limit(1).count() == 0:
+        w = Window.partitionBy(group).orderBy(*order)
+        return df.withColumn(position, F.row_number().over(w).cast("int"))
+    large_dim = bounded_broadcast(large)
+    tagged = df.join(large_dim, group, "left")
+    w = Window.partitionBy(group).orderBy(*order)
+    ordinary = (tagged.where(F.col("_size").isNull()).drop("_size")
+                .withColumn(position, F.row_number().over(w).cast("long")))
+    numbered = with_global_position(
+        spark, tagged.where(F.col("_size").isNotNull()).drop("_size"),
+        [F.col(group), *order], work_path, "_gpos")
+    earlier = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    starts = large.select(group, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    big = (numbered.join(bounded_broadcast(starts), group)
+           .withColumn(position, F.col("_gpos") - F.col("_start"))
+           .drop("_gpos", "_start"))
+    return ordinary.unionByName(big).withColumn(position, F.col(position).cast("int"))

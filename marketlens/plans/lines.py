@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import money
-from marketlens.operators import dedup, joins
+from marketlens.operators import dedup, joins, ranking
 from marketlens.session import new_run_dir
 from marketlens.sources import sinks
 from marketlens.sources.tables import read_table
@@ -54,13 +54,17 @@ def order_revenue_and_max_job(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max("order_item_subtotal").alias("max_subtotal")))
 
 
-def order_items_ranked_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct line with its 1-based place in its order, highest subtotal first."""
-    w = (Window.partitionBy("order_item_order_id")
-         .orderBy(F.col("order_item_subtotal").desc_nulls_last(), "order_item_id"))
-    return (_per_order(spark, data_dir)
-            .select(F.col("order_item_order_id").alias("order_id"), "order_item_id",
-                    "order_item_subtotal", F.row_number().over(w).cast("int").alias("position")))
+def order_items_ranked_job(spark: SparkSession, data_dir: str,
+                           max_group_rows: int = ranking.GROUP_ROWS_PER_TASK) -> DataFrame:
+    """Each distinct line with its 1-based place in its order, highest subtotal first,
+    null subtotals last, ties by line id.  An order with more than ``max_group_rows``
+    lines is numbered across several tasks instead of sorted in one."""
+    order = [F.col("order_item_subtotal").desc_nulls_last(), F.col("order_item_id")]
+    lines = _per_order(spark, data_dir).select(
+        F.col("order_item_order_id").alias("order_id"), "order_item_id", "order_item_subtotal")
+    return ranking.with_group_position(spark, lines, "order_id", order,
+                                       new_run_dir(spark, "order_items_ranked"),
+                                       max_group_rows=max_group_rows)
 
 
 def largest_item_subtotal_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,3 +176,24 @@ def test_person_records_and_quarantine(spark):
     assert (recs[4].state, recs[4].gender, recs[4].year, recs[4].name) == (" ki ", " M ", 2001, " Bo ")
     counts = people_jobs.count_person_lines_job(spark, d).first()
     assert (counts.line_count, counts.distinct_line_count, counts.token_count) == (7, 6, 5 + 5 + 3 + 6 + 1 + 5)
+
+
+def test_ranking_spreads_oversized_orders_and_keeps_positions(spark):
+    import random
+    rnd = random.Random(3)
+    rows, item = [], 0
+    for order, n in [(1, 40), (2, 3), (3, 25), (4, 1)]:
+        for _ in range(n):
+            item += 1
+            sub = None if rnd.random() < 0.1 else float(rnd.randint(-3, 9))
+            rows.append((item, order, 27, 1, sub, 1.0))
+    rows += rows[:4]  # copies
+    d = write_tables(spark, {"order_lines": rows})
+    small = {(r.order_id, r.order_item_id): r.position
+             for r in lines.order_items_ranked_job(spark, d).collect()}
+    spread = {(r.order_id, r.order_item_id): r.position
+              for r in lines.order_items_ranked_job(spark, d, max_group_rows=5).collect()}
+    assert small == spread and len(small) == 69
+    for order in (1, 2, 3, 4):
+        assert sorted(p for (o, _), p in spread.items() if o == order) == \
+            list(range(1, sum(1 for (o, _) in spread if o == order) + 1))
