@@ -59,3 +59,9 @@ def read_ragged(spark: SparkSession, path: str, schema: StructType, sep: str = C
         else:
             cols.append(F.when(raw != "", raw.try_cast(f.dataType)).alias(f.name))
     return spark.read.text(path).select(*cols)
+
+
+def table_from_values(spark: SparkSession, rows: list, schema: StructType | str) -> DataFrame:
+    """A small table from local values under a declared schema (lookup lists,
+    parameters); large inputs belong in files."""
+    return spark.createDataFrame(rows, schema)

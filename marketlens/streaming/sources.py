@@ -55,3 +55,15 @@ def from_kafka_columns(raw: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
         F.col("timestamp").alias("msg_ts"))
+
+
+def start_console(stream: DataFrame, rows: int = 10, trigger: str = "10 seconds",
+                  output_mode: str = "append", checkpoint: str | None = None):
+    """Print the first ``rows`` rows of every micro-batch at a fixed interval until
+    stopped; a live view next to a job's durable sink."""
+    writer = (stream.writeStream.format("console").option("numRows", str(rows))
+              .option("truncate", "false").outputMode(output_mode)
+              .trigger(processingTime=trigger))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()

@@ -197,3 +197,20 @@ def test_ranking_spreads_oversized_orders_and_keeps_positions(spark):
     for order in (1, 2, 3, 4):
         assert sorted(p for (o, _), p in spread.items() if o == order) == \
             list(range(1, sum(1 for (o, _) in spread if o == order) + 1))
+
+
+def test_missing_department_policies(spark):
+    import pytest
+    from marketlens.operators import joins
+    from marketlens.sources.tables import read_table
+    d = _retail(spark)
+    items = read_table(spark, d, "order_lines").distinct()
+    lookup = joins.product_department_lookup(*(read_table(spark, d, n) for n in
+                                               ("products", "categories", "departments")))
+    kept = joins.with_department(items, lookup, "keep")
+    dropped = joins.with_department(items, lookup, "drop")
+    assert kept.count() == 10 and dropped.count() == kept.where("department_name is not null").count()
+    with pytest.raises(Exception, match="no department for product"):
+        joins.with_department(items, lookup, "error").collect()
+    with pytest.raises(ValueError):
+        joins.with_department(items, lookup, "ignore")

@@ -135,3 +135,30 @@ def test_batch_sql_registers_requests_table(spark):
     got = sorted((r.batch_start, r.name, r.request_count)
                  for r in jobs.read_batches(spark, out, "counts", "x int").collect())
     assert got == [(ts(0).replace(tzinfo=None), "Ann", 2), (ts(5).replace(tzinfo=None), "Bo", 1)]
+
+
+def test_kafka_columns_decode_keys_and_values_as_text(spark):
+    from marketlens.streaming.sources import from_kafka_columns
+    raw = spark.createDataFrame(
+        [("cart-events", 2, 41, bytearray(b"device-1"), bytearray("a,\xc3\xa9,b".encode("latin-1")),
+          ts(0)), ("cart-events", 2, 42, None, None, ts(1))],
+        "topic string, partition int, offset long, key binary, value binary, timestamp timestamp")
+    got = from_kafka_columns(raw).collect()
+    assert got[0].msg_key == "device-1" and got[0].msg_value == "a,é,b"
+    assert got[1].msg_key is None and got[1].msg_value is None
+    assert [c for c in from_kafka_columns(raw).columns] == [
+        "topic", "kafka_partition", "msg_offset", "msg_key", "msg_value", "msg_ts"]
+
+
+def test_message_values_stream_keeps_each_position_once(spark):
+    land = tempfile.mkdtemp(prefix="land-")
+    out = tempfile.mkdtemp(prefix="out-")
+    m = lambda t, off, v: (t, 0, off, "k", v, ts(off))
+    _land(spark, land, "topic_messages", [m("cart-events", 0, "a"), m("other", 0, "x")], 1)
+    _run(jobs.start_message_values, _stream(spark, land, "topic_messages"), out)
+    _land(spark, land, "topic_messages", [m("cart-events", 0, "a"), m("cart-events", 1, "")], 2)
+    _run(jobs.start_message_values, _stream(spark, land, "topic_messages"), out)
+    got = sorted((r.topic, r.msg_offset, r.msg_value)
+                 for r in jobs.message_values_result(spark, out).collect())
+    assert got == [("cart-events", 0, "a"), ("cart-events", 1, "")]
+    assert "msg_key" not in jobs.message_values_result(spark, out).columns
