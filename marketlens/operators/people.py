@@ -28,9 +28,9 @@ def person_records(lines: DataFrame, key: str = "line_id", keep: tuple[str, ...]
     f = with_fields(lines)
     return (f.where(valid_record())
             .select(*keep, key,
-                    F.col("fields")[0].alias("state"), F.col("fields")[1].alias("gender"),
-                    F.col("fields")[2].try_cast("int").alias("year"),
-                    F.col("fields")[3].alias("name"),
+                    F.get(F.col("fields"), 0).alias("state"), F.get(F.col("fields"), 1).alias("gender"),
+                    F.get(F.col("fields"), 2).try_cast("int").alias("year"),
+                    F.get(F.col("fields"), 3).alias("name"),
                     phone_number(key).alias("phone")))
 
 

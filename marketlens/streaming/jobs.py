@@ -186,8 +186,8 @@ def start_batch_sql(lines: DataFrame, out: str, checkpoint: str, query: str = RE
     def each(batch: DataFrame, batch_id: int) -> None:
         f = people.with_fields(batch).where(F.col("field_count") >= 4)
         requests = f.select(tumbling_start("received_at", batch_seconds).alias("batch_start"),
-                            "line_id", F.col("fields")[0].alias("state"),
-                            F.col("fields")[1].alias("gender"), F.col("fields")[3].alias("name"))
+                            "line_id", F.get(F.col("fields"), 0).alias("state"),
+                            F.get(F.col("fields"), 1).alias("gender"), F.get(F.col("fields"), 3).alias("name"))
         requests.createOrReplaceTempView("requests")
         write_batch(requests.sparkSession.sql(query), out, name, batch_id)
 
