@@ -79,12 +79,23 @@ def order_item_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_with_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct order with each of its lines; an order without lines once, with nulls."""
+    """Every distinct order with each of its lines; an order without lines once, with nulls.
+
+    Written as an inner join plus the orders without lines, not as a left outer join:
+    adaptive execution can split a hot order's lines in an inner join, but not on the
+    non-preserved side of an outer join.  The anti-join side holds distinct order ids
+    only, which collapse map-side however many lines an order has.
+    """
     orders = dedup.distinct_orders(_orders(spark, data_dir))
     lines = _distinct_lines(spark, data_dir, "order_item_subtotal").withColumnRenamed(
         "order_item_order_id", "order_id")
-    return (orders.join(lines, "order_id", "left")
-            .select(*ORDER_COLUMNS, "order_item_id", "order_item_subtotal"))
+    matched = orders.join(lines, "order_id", "inner")
+    line_orders = lines.select("order_id").distinct()
+    alone = (orders.join(line_orders, "order_id", "left_anti")
+             .withColumn("order_item_id", F.lit(None).cast("long"))
+             .withColumn("order_item_subtotal", F.lit(None).cast("double")))
+    cols = [*ORDER_COLUMNS, "order_item_id", "order_item_subtotal"]
+    return matched.select(*cols).unionByName(alone.select(*cols))
 
 
 def items_with_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +111,8 @@ def items_with_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_without_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole distinct orders whose id appears in no line (an anti-join, not an outer join)."""
     orders = dedup.distinct_orders(_orders(spark, data_dir))
-    line_orders = _lines(spark, data_dir).select(F.col("order_item_order_id").alias("order_id"))
+    line_orders = (_lines(spark, data_dir)
+                   .select(F.col("order_item_order_id").alias("order_id")).distinct())
     return orders.join(line_orders, "order_id", "left_anti")
 
 

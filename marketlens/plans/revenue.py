@@ -128,11 +128,11 @@ def revenue_counters(orders: DataFrame, lines: DataFrame,
         F.count("*").alias("orders_read"),
         F.count_distinct(F.when(F.col("order_status") == status, F.col("order_id")))
         .alias("orders_completed"))
-    per_order = (lines.groupBy("order_item_order_id")
-                 .agg(F.count_distinct("order_item_id").alias("items"),
-                      F.count("*").alias("rows")))
-    li = per_order.agg(F.sum("rows").alias("items_read"),
-                       (F.sum("items") - F.count("*")).alias("merges"))
+    # Two global distinct counts: each is combined map-side per value, so a hot order
+    # id contributes one row per task instead of gathering its lines in one task.
+    li = lines.agg(F.count("*").alias("items_read"),
+                   (F.count_distinct("order_item_id")
+                    - F.count_distinct("order_item_order_id")).alias("merges"))
     both = (o.select("orders_read", "orders_completed",
                      F.lit(None).cast("long").alias("items_read"),
                      F.lit(None).cast("long").alias("merges"))
