@@ -63,7 +63,7 @@ def category_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count("*").alias("product_count")))
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------- the same results stated in SQL (DuckDB), for the tests
 
 PRICED_PRODUCTS_SQL = """SELECT product_id, product_category_id, product_name, product_price
 FROM products WHERE product_price IS NOT NULL"""

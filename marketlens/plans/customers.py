@@ -104,7 +104,7 @@ def new_customers_per_month_job(spark: SparkSession, data_dir: str) -> DataFrame
             .select(_month_of_index(F.col("first_month")).alias("order_month"), "new_customers"))
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------- the same results stated in SQL (DuckDB), for the tests
 
 _MONTHS = """o AS (SELECT DISTINCT order_id, order_customer_id, substr(order_date, 1, 7) AS m
 FROM shop_orders WHERE order_date IS NOT NULL)"""

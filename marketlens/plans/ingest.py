@@ -72,7 +72,7 @@ def ingest_products_job(spark: SparkSession, data_dir: str, output_dir: str | No
     return _run(spark, valid, None, "ingest_products", output_dir, replace)
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------- the same results stated in SQL (DuckDB), for the tests
 
 INGEST_ORDERS_SQL = r"""
 SELECT DISTINCT order_id, CAST(order_date AS TIMESTAMP) AS order_ts,

@@ -124,7 +124,7 @@ def lines_without_department(items: DataFrame) -> int:
     return items.where(F.col("department_name").isNull()).count()
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------- the same results stated in SQL (DuckDB), for the tests
 
 _DISTINCT_LINES = """l AS (SELECT DISTINCT order_item_id, order_item_order_id, order_item_subtotal,
        CAST(ROUND(order_item_subtotal * 100) AS BIGINT) AS cents FROM order_lines)"""

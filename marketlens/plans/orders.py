@@ -124,7 +124,7 @@ def sample_orders_with_replacement_job(spark: SparkSession, data_dir: str, n: in
         new_run_dir(spark, "sample_orders_with_replacement"))
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------- the same results stated in SQL (DuckDB), for the tests
 
 COMPLETED_ORDERS_SQL = "SELECT DISTINCT * FROM shop_orders WHERE order_status = 'COMPLETE'"
 

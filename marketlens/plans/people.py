@@ -49,7 +49,7 @@ def enrich_person_records_job(spark: SparkSession, data_dir: str,
     return sinks.materialize(spark, people.person_records(lines), f"{out}/records")
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------- the same results stated in SQL (DuckDB), for the tests
 
 _FIELDS = """d AS (SELECT DISTINCT line_id, line FROM person_lines),
 f AS (SELECT line_id, CASE WHEN line = '' THEN ['']

@@ -81,7 +81,7 @@ def weekly_average_close_in_year_job(spark: SparkSession, data_dir: str,
     return weekly.where(F.year("window_start") == year)
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------- the same results stated in SQL (DuckDB), for the tests
 
 _Q = "q AS (SELECT DISTINCT symbol, trade_date, close FROM daily_quotes)"
 

@@ -233,7 +233,7 @@ def revenue_job_metrics_job(spark: SparkSession, data_dir: str,
     return sinks.materialize(spark, revenue_counters(orders, lines), f"{out}/metrics")
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------- the same results stated in SQL (DuckDB), for the tests
 
 _COMPLETED = """completed AS (
   SELECT DISTINCT order_id, order_date FROM shop_orders

@@ -80,8 +80,8 @@ def hourly_top_hashtags_job(spark: SparkSession, data_dir: str, k: int = 10) ->
             .select("hour_start", "position", "hashtag", "tag_count"))
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
-# DuckDB has no split with the JVM's trailing-empty rule, so the reference SQL strips
+# ------------------------------- the same results stated in SQL (DuckDB), for the tests
+# DuckDB has no split with the JVM's trailing-empty rule, so the SQL below strips
 # trailing separators itself and special-cases empty and separator-only text.
 
 def _split_sql(col: str, sep_class: str, sep_plain: str) -> str:

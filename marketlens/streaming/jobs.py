@@ -380,7 +380,7 @@ def stream_topic_minute_counts_job(spark: SparkSession, data_dir: str) -> DataFr
     return topic_minute_counts_result(spark, out)
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------- the same results stated in SQL (DuckDB), for the tests
 # The final results of the replays, stated over the whole tables.
 
 STREAM_POSTS_SQL = "SELECT DISTINCT post_id, received_at, text FROM posts"

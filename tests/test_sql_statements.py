@@ -1,4 +1,5 @@
-"""Every batch job compared with its reference SQL in DuckDB over the sf0.01 tables."""
+"""Every job compared with the SQL statement of its result, run by DuckDB over the
+sf0.01 tables and over the small tables with nulls, repeats and repeated keys."""
 
 import pytest
 
@@ -73,7 +74,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck001, job, sql):
+def test_matches_sql_statement(spark, sf001, duck001, job, sql):
     assert_same_rows(rows_of_spark(job(spark, sf001)), rows_of_duck(duck001, sql))
 
 
