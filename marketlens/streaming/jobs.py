@@ -72,12 +72,27 @@ def _show(spark: SparkSession, path: str, rows: int) -> None:
         spark.read.parquet(path).show(rows, truncate=False)
 
 
+def stream_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
+    """A session sharing ``spark``'s context whose shuffle and state-store partitions
+    equal the cluster's parallelism (or ``partitions``).
+
+    Streaming plans run without adaptive coalescing and fix the number of state
+    partitions at the first start, so a batch-sized default (hundreds of partitions)
+    would make every micro-batch commit that many state files.
+    """
+    session = spark.newSession()
+    n = partitions or spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", str(n))
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    return session
+
+
 def _replay(spark: SparkSession, data_dir: str, table: str, job: str,
             start: Callable[..., StreamingQuery], **kw) -> str:
     """Run a job over a landed table until it is consumed; return its output folder."""
     out = new_run_dir(spark, job)
-    query = start(landed_table(spark, data_dir, table), out, f"{out}/_checkpoint",
-                  trigger=AVAILABLE_NOW, **kw)
+    query = start(landed_table(stream_session(spark), data_dir, table), out,
+                  f"{out}/_checkpoint", trigger=AVAILABLE_NOW, **kw)
     query.awaitTermination()
     return out
 
