@@ -38,26 +38,39 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, position: str = "posit
     return head.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def with_global_position(spark: SparkSession, df: DataFrame, order: Sequence[Column],
-                         work_path: str, position: str = "position") -> DataFrame:
-    """Number every row 1..N in the total order ``order`` without a single-task window.
+def numbered_rows(spark: SparkSession, df: DataFrame, order: Sequence[Column], work_path: str,
+                  position: str = "position") -> tuple[DataFrame, int]:
+    """Rows of ``df`` numbered 1..N in the total order ``order``, and N.
 
     The rows are range-partitioned and sorted by ``order``; each task tags rows with
     its partition index and local offset, and the tagged rows are written once so the
-    numbering cannot shift on a re-run.  Per-partition counts (one row per partition)
-    give each partition's starting offset, joined back by broadcast.
+    numbering cannot shift on a re-run.  The per-partition row counts (one row per
+    partition, so bounded by the partition count, not the data) give each partition's
+    starting offset, joined back by broadcast.
     """
     tagged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
     table = sinks.materialize(spark, tagged, work_path)
-    counts = table.groupBy("_part").agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (table.join(F.broadcast(offsets), "_part")
-            .withColumn(position, F.col("_offset") + F.col("_local") + 1)
-            .drop("_part", "_local", "_offset"))
+    counts = sorted((r["_part"], r["_n"]) for r in
+                    table.groupBy("_part").agg(F.count("*").alias("_n")).collect())
+    offsets, total = [], 0
+    for part, n in counts:
+        offsets.append((part, total))
+        total += n
+    offsets_df = spark.createDataFrame(offsets, "_part int, _offset long")
+    numbered = (table.join(F.broadcast(offsets_df), "_part")
+                .withColumn(position, F.col("_offset") + F.col("_local") + 1)
+                .drop("_part", "_local", "_offset"))
+    return numbered, total
+
+
+def with_global_position(spark: SparkSession, df: DataFrame, order: Sequence[Column],
+                         work_path: str, position: str = "position") -> DataFrame:
+    """Number every row 1..N in the total order ``order`` without a single-task window
+    (see ``numbered_rows``)."""
+    return numbered_rows(spark, df, order, work_path, position)[0]
 
 
 # Groups up to this many rows are ranked by one window task each; larger groups are

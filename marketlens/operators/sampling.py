@@ -1,7 +1,7 @@
 """Exact-size sampling with replacement.
 
 ``DataFrame.sample`` only hits its size in expectation.  Here every distinct row gets
-its position in key order (a distributed numbering, see ``with_global_position``);
+its position in key order (a distributed numbering, see ``numbered_rows``);
 ``n`` positions are drawn uniformly with replacement from a seeded generator on the
 driver (only ``n`` numbers, the requested sample size) and joined back.  The key
 order and the seed fix the result, whatever the partitioning of the input.
@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.ranking import with_global_position
+from marketlens.operators.ranking import numbered_rows
 
 
 def sample_with_replacement(spark: SparkSession, df: DataFrame, key: str, n: int, seed: int,
@@ -21,8 +21,7 @@ def sample_with_replacement(spark: SparkSession, df: DataFrame, key: str, n: int
     """Exactly ``n`` rows drawn uniformly with replacement from the distinct rows of
     ``df`` (rows sharing ``key`` must be copies), numbered in ``key`` order."""
     distinct = df.distinct()
-    numbered = with_global_position(spark, distinct, [F.col(key)], work_path, "_pos")
-    total = numbered.agg(F.max("_pos")).first()[0] or 0
+    numbered, total = numbered_rows(spark, distinct, [F.col(key)], work_path, "_pos")
     if n <= 0:
         return numbered.limit(0).select(F.lit(0).cast("int").alias(draw), *df.columns)
     if total == 0:
