@@ -56,22 +56,30 @@ def daily_average_order_revenue(orders: DataFrame, lines: DataFrame) -> DataFram
     Orders without lines, or whose lines all lack a subtotal, do not count; lines of
     unknown orders are ignored by the inner join.
     """
+    return daily_average_rows(orders, lines).orderBy(F.col("order_date").desc())
+
+
+def daily_average_rows(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of ``daily_average_order_revenue`` in no particular order."""
     totals = order_totals(lines).where(F.col("total_cents").isNotNull())
     per_day = (completed_order_days(orders).join(totals, "order_id", "inner")
                .groupBy(F.col("period").alias("order_date"))
                .agg(F.sum("total_cents").alias("sum_cents"), F.count("*").alias("orders")))
-    return (per_day.select("order_date",
-                           money.mean_cents_half_up("sum_cents", "orders").alias("avg_revenue"))
-            .orderBy(F.col("order_date").desc()))
+    return per_day.select("order_date",
+                          money.mean_cents_half_up("sum_cents", "orders").alias("avg_revenue"))
 
 
 def daily_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Sum of completed orders' line subtotals per day, oldest day first."""
+    return daily_revenue_rows(orders, lines).orderBy("order_date")
+
+
+def daily_revenue_rows(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of ``daily_revenue`` in no particular order."""
     per_day = (completed_order_days(orders).join(order_totals(lines), "order_id", "inner")
                .groupBy(F.col("period").alias("order_date"))
                .agg(F.sum("total_cents").alias("cents")))
-    return (per_day.select("order_date", money.cents_to_amount("cents").alias("revenue"))
-            .orderBy("order_date"))
+    return per_day.select("order_date", money.cents_to_amount("cents").alias("revenue"))
 
 
 def revenue_by_department(orders: DataFrame, lines: DataFrame, products: DataFrame,
@@ -165,7 +173,7 @@ def daily_average_order_revenue_job(spark: SparkSession, data_dir: str,
     any work."""
     orders, lines = _inputs(spark, data_dir, "shop_orders", "order_lines")
     out = output_dir or new_run_dir(spark, "daily_average_order_revenue")
-    result = sinks.materialize(spark, daily_average_order_revenue(orders, lines), f"{out}/table")
+    result = sinks.materialize(spark, daily_average_rows(orders, lines), f"{out}/table")
     ordered = result.orderBy(F.col("order_date").desc())
     sinks.write_lines(ordered, formats.comma_pair("order_date", "avg_revenue"), f"{out}/lines")
     return ordered
@@ -176,7 +184,7 @@ def daily_revenue_job(spark: SparkSession, data_dir: str,
     """Daily revenue of completed orders, also written as ``[yyyy-MM-dd,revenue]`` lines."""
     orders, lines = _inputs(spark, data_dir, "shop_orders", "order_lines")
     out = output_dir or new_run_dir(spark, "daily_revenue")
-    result = sinks.materialize(spark, daily_revenue(orders, lines), f"{out}/table")
+    result = sinks.materialize(spark, daily_revenue_rows(orders, lines), f"{out}/table")
     ordered = result.orderBy("order_date")
     sinks.write_lines(ordered, formats.bracket_row("order_date", "revenue"), f"{out}/lines")
     return ordered
