@@ -66,6 +66,16 @@ def ingest_order_lines_job(spark: SparkSession, data_dir: str, output_dir: str |
     return _run(spark, valid, invalid, "ingest_order_lines", output_dir, replace)
 
 
+def ingest_products_from_lines(spark: SparkSession, path: str, output_dir: str,
+                               sep: str = "\\|", replace: bool = False) -> DataFrame:
+    """Load products from delimited text lines (fields in table order); fields past the
+    sixth are ignored.  ``sep`` is a Java regular expression; the default is a pipe,
+    since product names may hold commas."""
+    from marketlens.sources import files, schemas
+    raw = files.read_ragged(spark, path, schemas.PRODUCTS, sep=sep)
+    return _run(spark, typed_products(raw), None, "ingest_products", output_dir, replace)
+
+
 def ingest_products_job(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                         replace: bool = False) -> DataFrame:
     valid = typed_products(read_table(spark, data_dir, "products"))
