@@ -304,9 +304,11 @@ def _post_tags(batch: DataFrame, time_col: str) -> DataFrame:
 
 def start_trending_hashtags(posts: DataFrame, out: str, checkpoint: str,
                             trigger: str | None = "2 seconds", slide_seconds: int = 2,
-                            show_rows: int = 10, dedup_delay: str = "1 hour") -> StreamingQuery:
+                            length_seconds: int = 300, show_rows: int = 10,
+                            dedup_delay: str = "1 hour") -> StreamingQuery:
     """Hashtag counts per slide-sized pane of arrival; the sliding top list is
-    assembled from the panes on read."""
+    assembled from the panes on read.  After each micro-batch the console shows the
+    top ``show_rows`` hashtags of the window ending at the newest pane."""
     rows = deduplicated(posts, ["post_id"], "received_at", dedup_delay)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -315,9 +317,13 @@ def start_trending_hashtags(posts: DataFrame, out: str, checkpoint: str,
                  .agg(F.count("*").alias("tag_count")))
         path = write_batch(panes, out, "panes", batch_id)
         if show_rows:
-            (batch.sparkSession.read.parquet(path).groupBy("hashtag")
-             .agg(F.sum("tag_count").alias("tag_count"))
-             .orderBy(F.col("tag_count").desc(), "hashtag").show(show_rows, truncate=False))
+            session = batch.sparkSession
+            newest = session.read.parquet(path).agg(F.max("pane")).first()[0]
+            if newest is not None:
+                start = F.lit(newest) - F.expr(f"INTERVAL {length_seconds - slide_seconds} SECONDS")
+                (session.read.parquet(f"{out}/panes").where(F.col("pane") >= start)
+                 .groupBy("hashtag").agg(F.sum("tag_count").alias("tag_count"))
+                 .orderBy(F.col("tag_count").desc(), "hashtag").show(show_rows, truncate=False))
 
     return _start(rows.writeStream.foreachBatch(each), checkpoint, trigger)
 

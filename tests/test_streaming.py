@@ -162,3 +162,16 @@ def test_message_values_stream_keeps_each_position_once(spark):
                  for r in jobs.message_values_result(spark, out).collect())
     assert got == [("cart-events", 0, "a"), ("cart-events", 1, "")]
     assert "msg_key" not in jobs.message_values_result(spark, out).columns
+
+
+def test_trending_console_shows_the_newest_window(spark, capsys):
+    land = tempfile.mkdtemp(prefix="land-")
+    out = tempfile.mkdtemp(prefix="out-")
+    p = lambda i, s, text: (i, ts(s), ts(s), "u", None, text)
+    _land(spark, land, "posts", [p(1, 0, "#old #old"), p(2, 400, "#new"), p(3, 401, "#new #x")], 1)
+    _run(jobs.start_trending_hashtags, _stream(spark, land, "posts"), out)
+    shown = capsys.readouterr().out
+    assert "#new" in shown and "#old" not in shown
+    top = [(r.window_start, r.position, r.hashtag, r.tag_count)
+           for r in jobs.trending_hashtags_result(spark, out).collect()]
+    assert (ts(400 - 298).replace(tzinfo=None), 1, "#new", 2) in top
