@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions import dates, formats, money
+from marketlens.functions import formats, money
 from marketlens.operators import dedup, filters, joins
 from marketlens.session import new_run_dir
 from marketlens.sources import sinks

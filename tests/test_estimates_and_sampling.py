@@ -37,7 +37,6 @@ def test_distinct_poster_estimates_within_five_percent(spark, sf001):
 def test_median_rank_error(spark, sf001, duck001):
     got = {r.order_date: (r.order_count, r.median_total)
            for r in estimates.approx_median_order_total_per_day_job(spark, sf001).collect()}
-    from marketlens.plans.revenue import DAILY_AVERAGE_ORDER_REVENUE_SQL  # noqa: F401
     totals = duck001.execute("""
         WITH o AS (SELECT DISTINCT order_id, substr(order_date,1,10) AS d FROM shop_orders
                    WHERE order_status = 'COMPLETE' AND order_date IS NOT NULL),

@@ -116,7 +116,9 @@ def test_cohort_set_operations(spark):
             (5, "2013-09-01 00:00:00.0", 2, "X"), (6, "2013-09-02 00:00:00.0", 3, "X"),
             (6, "2013-09-02 00:00:00.0", 3, "X"), (7, None, 4, "X")]
     d = write_tables(spark, {"shop_orders": rows})
-    ids = lambda df: sorted(r.order_customer_id for r in df.collect())
+    def ids(df):
+        return sorted(r.order_customer_id for r in df.collect())
+
     assert ids(customers.customers_in_both_job(spark, d)) == [2]
     assert ids(customers.customers_union_all_job(spark, d)) == [1, 1, 2, 2, 2, 3]
     assert ids(customers.customers_in_either_job(spark, d)) == [1, 2, 3]

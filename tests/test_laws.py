@@ -45,7 +45,9 @@ def test_orders_without_items_are_the_null_rows_of_the_outer_join(spark, sf001):
 
 
 def test_cohort_laws(spark, sf001):
-    ids = lambda df: [r.order_customer_id for r in df.collect()]
+    def ids(df):
+        return [r.order_customer_id for r in df.collect()]
+
     union_all = ids(customers.customers_union_all_job(spark, sf001))
     either = ids(customers.customers_in_either_job(spark, sf001))
     both = set(ids(customers.customers_in_both_job(spark, sf001)))

@@ -3,8 +3,6 @@ late rows; results equal the batch answer over the same rows."""
 
 import tempfile
 
-from pyspark.sql import functions as F
-
 from marketlens.sources import schemas
 from marketlens.streaming import jobs
 from marketlens.streaming.sources import landed_files
@@ -29,7 +27,9 @@ def _run(start, stream, out, **kw):
 def test_topic_counts_survive_restart_and_keep_late_records(spark):
     land = tempfile.mkdtemp(prefix="land-")
     out = tempfile.mkdtemp(prefix="out-")
-    m = lambda off, s, v: ("cart-events", 0, off, None, v, ts(s))
+    def m(off, s, v):
+        return ("cart-events", 0, off, None, v, ts(s))
+
     _land(spark, land, "topic_messages", [m(0, 0, "a,b"), m(1, 30, None), m(1, 30, None)], 1)
     _run(jobs.start_topic_minute_counts, _stream(spark, land, "topic_messages"), out)
     # Second file after a restart: a copy of an earlier record and a record 10 minutes late.
@@ -114,7 +114,9 @@ def test_person_records_stream_equals_batch_job(spark):
 def test_event_time_counts_drop_posts_behind_the_watermark(spark):
     land = tempfile.mkdtemp(prefix="land-")
     out = tempfile.mkdtemp(prefix="out-")
-    p = lambda i, posted, text: (i, ts(posted), ts(posted + 1), "u", "en", text)
+    def p(i, posted, text):
+        return (i, ts(posted), ts(posted + 1), "u", "en", text)
+
     _land(spark, land, "posts", [p(1, 0, "#a"), p(2, 3600, "#b")], 1)
     _run(jobs.start_hashtag_counts_event_time, _stream(spark, land, "posts"), out)
     # Posted 50 minutes before the newest post seen: behind the 10-minute watermark.
@@ -153,7 +155,9 @@ def test_kafka_columns_decode_keys_and_values_as_text(spark):
 def test_message_values_stream_keeps_each_position_once(spark):
     land = tempfile.mkdtemp(prefix="land-")
     out = tempfile.mkdtemp(prefix="out-")
-    m = lambda t, off, v: (t, 0, off, "k", v, ts(off))
+    def m(t, off, v):
+        return (t, 0, off, "k", v, ts(off))
+
     _land(spark, land, "topic_messages", [m("cart-events", 0, "a"), m("other", 0, "x")], 1)
     _run(jobs.start_message_values, _stream(spark, land, "topic_messages"), out)
     _land(spark, land, "topic_messages", [m("cart-events", 0, "a"), m("cart-events", 1, "")], 2)
@@ -167,7 +171,9 @@ def test_message_values_stream_keeps_each_position_once(spark):
 def test_trending_console_shows_the_newest_window(spark, capsys):
     land = tempfile.mkdtemp(prefix="land-")
     out = tempfile.mkdtemp(prefix="out-")
-    p = lambda i, s, text: (i, ts(s), ts(s), "u", None, text)
+    def p(i, s, text):
+        return (i, ts(s), ts(s), "u", None, text)
+
     _land(spark, land, "posts", [p(1, 0, "#old #old"), p(2, 400, "#new"), p(3, 401, "#new #x")], 1)
     _run(jobs.start_trending_hashtags, _stream(spark, land, "posts"), out)
     shown = capsys.readouterr().out
