@@ -80,6 +80,20 @@ def total_item_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("line_count"))
 
 
+def global_line_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, exact sum and mean of the distinct lines' subtotals in one row; the mean
+    is taken over non-null subtotals and rounded half away from zero to cents."""
+    per_order = (_per_order(spark, data_dir).groupBy("order_item_order_id")
+                 .agg(F.count("*").alias("n"), F.count("cents").alias("k"),
+                      F.sum("cents").alias("cents")))
+    totals = per_order.agg(F.sum("n").alias("n"), F.sum("k").alias("k"),
+                           F.sum("cents").alias("cents"))
+    return totals.select(
+        F.coalesce("n", F.lit(0)).cast("long").alias("line_count"),
+        money.cents_to_amount("cents").alias("total_subtotal"),
+        F.when(F.col("k") > 0, money.mean_cents_half_up("cents", "k")).alias("mean_subtotal"))
+
+
 def product_departments_from_files(spark: SparkSession, products: DataFrame,
                                    categories_csv: str, departments_json: str) -> DataFrame:
     """Resolve products to departments with the categories given as headerless
@@ -150,6 +164,12 @@ SELECT order_item_order_id AS order_id, order_item_id, order_item_subtotal,
             ORDER BY order_item_subtotal DESC NULLS LAST, order_item_id) AS INTEGER) AS position
 FROM l"""
 
+GLOBAL_LINE_STATS_SQL = f"""WITH {_DISTINCT_LINES}
+SELECT COUNT(*) AS line_count, CAST(SUM(cents) AS DOUBLE) / 100 AS total_subtotal,
+       CAST(SIGN(SUM(cents)) * ((2 * ABS(SUM(cents)) + COUNT(cents)) // (2 * COUNT(cents)))
+            AS DOUBLE) / 100 AS mean_subtotal
+FROM l"""
+
 LARGEST_ITEM_SUBTOTAL_SQL = "SELECT MAX(order_item_subtotal) AS max_subtotal FROM order_lines"
 
 TOTAL_ITEM_REVENUE_SQL = f"""WITH {_DISTINCT_LINES}

@@ -32,6 +32,7 @@ CASES = [
     (lines.order_revenue_and_max_job, lines.ORDER_REVENUE_AND_MAX_SQL),
     (lines.order_items_ranked_job, lines.ORDER_ITEMS_RANKED_SQL),
     (lines.largest_item_subtotal_job, lines.LARGEST_ITEM_SUBTOTAL_SQL),
+    (lines.global_line_stats_job, lines.GLOBAL_LINE_STATS_SQL),
     (lines.total_item_revenue_job, lines.TOTAL_ITEM_REVENUE_SQL),
     (lines.product_departments_job, lines.PRODUCT_DEPARTMENTS_SQL),
     (lines.items_with_department_job, lines.ITEMS_WITH_DEPARTMENT_SQL),
