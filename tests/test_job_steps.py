@@ -54,3 +54,34 @@ def test_products_from_ragged_lines(spark):
     assert rows[1].product_name == "Tent, large" and str(rows[1].product_price) == "59.99"
     assert rows[2].product_name == " Stove " and rows[2].product_price is None
     assert rows[2].product_description == ""
+
+
+def test_partition_report_accounts_for_every_row(spark, sf001):
+    from marketlens.operators.skew import key_share, partition_row_counts
+    from marketlens.plans import lines
+    from marketlens.sources.tables import read_table
+    report = lines.partition_row_counts_job(spark, sf001).collect()
+    assert sum(r.rows for r in report) == read_table(spark, sf001, "order_lines").count()
+    assert len({r.partition for r in report}) == len(report)
+    spread = partition_row_counts(spark.range(0, 1000, 1, 4)).collect()
+    assert sorted(r.rows for r in spread) == [250, 250, 250, 250]
+    top = key_share(read_table(spark, sf001, "order_lines"), "order_item_product_id").first()
+    assert top.order_item_product_id == 27 and 0.05 < top.share < 0.2
+
+
+def test_revenue_text_lines_round_trip(spark, sf001):
+    from pyspark.sql import functions as F
+    out = os.path.join(tempfile.mkdtemp(prefix="job-"), "daily")
+    table = revenue.daily_revenue_job(spark, sf001, out).collect()
+    parsed = (spark.read.text(f"{out}/lines")
+              .select(F.regexp_extract("value", r"^\[(.*),(.*)\]$", 1).alias("d"),
+                      F.regexp_extract("value", r"^\[(.*),(.*)\]$", 2).alias("v")).collect())
+    assert sorted((r.d, float(r.v)) for r in parsed) == sorted((r.order_date, r.revenue) for r in table)
+    out2 = os.path.join(tempfile.mkdtemp(prefix="job-"), "avg")
+    avg = revenue.daily_average_order_revenue_job(spark, sf001, out2).collect()
+    back = [v.split(",") for v in (r.value for r in spark.read.text(f"{out2}/lines").collect())]
+    assert sorted((d, float(v)) for d, v in back) == sorted((r.order_date, r.avg_revenue) for r in avg)
+    out3 = os.path.join(tempfile.mkdtemp(prefix="job-"), "tokens")
+    counts = {r.token: r.token_count for r in text.token_counts_job(spark, sf001, out3).collect()}
+    lines_back = [r.value for r in spark.read.text(f"{out3}/lines").collect()]
+    assert {v.rsplit("\t", 1)[0]: int(v.rsplit("\t", 1)[1]) for v in lines_back} == counts
