@@ -26,7 +26,7 @@ from pyspark.errors import AnalysisException
 
 from marketlens.functions.strings import COMMA, SPACE, split_tokens
 from marketlens.operators import people, tokens
-from marketlens.operators.windows import sliding_counts, tumbling_start
+from marketlens.operators.windows import sliding_counts, sliding_top_k, tumbling_start
 from marketlens.session import new_run_dir
 from marketlens.streaming.sources import landed_table
 
@@ -331,11 +331,7 @@ def start_trending_hashtags(posts: DataFrame, out: str, checkpoint: str,
 def trending_hashtags_result(spark: SparkSession, out: str, length_seconds: int = 300,
                              slide_seconds: int = 2, k: int = 10) -> DataFrame:
     panes = read_batches(spark, out, "panes", "pane timestamp, hashtag string, tag_count bigint")
-    windows = sliding_counts(panes, "hashtag", "pane", "tag_count", length_seconds, slide_seconds)
-    w = Window.partitionBy("window_start").orderBy(F.col("tag_count").desc(), F.col("hashtag"))
-    return (windows.withColumn("position", F.row_number().over(w).cast("int"))
-            .where(F.col("position") <= k)
-            .select("window_start", "window_end", "position", "hashtag", "tag_count"))
+    return sliding_top_k(panes, "hashtag", "pane", "tag_count", length_seconds, slide_seconds, k)
 
 
 def stream_trending_hashtags_job(spark: SparkSession, data_dir: str) -> DataFrame:

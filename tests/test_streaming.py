@@ -181,3 +181,31 @@ def test_trending_console_shows_the_newest_window(spark, capsys):
     top = [(r.window_start, r.position, r.hashtag, r.tag_count)
            for r in jobs.trending_hashtags_result(spark, out).collect()]
     assert (ts(400 - 298).replace(tzinfo=None), 1, "#new", 2) in top
+
+
+def test_sliding_top_k_matches_brute_force(spark):
+    import random
+    from marketlens.operators.windows import sliding_top_k
+    rnd = random.Random(11)
+    base = 1488607200
+    rows = []
+    for _ in range(300):
+        sec = rnd.randint(0, 120)
+        tag = rnd.choice(["#a", "#b", "#c", "#d", "#e", "#f", "#g", "#h"] if sec < 60
+                         else ["#x%d" % rnd.randint(0, 40)])
+        rows.append((ts(sec - sec % 2).replace(tzinfo=None), tag, 1))
+    panes = spark.createDataFrame(rows, "pane timestamp, hashtag string, tag_count long")
+    got = {(r.window_start, r.position): (r.hashtag, r.tag_count) for r in
+           sliding_top_k(panes, "hashtag", "pane", "tag_count", 10, 2, 3).collect()}
+    counts = {}
+    for p, tag, c in rows:
+        s = int((p - ts(0).replace(tzinfo=None)).total_seconds()) + base
+        for w in range(s - 8, s + 1, 2):
+            counts.setdefault(w, {}).setdefault(tag, 0)
+            counts[w][tag] += c
+    want = {}
+    for w, tags in counts.items():
+        best = sorted(tags.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+        for i, (tag, c) in enumerate(best):
+            want[(ts(w - base).replace(tzinfo=None), i + 1)] = (tag, c)
+    assert got == want
