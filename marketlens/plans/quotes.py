@@ -13,6 +13,14 @@ from marketlens.sources.tables import read_table
 
 MONDAY_OFFSET_DAYS = 4  # 1970-01-01 was a Thursday; 1970-01-05 the first Monday.
 
+# Closing prices are summed as exact decimals with ten places and converted to a
+# double once, so sums and means do not depend on the order rows are added in.
+EXACT = "decimal(38,10)"
+
+
+def _exact_sum(c: str) -> F.Column:
+    return F.sum(F.col(c).cast(EXACT)).cast("double")
+
 
 def _quotes(spark, data_dir):
     """Distinct quotes; copies share symbol and trade date and are collapsed map-side."""
@@ -24,9 +32,10 @@ def mean_close(quotes: DataFrame) -> DataFrame:
     """Mean, sum and count of non-null closes per symbol, plus an all-symbols row
     whose symbol is null."""
     valid = quotes.where(F.col("close").isNotNull())
-    return (valid.rollup("symbol")
-            .agg(F.avg("close").alias("mean_close"), F.sum("close").alias("sum_close"),
-                 F.count("*").alias("days")))
+    sums = valid.rollup("symbol").agg(_exact_sum("close").alias("sum_close"),
+                                      F.count("*").alias("days"))
+    return sums.select("symbol", (F.col("sum_close") / F.col("days")).alias("mean_close"),
+                       "sum_close", "days")
 
 
 def mean_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +46,10 @@ def weekly_average_close(quotes: DataFrame, offset_days: int = 0) -> DataFrame:
     """Mean close (nulls ignored) and row count per symbol and 7-day window."""
     start = date_window_start("trade_date", 7, offset_days)
     return (quotes.groupBy("symbol", start.alias("window_start"))
-            .agg(F.avg("close").alias("avg_close"), F.count("*").alias("day_count"))
+            .agg(_exact_sum("close").alias("_sum"), F.count("close").alias("_closes"),
+                 F.count("*").alias("day_count"))
             .select("symbol", "window_start", F.date_add("window_start", 7).alias("window_end"),
-                    "avg_close", "day_count"))
+                    (F.col("_sum") / F.col("_closes")).alias("avg_close"), "day_count"))
 
 
 def quotes_from_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -86,7 +96,8 @@ def weekly_average_close_in_year_job(spark: SparkSession, data_dir: str,
 _Q = "q AS (SELECT DISTINCT symbol, trade_date, close FROM daily_quotes)"
 
 MEAN_CLOSE_SQL = f"""WITH {_Q}
-SELECT symbol, AVG(close) AS mean_close, SUM(close) AS sum_close, COUNT(*) AS days
+SELECT symbol, CAST(SUM(CAST(close AS DECIMAL(38,10))) AS DOUBLE) / COUNT(*) AS mean_close,
+       CAST(SUM(CAST(close AS DECIMAL(38,10))) AS DOUBLE) AS sum_close, COUNT(*) AS days
 FROM q WHERE close IS NOT NULL GROUP BY ROLLUP (symbol)"""
 
 
@@ -97,7 +108,8 @@ w AS (SELECT symbol, close,
           - (((trade_date - DATE '1970-01-01') - {offset}) % 7 + 7) % 7 AS INTEGER) AS window_start
       FROM q)
 SELECT symbol, window_start, CAST(window_start + 7 AS DATE) AS window_end,
-       AVG(close) AS avg_close, COUNT(*) AS day_count
+       CAST(SUM(CAST(close AS DECIMAL(38,10))) AS DOUBLE) / COUNT(close) AS avg_close,
+       COUNT(*) AS day_count
 FROM w {year_filter} GROUP BY symbol, window_start"""
 
 

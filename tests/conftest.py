@@ -93,6 +93,6 @@ def assert_same_rows(got, want, ordered=False):
 
 
 def _same(a, b):
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    """Exact equality: money is summed in cents and prices as exact decimals, so
+    results do not depend on summation order."""
     return a == b
