@@ -7,6 +7,7 @@ unless ``replace`` is set.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,25 +18,27 @@ from marketlens.sources import sinks
 from marketlens.sources.tables import read_table
 
 
-def typed_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid, invalid)``: valid orders typed, and rows whose date cannot be read."""
+def typed_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(valid, invalid, shared)``: valid orders typed, rows whose date cannot be read,
+    and the deduplicated frame both come from."""
     d = dedup.distinct_orders(orders).withColumn("order_ts", dates.order_timestamp("order_date"))
     valid = d.where(F.col("order_ts").isNotNull()).select(
         "order_id", "order_ts", F.to_date("order_ts").alias("order_day"),
         "order_customer_id", "order_status")
     invalid = d.where(F.col("order_ts").isNull()).drop("order_ts")
-    return valid, invalid
+    return valid, invalid, d
 
 
-def typed_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid, invalid)``: lines with quantity and subtotal, money as decimal(18,2)."""
+def typed_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(valid, invalid, shared)``: lines with quantity and subtotal, money as
+    decimal(18,2); lines missing either; the deduplicated frame both come from."""
     d = dedup.distinct_by(lines, "order_item_id")
     ok = F.col("order_item_quantity").isNotNull() & F.col("order_item_subtotal").isNotNull()
     valid = d.where(ok).select(
         "order_item_id", "order_item_order_id", "order_item_product_id", "order_item_quantity",
         money.to_decimal_cents("order_item_subtotal").alias("order_item_subtotal"),
         money.to_decimal_cents("order_item_price").alias("order_item_price"))
-    return valid, d.where(~ok)
+    return valid, d.where(~ok), d
 
 
 def typed_products(products: DataFrame) -> DataFrame:
@@ -46,24 +49,33 @@ def typed_products(products: DataFrame) -> DataFrame:
         money.to_decimal_cents("product_price").alias("product_price"), "product_image")
 
 
-def _run(spark, valid, invalid, job, output_dir, replace):
+def _run(spark, valid, invalid, job, output_dir, replace, shared=None):
+    """Write the quarantine and the table.  ``shared`` is the frame both are filtered
+    from; it is kept (memory, then local disk) for the two writes so the input is
+    scanned and deduplicated once, and released afterwards."""
     out = output_dir or new_run_dir(spark, job)
-    if invalid is not None:
-        sinks.write_table(invalid, f"{out}/quarantine", replace)
-    sinks.write_table(valid, f"{out}/table", replace)
+    if shared is not None:
+        shared.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if invalid is not None:
+            sinks.write_table(invalid, f"{out}/quarantine", replace)
+        sinks.write_table(valid, f"{out}/table", replace)
+    finally:
+        if shared is not None:
+            shared.unpersist()
     return spark.read.parquet(f"{out}/table")
 
 
 def ingest_orders_job(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                       replace: bool = False) -> DataFrame:
-    valid, invalid = typed_orders(read_table(spark, data_dir, "shop_orders"))
-    return _run(spark, valid, invalid, "ingest_orders", output_dir, replace)
+    valid, invalid, shared = typed_orders(read_table(spark, data_dir, "shop_orders"))
+    return _run(spark, valid, invalid, "ingest_orders", output_dir, replace, shared)
 
 
 def ingest_order_lines_job(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                            replace: bool = False) -> DataFrame:
-    valid, invalid = typed_order_lines(read_table(spark, data_dir, "order_lines"))
-    return _run(spark, valid, invalid, "ingest_order_lines", output_dir, replace)
+    valid, invalid, shared = typed_order_lines(read_table(spark, data_dir, "order_lines"))
+    return _run(spark, valid, invalid, "ingest_order_lines", output_dir, replace, shared)
 
 
 def ingest_products_from_lines(spark: SparkSession, path: str, output_dir: str,

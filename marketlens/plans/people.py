@@ -3,6 +3,7 @@ parsing records with a synthetic phone number while quarantining bad lines."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +46,13 @@ def enrich_person_records_job(spark: SparkSession, data_dir: str,
     """Typed name records with a synthetic phone; invalid lines go to ``<out>/quarantine``."""
     out = output_dir or new_run_dir(spark, "enrich_person_records")
     lines = _distinct_lines(spark, data_dir).select("line_id", "line")
-    sinks.write_table(people.invalid_lines(lines), f"{out}/quarantine")
-    return sinks.materialize(spark, people.person_records(lines), f"{out}/records")
+    # Kept for the two writes, so the input is scanned and deduplicated once.
+    lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sinks.write_table(people.invalid_lines(lines), f"{out}/quarantine")
+        return sinks.materialize(spark, people.person_records(lines), f"{out}/records")
+    finally:
+        lines.unpersist()
 
 
 # ------------------------------- the same results stated in SQL (DuckDB), for the tests
