@@ -4,9 +4,10 @@ Pattern shared by the aggregating jobs: copies are dropped by a stateful
 ``dropDuplicates`` bounded by a watermark on the arrival (or producer) time, then
 ``foreachBatch`` writes the micro-batch's *partial* aggregate to
 ``<out>/<name>/batch_id=<id>`` (overwriting that folder, so a replayed batch replaces
-itself).  Results are the partial aggregates summed on read.  Every record counts,
-however late, no window is held back waiting for a watermark, and no state grows
-with the number of windows.
+itself).  Results are the partial aggregates summed on read.  Every record that is
+no older than the dedup delay behind the newest event time counts (the delays are
+well above the lateness the sources show), no window is held back waiting for a
+watermark, and no state grows with the number of windows.
 
 Each ``start_*`` function takes a streaming DataFrame (landed files, socket or Kafka,
 see ``sources``) and returns the running ``StreamingQuery``; each ``*_result`` reads
@@ -63,7 +64,9 @@ def read_batches(spark: SparkSession, out: str, name: str, schema: StructType |
     """All micro-batch outputs of ``name`` as one table (empty before the first batch)."""
     try:
         return spark.read.parquet(f"{out}/{name}").drop("batch_id")
-    except AnalysisException:
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
         return spark.createDataFrame([], schema)
 
 
