@@ -209,3 +209,31 @@ def test_sliding_top_k_matches_brute_force(spark):
         for i, (tag, c) in enumerate(best):
             want[(ts(w - base).replace(tzinfo=None), i + 1)] = (tag, c)
     assert got == want
+
+
+def test_posts_and_batch_sql_resume_without_loss_or_repeats(spark):
+    land = tempfile.mkdtemp(prefix="land-")
+    out_posts = tempfile.mkdtemp(prefix="out-")
+    out_sql = tempfile.mkdtemp(prefix="out-")
+
+    def post(i, s):
+        return (i, ts(s), ts(s), "u%d" % i, None, "text %d\nsecond line" % i)
+
+    def person(i, s, line):
+        return (i, ts(s), line)
+
+    _land(spark, land, "posts", [post(1, 0), post(2, 5), post(2, 5)], 1)
+    # Made-up name records for the test.
+    _land(spark, land, "person_lines", [person(1, 0, "A,F,1,Ann"), person(2, 1, "B,M,2")], 1)
+    _run(jobs.start_posts, _stream(spark, land, "posts"), out_posts)
+    _run(jobs.start_batch_sql, _stream(spark, land, "person_lines"), out_sql)
+    _land(spark, land, "posts", [post(2, 5), post(3, 9)], 2)
+    _land(spark, land, "person_lines", [person(1, 0, "A,F,1,Ann"), person(3, 6, "C,F,3,Cy,9")], 2)
+    _run(jobs.start_posts, _stream(spark, land, "posts"), out_posts)
+    _run(jobs.start_batch_sql, _stream(spark, land, "person_lines"), out_sql)
+    posts = sorted((r.post_id, r.text) for r in jobs.posts_result(spark, out_posts).collect())
+    assert posts == [(1, "text 1\nsecond line"), (2, "text 2\nsecond line"),
+                     (3, "text 3\nsecond line")]
+    requests = sorted((r.line_id, r.state, r.name) for r in
+                      jobs.read_batches(spark, out_sql, "result", "x int").collect())
+    assert requests == [(1, "A", "Ann"), (3, "C", "Cy")]
