@@ -237,3 +237,25 @@ def test_posts_and_batch_sql_resume_without_loss_or_repeats(spark):
     requests = sorted((r.line_id, r.state, r.name) for r in
                       jobs.read_batches(spark, out_sql, "result", "x int").collect())
     assert requests == [(1, "A", "Ann"), (3, "C", "Cy")]
+
+
+def test_sliding_counts_are_the_same_for_any_bucket_size(spark):
+    import random
+    from marketlens.operators.windows import count_runs, sliding_counts
+    rnd = random.Random(5)
+    rows = [(ts(rnd.randint(0, 200)).replace(tzinfo=None), rnd.choice("pqrs"), rnd.randint(1, 3))
+            for _ in range(120)]
+    panes = spark.createDataFrame(rows, "pane timestamp, token string, token_count long")
+    base = sorted(sliding_counts(panes, "token", "pane", "token_count", 10, 1).collect())
+    want = {}
+    for p, tok, c in rows:
+        for w in range(-9, 1):
+            key = (p.timestamp() + w, tok)
+            want[key] = want.get(key, 0) + c
+    assert {(r.window_start.timestamp(), r.token): r.token_count for r in base} == want
+    for size in (1, 3, 7, 50):
+        runs = count_runs(panes, "token", "pane", "token_count", 10, 1, bucket_slides=size)
+        got = sorted((r.token, t, r.token_count) for r in runs.collect()
+                     for t in range(r._from, r._to))
+        ref = sorted((r.token, int(r.window_start.timestamp()), r.token_count) for r in base)
+        assert got == ref, size
