@@ -216,3 +216,14 @@ def test_missing_department_policies(spark):
         joins.with_department(items, lookup, "error").collect()
     with pytest.raises(ValueError):
         joins.with_department(items, lookup, "ignore")
+
+
+def test_empty_inputs_follow_sql_semantics(spark):
+    d = write_tables(spark, {"order_lines": [], "shop_orders": []})
+    total = lines.total_item_revenue_job(spark, d).collect()
+    assert [tuple(r) for r in total] == [(None, 0)]
+    assert [tuple(r) for r in lines.largest_item_subtotal_job(spark, d).collect()] == [(None,)]
+    assert [tuple(r) for r in lines.global_line_stats_job(spark, d).collect()] == [(0, None, None)]
+    metrics = revenue.revenue_job_metrics_job(spark, d).first().asDict()
+    assert set(metrics.values()) == {0}
+    assert revenue.daily_average_order_revenue_job(spark, d).count() == 0
