@@ -82,3 +82,20 @@ def test_token_counts_add_up_and_fold(spark, sf001):
         folded[token.lower()] += n
     got = {r.token: r.token_count for r in text.token_counts_folded_job(spark, sf001).collect()}
     assert got == dict(folded)
+
+
+def test_event_time_counts_never_exceed_the_batch_counts(spark, sf001):
+    from marketlens.streaming import jobs
+    streamed = jobs.stream_hashtag_counts_event_time_job(spark, sf001).collect()
+    tags = text.post_hashtags(read_table(spark, sf001, "posts")
+                              .select("post_id", "text", "posted_at").distinct(),
+                              keep=("posted_at",))
+    batch = {(r.w, r.hashtag): r.n for r in tags.groupBy(
+        F.window("posted_at", "5 minutes").start.alias("w"), "hashtag")
+        .agg(F.count("*").alias("n")).collect()}
+    assert streamed
+    for r in streamed:
+        assert (r.window_end - r.window_start).total_seconds() == 300
+        assert r.window_start.minute % 5 == 0 and r.window_start.second == 0
+        assert r.tag_count <= batch[(r.window_start, r.hashtag)]
+    assert sum(r.tag_count for r in streamed) >= 0.9 * sum(batch.values())
