@@ -259,3 +259,18 @@ def test_sliding_counts_are_the_same_for_any_bucket_size(spark):
                      for t in range(r._from, r._to))
         ref = sorted((r.token, int(r.window_start.timestamp()), r.token_count) for r in base)
         assert got == ref, size
+
+
+def test_console_view_runs_to_completion(spark):
+    from marketlens.streaming.sources import start_console
+    land = tempfile.mkdtemp(prefix="land-")
+    _land(spark, land, "word_lines", [(1, ts(0), "ok ok"), (2, ts(1), "")], 1)
+    stream = _stream(spark, land, "word_lines")
+    query = start_console(stream, rows=10, trigger="1 second",
+                          checkpoint=tempfile.mkdtemp(prefix="ckpt-"))
+    try:
+        query.processAllAvailable()
+        assert query.exception() is None
+        assert query.lastProgress is not None and query.lastProgress["numInputRows"] == 2
+    finally:
+        query.stop()
