@@ -52,7 +52,7 @@ class WaveletMatrix:
             sums = np.bitwise_count(words.view(np.uint64)).reshape(-1, COUNT_EVERY // 64).sum(axis=1)
             planes.append(packed.tobytes())
             counts.append(np.r_[0, np.cumsum(sums)].astype("<u4").tobytes())
-            rest = np.concatenate([rest[~ones], rest[ones]])
+            rest = np.concatenate([np.compress(~ones, rest), np.compress(ones, rest)])
         return cls(len(numbers), planes, counts)
 
     def _ones(self, plane: int, end: int) -> int:
@@ -118,10 +118,10 @@ class WaveletMatrix:
         """The whole sequence, rebuilt from the last plane to the first."""
         values = np.zeros(self.length, dtype="<u4" if len(self.planes) > 16 else "<u2")
         for k in reversed(range(len(self.planes))):
-            ones = np.unpackbits(self.planes[k], count=self.length, bitorder="little").astype(bool)
+            ones = np.unpackbits(self.planes[k], count=self.length, bitorder="little").view(bool)
             before = np.empty_like(values)
-            before[~ones] = values[:self.zeros[k]]
-            before[ones] = values[self.zeros[k]:] | values.dtype.type(1 << (len(self.planes) - 1 - k))
+            before[np.flatnonzero(~ones)] = values[:self.zeros[k]]
+            before[np.flatnonzero(ones)] = values[self.zeros[k]:] | values.dtype.type(1 << (len(self.planes) - 1 - k))
             values = before
         return values
 

@@ -15,6 +15,8 @@ import string
 from array import array
 from collections.abc import Callable
 
+import numpy as np
+
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
     """The text of a tokenizer's file, read once where the job is defined and sent to
@@ -95,12 +97,30 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memory = ChunkMemory(self._ids, b"", [t["content"] for t in json.loads(tokenizer)["added_tokens"]])
+        spec = json.loads(tokenizer)
+        mark = spec["model"].get("end_of_word_suffix")
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends[[i for t, i in vocabulary.items() if mark and t.endswith(mark)]] = True
+        self._memory = ChunkMemory(self._ids, b"", [t["content"] for t in spec["added_tokens"]],
+                                   limit=700_000)
 
     def _ids(self, words: list[str]) -> dict[str, bytes]:
+        """Words of Latin letters are encoded many at a time: each ends with the one token
+        of its ids that carries the word-end mark."""
         found = {}
-        for at in range(0, len(words), 20_000):
-            some = words[at:at + 20_000]
+        latin, others = [], []
+        for w in words:
+            (latin if w.isalpha() and max(w) < chr(LATIN_END) and "\u0130" not in w else others).append(w)
+        for at in range(0, len(latin) if self._ends.any() else 0, 5_000):
+            some = latin[at:at + 5_000]
+            ids = np.array(self._tokenizer.encode(" ".join(some), add_special_tokens=False).ids, dtype="<u4")
+            ends = ((np.flatnonzero(self._ends[ids]) + 1) * 4).tolist()
+            flat = ids.tobytes()
+            found.update({w: flat[start:end] for w, start, end in zip(some, [0, *ends], ends)})
+        others = others if self._ends.any() else words
+        for at in range(0, len(others), 20_000):
+            some = others[at:at + 20_000]
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             found.update({w: array("I", e.ids).tobytes() for w, e in zip(some, encoded)})
         return found
