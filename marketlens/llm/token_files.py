@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.texts import ids_and_texts, pieces
 from marketlens.llm.token_ids import encoder
 
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 500_000  # a plane fits in a core's cache
 COUNT_EVERY = 512  # bits between two stored counts of ones
 SHARD_SCHEMA = ("first_doc long, part int, shard int, part_start long, tokens long, doc_ids binary, "
                 "doc_lengths binary, planes array<binary>, counts array<binary>")

@@ -60,7 +60,9 @@ class ChunkMemory:
             self._old, self._young = self._young, {}
         known, old = self._young, self._old
         known[""] = self._joiner[:0]
-        new = [c for c in set().union(*split) if c not in known]
+        new: set[str] = set()
+        for cs in split:
+            new.update(set(cs).difference(known))
         known.update({c: old[c] for c in new if c in old})
         whole, cut = [], []
         for chunk in new:
