@@ -42,7 +42,7 @@ class WaveletMatrix:
     def build(cls, numbers: np.ndarray) -> WaveletMatrix:
         highest = int(numbers.max()) if len(numbers) else 0
         kind = np.uint16 if highest < 1 << 16 else np.uint32
-        rest = numbers.astype(kind)
+        rest = numbers.astype(kind, copy=False)
         planes, counts = [], []
         for bit in reversed(range(max(1, highest.bit_length()))):
             ones = (rest & kind(1 << bit)).astype(bool)
@@ -137,12 +137,12 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """
     from pyspark import TaskContext
 
-    def shard(part: int, n: int, start: int, held: list[tuple[int | None, bytes]]) -> pa.RecordBatch:
-        ids = np.frombuffer(b"".join(t for _, t in held), dtype="<u4")
+    def shard(part: int, n: int, start: int, held: list[tuple[int | None, bytes]], kind: np.dtype) -> pa.RecordBatch:
+        ids = np.frombuffer(b"".join([t for _, t in held]), dtype=kind)
         matrix = WaveletMatrix.build(ids)
         # The smallest long marks a row without an id.
         names = np.array([np.iinfo(np.int64).min if d is None else d for d, _ in held], dtype="<i8")
-        lengths = np.array([len(t) // 4 for _, t in held], dtype="<i8")
+        lengths = np.array([len(t) // kind.itemsize for _, t in held], dtype="<i8")
         row = {"first_doc": int(names[0]), "part": part, "shard": n, "part_start": start, "tokens": len(ids),
                "doc_ids": names.tobytes(), "doc_lengths": lengths.tobytes(),
                "planes": [p.tobytes() for p in matrix.planes], "counts": [c.tobytes() for c in matrix.counts]}
@@ -152,18 +152,21 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             ("planes", pa.list_(pa.binary())), ("counts", pa.list_(pa.binary()))]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], dtype="<u4").tobytes()
+        tokens = encoder(tokenizer, compact=True)
+        kind = np.dtype(tokens.kind)
+        end = np.array([end_id], dtype=kind).tobytes()
         part, n, start, size, held = TaskContext.get().partitionId(), 0, 0, 0, []
         for batch in pieces(batches):
-            encoded = encoder(tokenizer).encode(batch.column("text").to_pylist())
+            encoded = tokens.encode(batch.column("text").to_pylist())
             for doc, ids in zip(batch.column("doc_id").to_pylist(), encoded):
-                if held and size + len(ids) // 4 + 1 > shard_tokens:
-                    yield shard(part, n, start, held)
+                count = len(ids) // kind.itemsize + 1
+                if held and size + count > shard_tokens:
+                    yield shard(part, n, start, held, kind)
                     n, start, size, held = n + 1, start + size, 0, []
                 held.append((doc, ids + end))
-                size += len(ids) // 4 + 1
+                size += count
         if held:
-            yield shard(part, n, start, held)
+            yield shard(part, n, start, held, kind)
 
     (ids_and_texts(docs, id_col, text_col).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(run, SHARD_SCHEMA)

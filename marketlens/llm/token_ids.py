@@ -85,15 +85,16 @@ class ChunkMemory:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(tokenizer: str) -> TextEncoder:
+def encoder(tokenizer: str, compact: bool = False) -> TextEncoder:
     """This Python worker's encoder; it outlives a task when Spark reuses the worker."""
-    return TextEncoder(tokenizer)
+    return TextEncoder(tokenizer, compact)
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, special tokens not added."""
+    """Encodes texts to little-endian unsigned ids, special tokens not added.  They have 32
+    bits, or 16 if ``compact`` and the vocabulary allows it; ``kind`` says which."""
 
-    def __init__(self, tokenizer: str) -> None:
+    def __init__(self, tokenizer: str, compact: bool = False) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(tokenizer)
@@ -102,6 +103,7 @@ class TextEncoder:
         spec = json.loads(tokenizer)
         mark = spec["model"].get("end_of_word_suffix")
         vocabulary = self._tokenizer.get_vocab()
+        self.kind = "<u2" if compact and max(vocabulary.values()) < 1 << 16 else "<u4"
         self._ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends[[i for t, i in vocabulary.items() if mark and t.endswith(mark)]] = True
         self._memory = ChunkMemory(self._ids, b"", [t["content"] for t in spec["added_tokens"]],
@@ -116,15 +118,15 @@ class TextEncoder:
             (latin if w.isalpha() and max(w) < chr(LATIN_END) and "\u0130" not in w else others).append(w)
         for at in range(0, len(latin) if self._ends.any() else 0, 5_000):
             some = latin[at:at + 5_000]
-            ids = np.array(self._tokenizer.encode(" ".join(some), add_special_tokens=False).ids, dtype="<u4")
-            ends = ((np.flatnonzero(self._ends[ids]) + 1) * 4).tolist()
+            ids = np.array(self._tokenizer.encode(" ".join(some), add_special_tokens=False).ids, dtype=self.kind)
+            ends = ((np.flatnonzero(self._ends[ids]) + 1) * ids.itemsize).tolist()
             flat = ids.tobytes()
             found.update({w: flat[start:end] for w, start, end in zip(some, [0, *ends], ends)})
         others = others if self._ends.any() else words
         for at in range(0, len(others), 20_000):
             some = others[at:at + 20_000]
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            found.update({w: array("I", e.ids).tobytes() for w, e in zip(some, encoded)})
+            found.update({w: array("H" if self.kind == "<u2" else "I", e.ids).tobytes() for w, e in zip(some, encoded)})
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
