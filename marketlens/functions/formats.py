@@ -10,9 +10,16 @@ def _s(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit("null"))
 
 
+def _amount(c: str) -> Column:
+    """An amount of whole cents in plain decimals, however large, without needless zeros:
+    ``12.5``, ``12345678.9``, ``3.0``."""
+    exact = F.round(F.col(c), 2).cast("decimal(38,2)").cast("string")
+    return F.coalesce(F.regexp_replace(exact, r"(\.\d)0\z", "$1"), F.lit("null"))
+
+
 def comma_pair(a: str, b: str) -> Column:
-    """``a,b``"""
-    return F.concat(_s(a), F.lit(","), _s(b))
+    """``a,b`` with the amount ``b``."""
+    return F.concat(_s(a), F.lit(","), _amount(b))
 
 
 def tab_pair(a: str, b: str) -> Column:
@@ -21,10 +28,10 @@ def tab_pair(a: str, b: str) -> Column:
 
 
 def bracket_row(a: str, b: str) -> Column:
-    """``[a,b]``, the printed form of a two-field row."""
-    return F.concat(F.lit("["), _s(a), F.lit(","), _s(b), F.lit("]"))
+    """``[a,b]``, the printed form of a two-field row with the amount ``b``."""
+    return F.concat(F.lit("["), _s(a), F.lit(","), _amount(b), F.lit("]"))
 
 
 def nested_tuple(a: str, b: str, c: str) -> Column:
-    """``((a,b),c)``, the printed form of a keyed pair whose key is a pair."""
-    return F.concat(F.lit("(("), _s(a), F.lit(","), _s(b), F.lit("),"), _s(c), F.lit(")"))
+    """``((a,b),c)``, the printed form of a keyed pair whose key is a pair, with the amount ``c``."""
+    return F.concat(F.lit("(("), _s(a), F.lit(","), _s(b), F.lit("),"), _amount(c), F.lit(")"))

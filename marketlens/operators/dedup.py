@@ -20,13 +20,8 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
     return orders.distinct()
 
 
-def distinct_lines_by_order(lines: DataFrame) -> DataFrame:
+def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``order_item_id``.  Line columns are numeric, so keeping the first
     copy per id stays a hash aggregate; the shuffle is keyed on the (unique) line id,
     so it cannot be skewed by a large order."""
     return lines.dropDuplicates(["order_item_id"])
-
-
-def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
-    """One row per key for inputs whose rows sharing a key are whole-row copies."""
-    return df.distinct()

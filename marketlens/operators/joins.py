@@ -6,20 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.  Beyond it the
-# lookup falls back to a shuffle join, which adaptive execution can still split.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else as is.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a big table.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def category_departments(categories: DataFrame, departments: DataFrame) -> DataFrame:
     """``(category_id, department_name)`` for categories whose department exists."""
     return (categories.select("category_id", "category_department_id")
@@ -53,14 +39,14 @@ def product_departments(products: DataFrame, categories: DataFrame,
 def with_department(items: DataFrame, lookup: DataFrame, on_missing: str = "keep",
                     product_col: str = "order_item_product_id") -> DataFrame:
     """Add ``department_name`` to each item through a ``(product_id, department_name)``
-    lookup, broadcast when its size allows.
+    lookup; Spark broadcasts it when its size in bytes allows.
 
     ``on_missing`` decides what happens to an item without a department: ``keep`` it
     with a null name, ``drop`` it, or raise an ``error`` when such a row is produced.
     """
     if on_missing not in ("keep", "drop", "error"):
         raise ValueError(f"on_missing must be keep, drop or error, not {on_missing!r}")
-    dim = bounded_broadcast(lookup.withColumnRenamed("product_id", product_col))
+    dim = lookup.withColumnRenamed("product_id", product_col)
     joined = items.join(dim, product_col, "left")
     if on_missing == "drop":
         joined = joined.where(F.col("department_name").isNotNull())

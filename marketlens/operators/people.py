@@ -19,7 +19,7 @@ def valid_record(fields: str = "fields") -> F.Column:
     """At least four fields, and the year field made only of ASCII digits and fitting
     a 32-bit integer.  Fields past the fourth are ignored."""
     year = F.get(F.col(fields), 2)
-    ok = (F.size(fields) >= 4) & year.rlike("^[0-9]+$") & year.try_cast("int").isNotNull()
+    ok = (F.size(fields) >= 4) & year.rlike("^[0-9]+\\z") & year.try_cast("int").isNotNull()
     return F.coalesce(ok, F.lit(False))
 
 

@@ -73,40 +73,30 @@ def with_global_position(spark: SparkSession, df: DataFrame, order: Sequence[Col
     return numbered_rows(spark, df, order, work_path, position)[0]
 
 
-# Groups up to this many rows are ranked by one window task each; larger groups are
-# spread over range partitions.
-GROUP_ROWS_PER_TASK = 1_000_000
-
-
 def with_group_position(spark: SparkSession, df: DataFrame, group: str, order: Sequence[Column],
-                        work_path: str, position: str = "position",
-                        max_group_rows: int = GROUP_ROWS_PER_TASK) -> DataFrame:
+                        work_path: str, position: str = "position") -> DataFrame:
     """Number the rows of each group 1..n in ``order`` (which must be total within a
-    group), without sorting any group larger than ``max_group_rows`` in one task.
+    group), without ever needing a whole group in one task.
 
-    Group sizes come from a combined count.  Ordinary groups are numbered by a window
-    partitioned by the group.  Oversized groups (at most ``rows / max_group_rows`` of
-    them) are numbered together by the distributed global numbering over
-    ``(group, order)``; subtracting the number of rows of the oversized groups that
-    sort before each group turns global numbers into positions within the group.
+    Rows are range-partitioned by ``(group, order)`` and written once.  A group's rows in
+    one partition are numbered there; the rows that it has in earlier partitions are
+    added.  Only a group that runs over a partition's edge has any, so that table has
+    at most one row per partition.
     """
-    from marketlens.operators.joins import bounded_broadcast
-    sizes = df.groupBy(group).agg(F.count("*").alias("_size"))
-    large = sizes.where(F.col("_size") > max_group_rows)
-    if large.limit(1).count() == 0:
-        w = Window.partitionBy(group).orderBy(*order)
-        return df.withColumn(position, F.row_number().over(w).cast("int"))
-    large_dim = bounded_broadcast(large)
-    tagged = df.join(large_dim, group, "left")
-    w = Window.partitionBy(group).orderBy(*order)
-    ordinary = (tagged.where(F.col("_size").isNull()).drop("_size")
-                .withColumn(position, F.row_number().over(w).cast("long")))
-    numbered = with_global_position(
-        spark, tagged.where(F.col("_size").isNotNull()).drop("_size"),
-        [F.col(group), *order], work_path, "_gpos")
-    earlier = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
-    starts = large.select(group, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
-    big = (numbered.join(bounded_broadcast(starts), group)
-           .withColumn(position, F.col("_gpos") - F.col("_start"))
-           .drop("_gpos", "_start"))
-    return ordinary.unionByName(big).withColumn(position, F.col(position).cast("int"))
+    tagged = (df.repartitionByRange(F.col(group).asc_nulls_first(), *order)
+              .withColumn("_part", F.spark_partition_id()))
+    table = sinks.materialize(spark, tagged, work_path)
+    sizes = table.groupBy("_part", F.struct(group).alias("_group")).agg(F.count("*").alias("_rows"))
+    over_edge = sizes.groupBy("_group").agg(
+        F.array_sort(F.collect_list(F.struct("_part", "_rows"))).alias("_parts")).where(F.size("_parts") > 1)
+    earlier = over_edge.select("_group", F.explode(F.transform("_parts", lambda p: F.struct(
+        p["_part"].alias("_part"),
+        F.aggregate(F.filter("_parts", lambda q: q["_part"] < p["_part"]), F.lit(0).cast("long"),
+                    lambda total, q: total + q["_rows"]).alias("_before")))).alias("_e"))
+    earlier = earlier.select(F.col("_group")[group].alias("_of"), "_e._part", "_e._before")
+    local = F.row_number().over(Window.partitionBy("_part", group).orderBy(*order))
+    numbered = table.withColumn("_local", local).alias("t").join(
+        F.broadcast(earlier.alias("e")),
+        (F.col("t._part") == F.col("e._part")) & F.col(f"t.{group}").eqNullSafe(F.col("e._of")), "left")
+    return numbered.select(*[F.col(f"t.{c}") for c in df.columns],
+                           (F.col("_local") + F.coalesce("_before", F.lit(0))).cast("int").alias(position))

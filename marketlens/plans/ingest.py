@@ -32,7 +32,7 @@ def typed_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 def typed_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(valid, invalid, shared)``: lines with quantity and subtotal, money as
     decimal(18,2); lines missing either; the deduplicated frame both come from."""
-    d = dedup.distinct_by(lines, "order_item_id")
+    d = lines.distinct()
     ok = F.col("order_item_quantity").isNotNull() & F.col("order_item_subtotal").isNotNull()
     valid = d.where(ok).select(
         "order_item_id", "order_item_order_id", "order_item_product_id", "order_item_quantity",

@@ -22,7 +22,7 @@ def _lines(spark, data_dir):
 
 
 def _per_order(spark, data_dir):
-    lines = dedup.distinct_lines_by_order(
+    lines = dedup.distinct_lines(
         _lines(spark, data_dir).select("order_item_order_id", "order_item_id",
                                        "order_item_subtotal"))
     return lines.withColumn("cents", money.to_cents("order_item_subtotal"))
@@ -54,17 +54,15 @@ def order_revenue_and_max_job(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max("order_item_subtotal").alias("max_subtotal")))
 
 
-def order_items_ranked_job(spark: SparkSession, data_dir: str,
-                           max_group_rows: int = ranking.GROUP_ROWS_PER_TASK) -> DataFrame:
+def order_items_ranked_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct line with its 1-based place in its order, highest subtotal first,
-    null subtotals last, ties by line id.  An order with more than ``max_group_rows``
-    lines is numbered across several tasks instead of sorted in one."""
+    null subtotals last, ties by line id.  An order's lines may be sorted by several
+    tasks, so a very large order overloads none."""
     order = [F.col("order_item_subtotal").desc_nulls_last(), F.col("order_item_id")]
     lines = _per_order(spark, data_dir).select(
         F.col("order_item_order_id").alias("order_id"), "order_item_id", "order_item_subtotal")
     return ranking.with_group_position(spark, lines, "order_id", order,
-                                       new_run_dir(spark, "order_items_ranked"),
-                                       max_group_rows=max_group_rows)
+                                       new_run_dir(spark, "order_items_ranked"))
 
 
 def largest_item_subtotal_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,22 +72,17 @@ def largest_item_subtotal_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_item_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact sum of all distinct lines' subtotals and the number of distinct lines."""
-    per_order = (_per_order(spark, data_dir).groupBy("order_item_order_id")
-                 .agg(F.sum("cents").alias("cents"), F.count("*").alias("n")))
-    return per_order.agg(money.cents_to_amount(F.sum("cents")).alias("total_subtotal"),
-                         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("line_count"))
+    return _per_order(spark, data_dir).agg(money.cents_to_amount(F.sum("cents")).alias("total_subtotal"),
+                                           F.count("*").alias("line_count"))
 
 
 def global_line_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, exact sum and mean of the distinct lines' subtotals in one row; the mean
     is taken over non-null subtotals and rounded half away from zero to cents."""
-    per_order = (_per_order(spark, data_dir).groupBy("order_item_order_id")
-                 .agg(F.count("*").alias("n"), F.count("cents").alias("k"),
-                      F.sum("cents").alias("cents")))
-    totals = per_order.agg(F.sum("n").alias("n"), F.sum("k").alias("k"),
-                           F.sum("cents").alias("cents"))
+    totals = _per_order(spark, data_dir).agg(F.count("*").alias("n"), F.count("cents").alias("k"),
+                                             F.sum("cents").alias("cents"))
     return totals.select(
-        F.coalesce("n", F.lit(0)).cast("long").alias("line_count"),
+        F.col("n").alias("line_count"),
         money.cents_to_amount("cents").alias("total_subtotal"),
         F.when(F.col("k") > 0, money.mean_cents_half_up("cents", "k")).alias("mean_subtotal"))
 
@@ -115,15 +108,13 @@ def product_departments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def items_with_department_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct line with its product's department name, null when unresolved.
 
-    The product-to-department lookup is broadcast when its row count is within the
-    broadcast limit; the number of lines without a department is printed.
+    Spark broadcasts the product-to-department lookup if it is small enough by its size in
+    bytes; the number of lines without a department is printed.
     """
     products, categories, departments = (read_table(spark, data_dir, n) for n in
                                          ("products", "categories", "departments"))
-    lines = dedup.distinct_by(
-        _lines(spark, data_dir).select("order_item_id", "order_item_order_id",
-                                       "order_item_product_id", "order_item_subtotal"),
-        "order_item_id")
+    lines = _lines(spark, data_dir).select("order_item_id", "order_item_order_id", "order_item_product_id",
+                                           "order_item_subtotal").distinct()
     lookup = joins.product_department_lookup(products, categories, departments)
     result = joins.with_department(lines, lookup, on_missing="keep").select(
         "order_item_id", "order_item_order_id", "order_item_product_id",

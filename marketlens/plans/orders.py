@@ -64,7 +64,7 @@ def order_date_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_lines(spark, data_dir, *cols):
-    return dedup.distinct_lines_by_order(
+    return dedup.distinct_lines(
         _lines(spark, data_dir).select("order_item_order_id", "order_item_id", *cols))
 
 

@@ -36,7 +36,7 @@ def completed_order_ids(orders: DataFrame, status: str = filters.COMPLETE) -> Da
 
 def line_cents(lines: DataFrame) -> DataFrame:
     """Distinct lines as ``(order_id, order_item_id, product_id, cents)``."""
-    return (dedup.distinct_lines_by_order(
+    return (dedup.distinct_lines(
         lines.select("order_item_order_id", "order_item_id", "order_item_product_id",
                      "order_item_subtotal"))
         .select(F.col("order_item_order_id").alias("order_id"), "order_item_id",
@@ -111,7 +111,9 @@ def top_products_by_revenue(orders: DataFrame, lines: DataFrame, products: DataF
                    .groupBy("product_id").agg(F.sum("cents").alias("cents"))
                    .where(F.col("cents").isNotNull()))
     top = per_product.orderBy(F.col("cents").desc(), F.col("product_id")).limit(k)
-    names = products.select("product_id", "product_name")
+    # Only the top products' own rows are shuffled or joined, however large the catalogue.
+    names = (products.select("product_id", "product_name")
+             .join(F.broadcast(top.select("product_id")), "product_id", "left_semi"))
     return (top.join(names, "product_id", "left")
             .select(F.row_number().over(_by_revenue()).cast("int").alias("position"),
                     "product_id", "product_name",
@@ -173,7 +175,7 @@ def daily_average_order_revenue_job(spark: SparkSession, data_dir: str,
     any work."""
     orders, lines = _inputs(spark, data_dir, "shop_orders", "order_lines")
     out = output_dir or new_run_dir(spark, "daily_average_order_revenue")
-    result = sinks.materialize(spark, daily_average_rows(orders, lines), f"{out}/table")
+    result = sinks.materialize(spark, daily_average_rows(orders, lines), sinks.run_path(out, "table"))
     ordered = result.orderBy(F.col("order_date").desc())
     sinks.write_lines(ordered, formats.comma_pair("order_date", "avg_revenue"), f"{out}/lines")
     return ordered
@@ -184,7 +186,7 @@ def daily_revenue_job(spark: SparkSession, data_dir: str,
     """Daily revenue of completed orders, also written as ``[yyyy-MM-dd,revenue]`` lines."""
     orders, lines = _inputs(spark, data_dir, "shop_orders", "order_lines")
     out = output_dir or new_run_dir(spark, "daily_revenue")
-    result = sinks.materialize(spark, daily_revenue_rows(orders, lines), f"{out}/table")
+    result = sinks.materialize(spark, daily_revenue_rows(orders, lines), sinks.run_path(out, "table"))
     ordered = result.orderBy("order_date")
     sinks.write_lines(ordered, formats.bracket_row("order_date", "revenue"), f"{out}/lines")
     return ordered
@@ -206,7 +208,7 @@ def daily_revenue_by_department_job(spark: SparkSession, data_dir: str,
     """
     out = output_dir or new_run_dir(spark, "daily_revenue_by_department")
     table = sinks.materialize(spark, _department_revenue(spark, data_dir, 10, "order_date"),
-                              f"{out}/table")
+                              sinks.run_path(out, "table"))
     unresolved = table.where(F.col("department_name").isNull()).agg(
         F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines_without_department"))
     unresolved.write.mode("overwrite").json(f"{out}/unresolved")
@@ -238,7 +240,7 @@ def revenue_job_metrics_job(spark: SparkSession, data_dir: str,
     out = output_dir or new_run_dir(spark, "revenue_job_metrics")
     daily_average_order_revenue_job(spark, data_dir, f"{out}/revenue")
     orders, lines = _inputs(spark, data_dir, "shop_orders", "order_lines")
-    return sinks.materialize(spark, revenue_counters(orders, lines), f"{out}/metrics")
+    return sinks.materialize(spark, revenue_counters(orders, lines), sinks.run_path(out, "metrics"))
 
 
 # ------------------------------- the same results stated in SQL (DuckDB), for the tests

@@ -36,7 +36,7 @@ def token_counts_job(spark: SparkSession, data_dir: str,
     """
     lines = read_table(spark, data_dir, "word_lines")
     out = output_dir or new_run_dir(spark, "token_counts")
-    table = sinks.materialize(spark, tokens.count_tokens(line_tokens(lines)), f"{out}/table")
+    table = sinks.materialize(spark, tokens.count_tokens(line_tokens(lines)), sinks.run_path(out, "table"))
     sinks.write_lines(table, formats.tab_pair("token", "token_count"), f"{out}/lines")
     return table
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,12 @@ def write_table(df: DataFrame, path: str, replace: bool = False) -> None:
     df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
 
 
+def run_path(out: str, name: str) -> str:
+    """A folder of its own for one run's table below ``out``, so that a job can run again
+    with the same output folder while earlier results are still being read."""
+    return f"{out}/{name}/{uuid.uuid4().hex}"
+
+
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return it read back.
 

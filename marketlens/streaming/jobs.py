@@ -1,13 +1,11 @@
 """Streaming jobs over posts, name-record lines, text lines and a message log.
 
-Pattern shared by the aggregating jobs: copies are dropped by a stateful
-``dropDuplicates`` bounded by a watermark on the arrival (or producer) time, then
-``foreachBatch`` writes the micro-batch's *partial* aggregate to
-``<out>/<name>/batch_id=<id>`` (overwriting that folder, so a replayed batch replaces
-itself).  Results are the partial aggregates summed on read.  Every record that is
-no older than the dedup delay behind the newest event time counts (the delays are
-well above the lateness the sources show), no window is held back waiting for a
-watermark, and no state grows with the number of windows.
+Pattern shared by the jobs: ``foreachBatch`` keeps the records that no earlier micro-batch
+held and writes their rows, or their *partial* aggregate, to ``<out>/<name>`` by hour of
+event time and batch.  A replayed batch replaces its own rows.  Results are the partial
+aggregates summed on read.  Every record counts, however late it arrives, and no window is
+held back: copies are found by comparing keys with those stored for the same hours, not
+by state that expires.
 
 Each ``start_*`` function takes a streaming DataFrame (landed files, socket or Kafka,
 see ``sources``) and returns the running ``StreamingQuery``; each ``*_result`` reads
@@ -17,9 +15,9 @@ landed table through the job until it is consumed and returns the result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -32,18 +30,12 @@ from marketlens.session import new_run_dir
 from marketlens.streaming.sources import landed_table
 
 AVAILABLE_NOW = "availableNow"
-DEFAULT_TOPICS = ("web-activity", "cart-events", "search-terms")
+LOG_POSITION = ["topic", "kafka_partition", "msg_offset"]
 
 
 # --------------------------------------------------------------------------- plumbing
 
 
-def deduplicated(stream: DataFrame, keys: list[str], event_time: str, delay: str) -> DataFrame:
-    """Drop repeated deliveries of a record.  Copies are identical, so the event time
-    is part of the key and the watermark lets old keys leave the state store."""
-    return stream.withWatermark(event_time, delay).dropDuplicates([*keys, event_time])
-
-
 def _start(writer, checkpoint: str, trigger: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger in (None, AVAILABLE_NOW):
@@ -53,26 +45,63 @@ def _start(writer, checkpoint: str, trigger: str | None) -> StreamingQuery:
     return writer.start()
 
 
-def write_batch(df: DataFrame, out: str, name: str, batch_id: int) -> str:
-    """Write one micro-batch's rows; replaying the batch overwrites the same folder."""
-    path = f"{out}/{name}/batch_id={batch_id}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+def event_hour(time: Column | str) -> Column:
+    """The hour of a timestamp as a number ``yyyyMMddHH``; 0 when it is null."""
+    return F.coalesce(F.date_format(time, "yyyyMMddHH").cast("int"), F.lit(0))
 
 
-def read_batches(spark: SparkSession, out: str, name: str, schema: StructType | str) -> DataFrame:
-    """All micro-batch outputs of ``name`` as one table (empty before the first batch)."""
+def write_batch(df: DataFrame, out: str, name: str, batch_id: int, time: str | None = None) -> None:
+    """Write one micro-batch's rows below the hours of their ``time``; replaying the batch
+    overwrites them."""
+    (df.withColumn("event_hour", event_hour(time) if time else F.lit(0)).withColumn("batch_id", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_hour", "batch_id").parquet(f"{out}/{name}"))
+
+
+def _stored(spark: SparkSession, out: str, name: str) -> DataFrame | None:
+    """What micro-batches wrote as ``name``, or None before the first row."""
     try:
-        return spark.read.parquet(f"{out}/{name}").drop("batch_id")
+        return spark.read.parquet(f"{out}/{name}")
     except AnalysisException as e:
-        if "PATH_NOT_FOUND" not in str(e):
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        return spark.createDataFrame([], schema)
+        return None
 
 
-def _show(spark: SparkSession, path: str, rows: int) -> None:
-    if rows:
-        spark.read.parquet(path).show(rows, truncate=False)
+def read_batches(spark: SparkSession, out: str, name: str, schema: StructType | str) -> DataFrame:
+    """All micro-batch outputs of ``name`` as one table (empty before the first row)."""
+    rows = _stored(spark, out, name)
+    return spark.createDataFrame([], schema) if rows is None else rows.drop("event_hour", "batch_id")
+
+
+def new_records(batch: DataFrame, batch_id: int, out: str, keys: list[str], time: str) -> DataFrame:
+    """One of each record of a micro-batch that no other batch has stored.
+
+    Copies are identical, so a record's copies share its hour: only the keys of the hours
+    in this batch are read.  The batch's own keys, left by an attempt that failed, don't
+    count.
+    """
+    fresh = batch.distinct()
+    seen = _stored(batch.sparkSession, out, "keys")
+    if seen is None:
+        return fresh
+    hours = [r[0] for r in batch.select(event_hour(time)).distinct().collect()]
+    seen = seen.where(F.col("event_hour").isin(hours) & (F.col("batch_id") != batch_id))
+    return fresh.join(seen.select(*keys), keys, "left_anti")
+
+
+def _start_records(stream: DataFrame, out: str, checkpoint: str, trigger: str | None, keys: list[str], time: str,
+                   write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Run ``write`` on the new records of every micro-batch and remember their keys."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_records(batch, batch_id, out, keys, time).persist()
+        try:
+            write_batch(fresh.select(*dict.fromkeys([*keys, time])), out, "keys", batch_id, time)
+            write(fresh, batch_id)
+        finally:
+            fresh.unpersist()
+
+    return _start(stream.writeStream.foreachBatch(each), checkpoint, trigger)
 
 
 def stream_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
@@ -103,17 +132,17 @@ def _replay(spark: SparkSession, data_dir: str, table: str, job: str,
 # ------------------------------------------------------------------- record streams
 
 
-def start_posts(posts: DataFrame, out: str, checkpoint: str, trigger: str | None = None,
-                dedup_delay: str = "1 hour") -> StreamingQuery:
-    """Each distinct post's id, arrival time and text, through the exactly-once file sink."""
-    rows = deduplicated(posts, ["post_id"], "received_at", dedup_delay).select(
-        "post_id", "received_at", "text")
-    return _start(rows.writeStream.format("parquet").option("path", f"{out}/posts")
-                  .outputMode("append"), checkpoint, trigger)
+def start_posts(posts: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Each distinct post's id, arrival time and text, stored once."""
+    def write(rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows, out, "posts", batch_id, "received_at")
+
+    return _start_records(posts.select("post_id", "received_at", "text"), out, checkpoint, trigger, ["post_id"],
+                          "received_at", write)
 
 
 def posts_result(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/posts")
+    return read_batches(spark, out, "posts", "post_id bigint, received_at timestamp, text string")
 
 
 def stream_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,19 +151,23 @@ def stream_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_message_values(messages: DataFrame, out: str, checkpoint: str,
-                         trigger: str | None = None, topics=DEFAULT_TOPICS,
-                         dedup_delay: str = "30 minutes") -> StreamingQuery:
-    """String values of the chosen topics' records, keys dropped, each log position
-    stored once."""
-    rows = deduplicated(messages.where(F.col("topic").isin(list(topics))),
-                        ["topic", "kafka_partition", "msg_offset"], "msg_ts", dedup_delay)
-    rows = rows.select("topic", "kafka_partition", "msg_offset", "msg_ts", "msg_value")
-    return _start(rows.writeStream.format("parquet").option("path", f"{out}/values")
-                  .outputMode("append"), checkpoint, trigger)
+                         trigger: str | None = None, topics: Sequence[str] | None = None) -> StreamingQuery:
+    """String values of the records of ``topics`` (all by default), keys dropped, each log
+    position stored once."""
+    def write(rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows, out, "values", batch_id, "msg_ts")
+
+    return _start_records(_of_topics(messages, topics), out, checkpoint, trigger, LOG_POSITION, "msg_ts", write)
+
+
+def _of_topics(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
+    rows = messages.select(*LOG_POSITION, "msg_ts", "msg_value")
+    return rows if topics is None else rows.where(F.col("topic").isin(list(topics)))
 
 
 def message_values_result(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/values")
+    return read_batches(spark, out, "values", "topic string, kafka_partition int, msg_offset bigint, "
+                        "msg_ts timestamp, msg_value string")
 
 
 def stream_message_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,28 +183,22 @@ PERSON_RECORD_SCHEMA = ("batch_start timestamp, line_id bigint, state string, ge
 
 def start_person_records(lines: DataFrame, out: str, checkpoint: str,
                          trigger: str | None = "10 seconds", batch_seconds: int = 10,
-                         show_rows: int = 10, dedup_delay: str = "10 minutes") -> StreamingQuery:
+                         show_rows: int = 10) -> StreamingQuery:
     """Parse name-record lines into typed records with a synthetic phone.
 
     Valid records go to ``<out>/records`` with the start of their ``batch_seconds``
     window of arrival; invalid lines go to ``<out>/quarantine``.
     """
-    rows = deduplicated(lines, ["line_id"], "received_at", dedup_delay).select(
-        "line_id", "received_at", "line")
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch_start", tumbling_start("received_at", batch_seconds))
-        batch.persist()
-        try:
-            path = write_batch(people.person_records(batch, keep=("batch_start",)),
-                               out, "records", batch_id)
-            write_batch(people.invalid_lines(batch, keep=("batch_start",)),
-                        out, "quarantine", batch_id)
-            _show(batch.sparkSession, path, show_rows)
-        finally:
-            batch.unpersist()
+    def write(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.withColumn("batch_start", tumbling_start("received_at", batch_seconds))
+        records = people.person_records(rows, keep=("batch_start",))
+        write_batch(records, out, "records", batch_id, "batch_start")
+        write_batch(people.invalid_lines(rows, keep=("batch_start",)), out, "quarantine", batch_id, "batch_start")
+        if show_rows:
+            records.show(show_rows, truncate=False)
 
-    return _start(rows.writeStream.foreachBatch(each), checkpoint, trigger)
+    return _start_records(lines.select("line_id", "received_at", "line"), out, checkpoint, trigger, ["line_id"],
+                          "received_at", write)
 
 
 def person_records_result(spark: SparkSession, out: str) -> DataFrame:
@@ -194,22 +221,20 @@ NAME_COUNTS_QUERY = ("select batch_start, name, count(*) as request_count "
 
 def start_batch_sql(lines: DataFrame, out: str, checkpoint: str, query: str = REQUESTS_QUERY,
                     name: str = "result", trigger: str | None = "5 seconds",
-                    batch_seconds: int = 5, dedup_delay: str = "10 minutes") -> StreamingQuery:
+                    batch_seconds: int = 5) -> StreamingQuery:
     """Each micro-batch's name-record lines (at least four fields) become the temporary
     table ``requests(batch_start, line_id, state, gender, name)``; the SQL text
     ``query`` runs over it and its rows are written to ``<out>/<name>``."""
-    rows = deduplicated(lines, ["line_id"], "received_at", dedup_delay).select(
-        "line_id", "received_at", "line")
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        f = people.with_fields(batch).where(F.col("field_count") >= 4)
+    def write(rows: DataFrame, batch_id: int) -> None:
+        f = people.with_fields(rows).where(F.col("field_count") >= 4)
         requests = f.select(tumbling_start("received_at", batch_seconds).alias("batch_start"),
                             "line_id", F.get(F.col("fields"), 0).alias("state"),
                             F.get(F.col("fields"), 1).alias("gender"), F.get(F.col("fields"), 3).alias("name"))
         requests.createOrReplaceTempView("requests")
         write_batch(requests.sparkSession.sql(query), out, name, batch_id)
 
-    return _start(rows.writeStream.foreachBatch(each), checkpoint, trigger)
+    return _start_records(lines.select("line_id", "received_at", "line"), out, checkpoint, trigger, ["line_id"],
+                          "received_at", write)
 
 
 def stream_batch_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,8 +267,9 @@ def start_batch_token_counts(lines: DataFrame, out: str, checkpoint: str,
         toks = batch.select(tumbling_start("received_at", window_seconds).alias("window_start"),
                             F.explode(split_tokens("line", SPACE)).alias("token"))
         counts = toks.groupBy("window_start", "token").agg(F.count("*").alias("token_count"))
-        path = write_batch(counts, out, "counts", batch_id)
-        _show(batch.sparkSession, path, show_rows)
+        write_batch(counts, out, "counts", batch_id, "window_start")
+        if show_rows:
+            counts.show(show_rows, truncate=False)
 
     return _start(lines.select("received_at", "line").writeStream.foreachBatch(each),
                   checkpoint, trigger)
@@ -268,20 +294,17 @@ def stream_batch_token_counts_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def start_sliding_token_counts(messages: DataFrame, out: str, checkpoint: str,
                                trigger: str | None = "1 second", slide_seconds: int = 1,
-                               topics=DEFAULT_TOPICS,
-                               dedup_delay: str = "30 minutes") -> StreamingQuery:
-    """Comma-separated tokens of message values, counted per slide-sized pane of
-    producer time; sliding windows are assembled from the panes on read."""
-    rows = deduplicated(messages.where(F.col("topic").isin(list(topics))),
-                        ["topic", "kafka_partition", "msg_offset"], "msg_ts", dedup_delay)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        toks = batch.select(tumbling_start("msg_ts", slide_seconds).alias("pane"),
+                               topics: Sequence[str] | None = None) -> StreamingQuery:
+    """Comma-separated tokens of the message values of ``topics`` (all by default), counted
+    per slide-sized pane of producer time; sliding windows are assembled from the panes
+    on read."""
+    def write(rows: DataFrame, batch_id: int) -> None:
+        toks = rows.select(tumbling_start("msg_ts", slide_seconds).alias("pane"),
                             F.explode(split_tokens("msg_value", COMMA)).alias("token"))
         write_batch(toks.groupBy("pane", "token").agg(F.count("*").alias("token_count")),
-                    out, "panes", batch_id)
+                    out, "panes", batch_id, "pane")
 
-    return _start(rows.writeStream.foreachBatch(each), checkpoint, trigger)
+    return _start_records(_of_topics(messages, topics), out, checkpoint, trigger, LOG_POSITION, "msg_ts", write)
 
 
 def sliding_token_counts_result(spark: SparkSession, out: str, length_seconds: int = 300,
@@ -300,41 +323,62 @@ def stream_sliding_token_counts_job(spark: SparkSession, data_dir: str) -> DataF
 # -------------------------------------------------------------------------- hashtags
 
 
-def _post_tags(batch: DataFrame, time_col: str) -> DataFrame:
-    t = tokens.explode_tokens(batch, "post_id", "text", SPACE, keep=(time_col,))
+def _post_tags(batch: DataFrame, *keep: str) -> DataFrame:
+    t = tokens.explode_tokens(batch, "post_id", "text", SPACE, keep=keep)
     return tokens.hashtags(t).withColumnRenamed("token", "hashtag")
 
 
 def start_trending_hashtags(posts: DataFrame, out: str, checkpoint: str,
                             trigger: str | None = "2 seconds", slide_seconds: int = 2,
-                            length_seconds: int = 300, show_rows: int = 10,
-                            dedup_delay: str = "1 hour") -> StreamingQuery:
-    """Hashtag counts per slide-sized pane of arrival; the sliding top list is
-    assembled from the panes on read.  After each micro-batch the console shows the
-    top ``show_rows`` hashtags of the window ending at the newest pane."""
-    rows = deduplicated(posts, ["post_id"], "received_at", dedup_delay)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        tags = _post_tags(batch, "received_at")
-        panes = (tags.groupBy(tumbling_start("received_at", slide_seconds).alias("pane"), "hashtag")
+                            length_seconds: int = 300, k: int = 10, show: bool = True,
+                            by_language: bool = False) -> StreamingQuery:
+    """Hashtag counts per language and slide-sized pane of arrival; the sliding top lists are
+    assembled from the panes on read.
+
+    After each micro-batch the console shows the top ``k`` hashtags of every window that
+    ends with one of its panes, a line for each window (and language).  For that, only the panes of the
+    batch's own hours and of the window length before them are read.
+    """
+    def write(rows: DataFrame, batch_id: int) -> None:
+        tags = _post_tags(rows, "received_at", "lang")
+        panes = (tags.groupBy(tumbling_start("received_at", slide_seconds).alias("pane"), "lang", "hashtag")
                  .agg(F.count("*").alias("tag_count")))
-        path = write_batch(panes, out, "panes", batch_id)
-        if show_rows:
-            session = batch.sparkSession
-            newest = session.read.parquet(path).agg(F.max("pane")).first()[0]
-            if newest is not None:
-                start = F.lit(newest) - F.expr(f"INTERVAL {length_seconds - slide_seconds} SECONDS")
-                (session.read.parquet(f"{out}/panes").where(F.col("pane") >= start)
-                 .groupBy("hashtag").agg(F.sum("tag_count").alias("tag_count"))
-                 .orderBy(F.col("tag_count").desc(), "hashtag").show(show_rows, truncate=False))
-
-    return _start(rows.writeStream.foreachBatch(each), checkpoint, trigger)
+        write_batch(panes, out, "panes", batch_id, "pane")
+        ends = rows.agg(F.min(tumbling_start("received_at", slide_seconds)).alias("first"),
+                        F.max(tumbling_start("received_at", slide_seconds)).alias("last"))
+        if show and (stored := _stored(rows.sparkSession, out, "panes")) is not None:
+            before = F.expr(f"INTERVAL {length_seconds - slide_seconds} SECONDS")
+            first, last, hour = ends.select("first", "last", event_hour(F.col("first") - before)).first()
+            near = stored.where((F.col("event_hour") >= hour) & (F.col("pane") >= F.lit(first) - before)
+                                & (F.col("pane") <= F.lit(last)))
+            top = trending_hashtags(near, length_seconds, slide_seconds, k, by_language).where(
+                F.col("window_start").between(F.lit(first) - before, F.lit(last) - before))
+            lines = top.groupBy("window_start", "window_end", *(["lang"] if by_language else [])).agg(F.array_join(F.transform(F.array_sort(F.collect_list(
+                F.struct("position", "hashtag", "tag_count"))), lambda t: F.concat_ws(" ", t.hashtag, t.tag_count)),
+                ", ").alias("top"))
+            for line in lines.orderBy("window_start").toLocalIterator():
+                print(*line[:-1], line.top, sep=" | ")
+
+    return _start_records(posts.select("post_id", "received_at", "lang", "text"), out, checkpoint, trigger,
+                          ["post_id"], "received_at", write)
+
+
+PANE_SCHEMA = "pane timestamp, lang string, hashtag string, tag_count bigint"
+
+
+def trending_hashtags(panes: DataFrame, length_seconds: int = 300, slide_seconds: int = 2, k: int = 10,
+                      by_language: bool = False) -> DataFrame:
+    """The top ``k`` hashtags of each sliding window, or of each window and language."""
+    keys = ["pane", "hashtag", *(["lang"] if by_language else [])]
+    counts = panes.groupBy(*keys).agg(F.sum("tag_count").alias("tag_count"))
+    return sliding_top_k(counts, "hashtag", "pane", "tag_count", length_seconds, slide_seconds, k,
+                         by="lang" if by_language else None)
 
 
 def trending_hashtags_result(spark: SparkSession, out: str, length_seconds: int = 300,
-                             slide_seconds: int = 2, k: int = 10) -> DataFrame:
-    panes = read_batches(spark, out, "panes", "pane timestamp, hashtag string, tag_count bigint")
-    return sliding_top_k(panes, "hashtag", "pane", "tag_count", length_seconds, slide_seconds, k)
+                             slide_seconds: int = 2, k: int = 10, by_language: bool = False) -> DataFrame:
+    return trending_hashtags(read_batches(spark, out, "panes", PANE_SCHEMA), length_seconds, slide_seconds, k,
+                             by_language)
 
 
 def stream_trending_hashtags_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,43 +390,56 @@ def stream_trending_hashtags_job(spark: SparkSession, data_dir: str) -> DataFram
 def start_hashtag_counts_event_time(posts: DataFrame, out: str, checkpoint: str,
                                     trigger: str | None = None, window: str = "5 minutes",
                                     lateness: str = "10 minutes") -> StreamingQuery:
-    """Hashtag counts per window of posting time, in append mode: a window is written
-    once the watermark (latest posting time seen minus ``lateness``) passes its end,
-    and posts arriving behind the watermark are dropped."""
+    """Hashtag counts per window of posting time, in update mode: every micro-batch writes the
+    new counts of the windows it changed, so the newest windows appear at once.  Posts that
+    arrive behind the watermark (latest posting time seen minus ``lateness``) are dropped."""
     rows = posts.withWatermark("posted_at", lateness).dropDuplicates(["post_id", "posted_at"])
     counts = (_post_tags(rows, "posted_at")
               .groupBy(F.window("posted_at", window), "hashtag")
               .agg(F.count("*").alias("tag_count"))
               .select(F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), "hashtag", "tag_count"))
-    return _start(counts.writeStream.format("parquet").option("path", f"{out}/counts")
-                  .outputMode("append"), checkpoint, trigger)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out, "counts", batch_id, "window_start")
+
+    return _start(counts.writeStream.foreachBatch(each).outputMode("update"), checkpoint, trigger)
+
+
+def hashtag_counts_event_time_result(spark: SparkSession, out: str) -> DataFrame:
+    """The latest count of each window and hashtag: counts only grow."""
+    parts = read_batches(spark, out, "counts", "window_start timestamp, window_end timestamp, hashtag string, "
+                         "tag_count bigint")
+    return parts.groupBy("window_start", "window_end", "hashtag").agg(F.max("tag_count").alias("tag_count"))
 
 
 def stream_hashtag_counts_event_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtag counts per 5-minute window of posting time behind a 10-minute watermark."""
     out = _replay(spark, data_dir, "posts", "stream_hashtag_counts_event_time",
                   start_hashtag_counts_event_time)
-    return spark.read.parquet(f"{out}/counts")
+    return hashtag_counts_event_time_result(spark, out)
+
+
+def trending_hashtags_by_language_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 hashtags of each post language over the last 300 seconds, every 2 seconds."""
+    out = _replay(spark, data_dir, "posts", "trending_hashtags_by_language", start_trending_hashtags,
+                  by_language=True)
+    return trending_hashtags_result(spark, out, by_language=True)
 
 
 # ------------------------------------------------------------------- message counts
 
 
 def start_topic_minute_counts(messages: DataFrame, out: str, checkpoint: str,
-                              trigger: str | None = "1 minute",
-                              dedup_delay: str = "30 minutes") -> StreamingQuery:
+                              trigger: str | None = "1 minute") -> StreamingQuery:
     """Distinct records and null values per topic and minute of producer time."""
-    rows = deduplicated(messages, ["topic", "kafka_partition", "msg_offset"], "msg_ts",
-                        dedup_delay)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy("topic", tumbling_start("msg_ts", 60).alias("window_start"))
+    def write(rows: DataFrame, batch_id: int) -> None:
+        counts = (rows.groupBy("topic", tumbling_start("msg_ts", 60).alias("window_start"))
                   .agg(F.count("*").alias("message_count"),
                        F.count_if(F.col("msg_value").isNull()).alias("null_values")))
-        write_batch(counts, out, "counts", batch_id)
+        write_batch(counts, out, "counts", batch_id, "window_start")
 
-    return _start(rows.writeStream.foreachBatch(each), checkpoint, trigger)
+    return _start_records(_of_topics(messages, None), out, checkpoint, trigger, LOG_POSITION, "msg_ts", write)
 
 
 def topic_minute_counts_result(spark: SparkSession, out: str) -> DataFrame:

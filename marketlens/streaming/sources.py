@@ -21,9 +21,10 @@ def landed_files(spark: SparkSession, folder: str, schema: StructType, fmt: str
 
 
 def landed_table(spark: SparkSession, folder: str, name: str, **kw) -> DataFrame:
-    """A table stored as ``<folder>/<name>.parquet`` (or files matching that name)
-    read as a stream under its declared schema."""
-    return landed_files(spark, folder, schemas.BY_TABLE[name], glob=f"{name}*.parquet", **kw)
+    """The table ``<folder>/<name>.parquet``, one file or a folder of part files, read as
+    a stream under its declared schema.  The path is a pattern that matches only itself:
+    streams accept a single file by pattern, not by name."""
+    return landed_files(spark, f"{folder.rstrip('/')}/{name}.parque[t]", schemas.BY_TABLE[name], **kw)
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

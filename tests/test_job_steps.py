@@ -30,6 +30,11 @@ def test_revenue_lines_are_written_and_replaced(spark):
     revenue.daily_average_order_revenue_job(spark, d, out)
     lines = [r.value for r in spark.read.text(f"{out}/lines").collect()]
     assert lines == ["2013-08-14,12.5"]
+    d = write_tables(spark, {
+        "shop_orders": [(1, "2013-08-15 00:00:00.0", 1, "COMPLETE")],
+        "order_lines": [(10, 1, 5, 1, 12345678.9, 12.5)]})
+    revenue.daily_average_order_revenue_job(spark, d, out)
+    assert [r.value for r in spark.read.text(f"{out}/lines").collect()] == ["2013-08-15,12345678.9"]
 
 
 def test_ingest_quarantines_and_refuses_to_replace(spark):

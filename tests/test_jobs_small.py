@@ -191,11 +191,19 @@ def test_ranking_spreads_oversized_orders_and_keeps_positions(spark):
             rows.append((item, order, 27, 1, sub, 1.0))
     rows += rows[:4]  # copies
     d = write_tables(spark, {"order_lines": rows})
-    small = {(r.order_id, r.order_item_id): r.position
-             for r in lines.order_items_ranked_job(spark, d).collect()}
-    spread = {(r.order_id, r.order_item_id): r.position
-              for r in lines.order_items_ranked_job(spark, d, max_group_rows=5).collect()}
-    assert small == spread and len(small) == 69
+    # Adaptive execution would gather these few rows in one partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = {(r.order_id, r.order_item_id): r.position
+                  for r in lines.order_items_ranked_job(spark, d).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(spread) == 69
+    subtotal = {r[0]: r[4] for r in rows}
+    for order in (1, 2, 3, 4):
+        items = [i for i, o, *_ in set(rows) if o == order]
+        items.sort(key=lambda i: (subtotal[i] is None, -(subtotal[i] or 0), i))
+        assert [spread[order, i] for i in items] == list(range(1, len(items) + 1))
     for order in (1, 2, 3, 4):
         assert sorted(p for (o, _), p in spread.items() if o == order) == \
             list(range(1, sum(1 for (o, _) in spread if o == order) + 1))

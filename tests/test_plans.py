@@ -39,7 +39,7 @@ def test_global_top_k_is_a_per_task_top_k(spark, sf001):
 
 def test_department_lookup_is_broadcast(spark, sf001):
     from marketlens.operators import dedup, joins
-    li = dedup.distinct_lines_by_order(read_table(spark, sf001, "order_lines"))
+    li = dedup.distinct_lines(read_table(spark, sf001, "order_lines"))
     lookup = joins.product_department_lookup(*(read_table(spark, sf001, n) for n in
                                                ("products", "categories", "departments")))
     assert "BroadcastHashJoin" in _plan(joins.with_department(li, lookup))

@@ -1,6 +1,8 @@
 """Streams: several landed files, a stop and restart from the checkpoint, copies and
 late rows; results equal the batch answer over the same rows."""
 
+import os
+import shutil
 import tempfile
 
 from marketlens.sources import schemas
@@ -122,8 +124,8 @@ def test_event_time_counts_drop_posts_behind_the_watermark(spark):
     # Posted 50 minutes before the newest post seen: behind the 10-minute watermark.
     _land(spark, land, "posts", [p(3, 600, "#late"), p(4, 7200, "#c")], 2)
     _run(jobs.start_hashtag_counts_event_time, _stream(spark, land, "posts"), out)
-    tags = {r.hashtag for r in spark.read.parquet(f"{out}/counts").collect()}
-    assert "#late" not in tags and {"#a", "#b"} <= tags
+    tags = {r.hashtag for r in jobs.hashtag_counts_event_time_result(spark, out).collect()}
+    assert tags == {"#a", "#b", "#c"}
 
 
 def test_batch_sql_registers_requests_table(spark):
@@ -164,11 +166,11 @@ def test_message_values_stream_keeps_each_position_once(spark):
     _run(jobs.start_message_values, _stream(spark, land, "topic_messages"), out)
     got = sorted((r.topic, r.msg_offset, r.msg_value)
                  for r in jobs.message_values_result(spark, out).collect())
-    assert got == [("cart-events", 0, "a"), ("cart-events", 1, "")]
+    assert got == [("cart-events", 0, "a"), ("cart-events", 1, ""), ("other", 0, "x")]
     assert "msg_key" not in jobs.message_values_result(spark, out).columns
 
 
-def test_trending_console_shows_the_newest_window(spark, capsys):
+def test_trending_console_shows_each_window(spark, capsys):
     land = tempfile.mkdtemp(prefix="land-")
     out = tempfile.mkdtemp(prefix="out-")
     def p(i, s, text):
@@ -177,7 +179,8 @@ def test_trending_console_shows_the_newest_window(spark, capsys):
     _land(spark, land, "posts", [p(1, 0, "#old #old"), p(2, 400, "#new"), p(3, 401, "#new #x")], 1)
     _run(jobs.start_trending_hashtags, _stream(spark, land, "posts"), out)
     shown = capsys.readouterr().out
-    assert "#new" in shown and "#old" not in shown
+    lines = shown.strip().splitlines()
+    assert len(lines) == 151 and lines[0].endswith("| #old 2") and lines[-1].endswith("| #new 2, #x 1")
     top = [(r.window_start, r.position, r.hashtag, r.tag_count)
            for r in jobs.trending_hashtags_result(spark, out).collect()]
     assert (ts(400 - 298).replace(tzinfo=None), 1, "#new", 2) in top
@@ -274,3 +277,35 @@ def test_console_view_runs_to_completion(spark):
         assert query.lastProgress is not None and query.lastProgress["numInputRows"] == 2
     finally:
         query.stop()
+
+
+def test_late_files_lose_no_record_and_folders_read_like_files(spark):
+    # The newest hour lands first, each file in a micro-batch of its own.
+    from tests.tables import write_tables
+    rows = [("t%d" % (i % 4), 0, i, None, "a,b", ts(3600 * (9 - i // 10) + i)) for i in range(100)]
+    land, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    for part in range(5):
+        _land(spark, land, "topic_messages", rows[part * 20:part * 20 + 25], part)
+        _run(jobs.start_topic_minute_counts, _stream(spark, land, "topic_messages"), out)
+    got = jobs.topic_minute_counts_result(spark, out)
+    assert got.agg({"message_count": "sum"}).first()[0] == 100
+    single = write_tables(spark, {"topic_messages": rows})
+    folder = tempfile.mkdtemp(prefix="parts-")
+    spark.createDataFrame(rows, schemas.BY_TABLE["topic_messages"]).repartition(4).write.parquet(
+        f"{folder}/topic_messages.parquet")
+    part = next(p for p in os.listdir(f"{single}/topic_messages.parquet") if p.endswith(".parquet"))
+    lone = tempfile.mkdtemp(prefix="lone-")
+    shutil.copy(f"{single}/topic_messages.parquet/{part}", f"{lone}/topic_messages.parquet")
+    want = sorted(got.collect())
+    for d in (single, folder, lone):
+        assert sorted(jobs.stream_topic_minute_counts_job(spark, d).collect()) == want
+    assert jobs.stream_sliding_token_counts_job(spark, lone).where("token = 'a'").count() > 0
+
+
+def test_top_lists_by_language_keep_null_apart(spark):
+    rows = [(ts(0).replace(tzinfo=None), lang, tag, n) for lang, tag, n in
+            [("en", "#a", 3), ("en", "#b", 1), (None, "#b", 2), ("", "#c", 1)]]
+    panes = spark.createDataFrame(rows, jobs.PANE_SCHEMA)
+    got = {(r.lang, r.position, r.hashtag, r.tag_count) for r in jobs.trending_hashtags(
+        panes, 4, 2, 1, by_language=True).collect()}
+    assert got == {("en", 1, "#a", 3), (None, 1, "#b", 2), ("", 1, "#c", 1)}
