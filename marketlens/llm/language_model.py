@@ -12,6 +12,7 @@ most of the work, in training and in scoring.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -83,13 +84,17 @@ class WindowNetwork:
             out[part] = logits[rows, distinct[part] & 255] - total[rows]
         return out[place]
 
-    def train(self, found: np.ndarray, counts: np.ndarray, seed: int, rate: float, batch: int = 2048) -> None:
-        """One pass over counted windows by Adam, a window weighing as often as it occurs."""
+    def train(self, found: np.ndarray, counts: np.ndarray, seed: int, rate: float, batch: int = 2048,
+              least_steps: int = 150) -> None:
+        """A pass over counted windows by Adam, a window weighing as often as it occurs.  Few
+        windows are passed over again until the weights had ``least_steps`` steps."""
         w = self.weights
         mean = {k: np.zeros_like(v) for k, v in w.items()}
         square = {k: np.zeros_like(v) for k, v in w.items()}
         order = np.random.default_rng(seed).permutation(len(found))
-        for step, start in enumerate(range(0, len(order), batch), 1):
+        starts = range(0, len(order), batch)
+        for step in range(1, max(len(starts), least_steps) + 1):
+            start = starts[step % len(starts)]
             some = order[start:start + batch]
             weight = (counts[some] / counts[some].sum()).astype(np.float32)[:, None]
             hidden, logits, seen = self._forward(found[some] >> 8)
@@ -150,19 +155,21 @@ def train(docs: DataFrame, text_col: str = "text", rounds: int = 3, rate: float
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = WindowNetwork({k: v.copy() for k, v in weights.items()})
-            seen = 0
-            for batch in batches:
-                found, times = (batch.column(c).to_numpy() for c in ("found", "times"))
-                if len(found):
+            seen, held, rows = 0, [], 0
+            for batch in itertools.chain(batches, [None]):
+                if batch is not None:
+                    held.append([batch.column(c).to_numpy() for c in ("found", "times")])
+                    rows += batch.num_rows
+                if rows and (batch is None or rows > HELD_WINDOWS):
+                    found, times = map(np.concatenate, zip(*held))
                     own.train(found, times, turn, rate / (turn + 1))
-                    seen += int(times.sum())
+                    seen, held, rows = seen + int(times.sum()), [], 0
             if seen:
                 flat = np.concatenate([own.weights[k].ravel() for k in SHAPES]).astype(np.float64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), float(seen)))],
                     ["place", "total", "seen"])
 
-        # Large batches: a task's Adam state lasts for one batch.
         mean = (counted.mapInArrow(run, "place long, total double, seen double").groupBy("place")
                 .agg((F.sum("total") / F.sum("seen")).alias("mean")).toPandas().sort_values("place")["mean"].to_numpy())
         merged, at = {}, 0

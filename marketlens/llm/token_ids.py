@@ -107,7 +107,7 @@ class TextEncoder:
         self._ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends[[i for t, i in vocabulary.items() if mark and t.endswith(mark)]] = True
         self._memory = ChunkMemory(self._ids, b"", [t["content"] for t in spec["added_tokens"]],
-                                   limit=700_000)
+                                   limit=350_000)
 
     def _ids(self, words: list[str]) -> dict[str, bytes]:
         """Words of Latin letters are encoded many at a time: each ends with the one token
