@@ -79,12 +79,13 @@ def ingest_order_lines_job(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def ingest_products_from_lines(spark: SparkSession, path: str, output_dir: str,
-                               sep: str = "\\|", replace: bool = False) -> DataFrame:
+                               sep: str = "\\|", null: str | None = None,
+                               replace: bool = False) -> DataFrame:
     """Load products from delimited text lines (fields in table order); fields past the
     sixth are ignored.  ``sep`` is a Java regular expression; the default is a pipe,
-    since product names may hold commas."""
+    since product names may hold commas.  A field that equals ``null`` is null."""
     from marketlens.sources import files, schemas
-    raw = files.read_ragged(spark, path, schemas.PRODUCTS, sep=sep)
+    raw = files.read_ragged(spark, path, schemas.PRODUCTS, sep=sep, null=null)
     return _run(spark, typed_products(raw), None, "ingest_products", output_dir, replace)
 
 

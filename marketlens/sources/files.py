@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.functions.strings import COMMA, split_tokens
+from marketlens.functions.strings import COMMA
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -46,14 +46,18 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | None =
     return reader.json(path)
 
 
-def read_ragged(spark: SparkSession, path: str, schema: StructType, sep: str = COMMA) -> DataFrame:
+def read_ragged(spark: SparkSession, path: str, schema: StructType, sep: str = COMMA,
+                null: str | None = None) -> DataFrame:
     """Comma-separated lines whose fields are taken by position; fields beyond the
     schema are ignored, missing or unreadable ones are null, and an empty field is
-    null for non-string columns."""
-    fields = split_tokens("value", sep)
+    null for non-string columns.  Empty fields at a line's end are fields like any other.  A
+    field that equals ``null`` is null."""
+    fields = F.split("value", sep, -1)
     cols = []
     for i, f in enumerate(schema.fields):
         raw = F.get(fields, i)
+        if null is not None:
+            raw = F.nullif(raw, F.lit(null))
         if f.dataType.typeName() == "string":
             cols.append(raw.alias(f.name))
         else:
