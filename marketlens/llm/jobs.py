@@ -57,7 +57,8 @@ def document_likelihood_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in training sequences of 4,096 tokens."""
-    return packing.pack(read_table(spark, data_dir, "documents"), token_ids.tokenizer_file())
+    return packing.pack(read_table(spark, data_dir, "documents"), token_ids.tokenizer_file(), text_bytes=8_000_000,
+                        words=700_000)
 
 
 def exact_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:

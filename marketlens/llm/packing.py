@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.texts import ids_and_texts, pieces
+from marketlens.llm.texts import PIECE_BYTES, ids_and_texts, pieces
 from marketlens.llm.token_ids import encoder
 from marketlens.session import new_run_dir
 from marketlens.sources.sinks import materialize
@@ -110,14 +110,15 @@ def empty_bins(bins: list[list[int]], size: list[int], capacity: int, effort: in
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
+                     text_col: str = "text", text_bytes: int = PIECE_BYTES,
+         words: int = 350_000) -> DataFrame:
     """Every document's ids and ``end_id``, cut into pieces of at most ``capacity``: their
     position, length and the CRC-32 of their ids.  ``row`` tells repeated ids apart."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], dtype="<u4").tobytes()
-        for batch in pieces(batches):
+        for batch in pieces(batches, size=text_bytes):
             rows = []
-            encoded = encoder(tokenizer).encode(batch.column("text").to_pylist())
+            encoded = encoder(tokenizer, words=words).encode(batch.column("text").to_pylist())
             for doc, row, ids in zip(batch.column("doc_id").to_pylist(), batch.column("row").to_pylist(), encoded):
                 ids += end
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):
@@ -132,15 +133,19 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, id_col: str = "doc_id",
-         text_col: str = "text", group_pieces: int = GROUP_PIECES) -> DataFrame:
+         text_col: str = "text", group_pieces: int = GROUP_PIECES,
+         text_bytes: int = PIECE_BYTES,
+         words: int = 350_000) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)``, a row per piece.
 
     Null and empty texts are a piece of just the end id.  Only documents longer than a
     sequence are cut.  Repeated rows are packed separately.  Full pieces are sequences
-    of their own; an empty table gives an empty result.
+    of their own; an empty table gives an empty result.  A task encodes ``text_bytes`` of text
+    at a time and remembers ``words`` words: more is faster and takes more memory.
     """
     spark = docs.sparkSession
-    found = materialize(spark, tokenized_pieces(docs, tokenizer, capacity, end_id, id_col, text_col),
+    found = materialize(spark, tokenized_pieces(docs, tokenizer, capacity, end_id, id_col, text_col, text_bytes,
+                                                words),
                         f"{new_run_dir(spark, 'packing')}/pieces")
     full = F.col("length") == capacity
     groups = -(-found.where(~full).count() // group_pieces) or 1

@@ -23,6 +23,7 @@ from marketlens.llm.texts import ids_and_texts, pieces
 from marketlens.llm.token_ids import encoder
 
 SHARD_TOKENS = 500_000  # a plane fits in a core's cache
+TEXT_BYTES = 8_000_000  # of text that a task encodes at a time
 COUNT_EVERY = 512  # bits between two stored counts of ones
 SHARD_SCHEMA = ("first_doc long, part int, shard int, part_start long, tokens long, doc_ids binary, "
                 "doc_lengths binary, planes array<binary>, counts array<binary>")
@@ -152,11 +153,11 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             ("planes", pa.list_(pa.binary())), ("counts", pa.list_(pa.binary()))]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(tokenizer, compact=True)
+        tokens = encoder(tokenizer, compact=True, words=700_000)
         kind = np.dtype(tokens.kind)
         end = np.array([end_id], dtype=kind).tobytes()
         part, n, start, size, held = TaskContext.get().partitionId(), 0, 0, 0, []
-        for batch in pieces(batches):
+        for batch in pieces(batches, size=TEXT_BYTES):
             encoded = tokens.encode(batch.column("text").to_pylist())
             for doc, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 count = len(ids) // kind.itemsize + 1

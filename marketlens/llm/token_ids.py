@@ -85,16 +85,17 @@ class ChunkMemory:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(tokenizer: str, compact: bool = False) -> TextEncoder:
+def encoder(tokenizer: str, compact: bool = False, words: int = 350_000) -> TextEncoder:
     """This Python worker's encoder; it outlives a task when Spark reuses the worker."""
-    return TextEncoder(tokenizer, compact)
+    return TextEncoder(tokenizer, compact, words)
 
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned ids, special tokens not added.  They have 32
-    bits, or 16 if ``compact`` and the vocabulary allows it; ``kind`` says which."""
+    bits, or 16 if ``compact`` and the vocabulary allows it; ``kind`` says which.  Remembering
+    more ``words`` is faster and takes more memory."""
 
-    def __init__(self, tokenizer: str, compact: bool = False) -> None:
+    def __init__(self, tokenizer: str, compact: bool = False, words: int = 350_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(tokenizer)
@@ -107,7 +108,7 @@ class TextEncoder:
         self._ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends[[i for t, i in vocabulary.items() if mark and t.endswith(mark)]] = True
         self._memory = ChunkMemory(self._ids, b"", [t["content"] for t in spec["added_tokens"]],
-                                   limit=350_000)
+                                   limit=words)
 
     def _ids(self, words: list[str]) -> dict[str, bytes]:
         """Words of Latin letters are encoded many at a time: each ends with the one token
