@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlens.sources import sinks
 
 
-def top_n_per_group(df: DataFrame, group: str, order: Sequence[Column], n: int,
+def top_n_per_group(df: DataFrame, group: str | list[str], order: Sequence[Column], n: int,
                     position: str = "position") -> DataFrame:
     """At most ``n`` rows per group, by ``order`` (which must end in a unique key)."""
     w = Window.partitionBy(group).orderBy(*order)

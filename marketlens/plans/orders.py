@@ -6,13 +6,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions import dates
+from marketlens.functions import dates, money
 from marketlens.operators import dedup, filters, sampling
+from marketlens.plans.revenue import order_totals
 from marketlens.session import new_run_dir
+from marketlens.sources.files import table_from_values
 from marketlens.sources.tables import read_table
 
 ORDER_COLUMNS = ["order_id", "order_date", "order_customer_id", "order_status"]
 
+# What each order status means for revenue.
+STAGES = [
+    ("COMPLETE", "earned"),
+    ("CLOSED", "earned"),
+    ("PENDING", "open"),
+    ("PENDING_PAYMENT", "open"),
+    ("PROCESSING", "open"),
+    ("PAYMENT_REVIEW", "open"),
+    ("ON_HOLD", "open"),
+    ("CANCELED", "lost"),
+    ("SUSPECTED_FRAUD", "lost"),
+]
+
 
 def _orders(spark, data_dir):
     return read_table(spark, data_dir, "shop_orders")
@@ -124,6 +139,30 @@ def sample_orders_with_replacement_job(spark: SparkSession, data_dir: str, n: in
         new_run_dir(spark, "sample_orders_with_replacement"))
 
 
+def _plain_status(status: str) -> F.Column:
+    """A status without spaces around it, in upper case (ASCII letters only), and with
+    underscores for inner spaces."""
+    return F.translate(F.trim(status), " abcdefghijklmnopqrstuvwxyz", "_ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
+def order_value_by_stage_job(spark: SparkSession, data_dir: str,
+                             stages: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Number and value of dated orders per month and stage, by a list of ``(status, stage)``.
+
+    Statuses match however they are spelled; others, and null, are ``unknown``.  The value is
+    null if no order of the group has a line with a subtotal.  Lines are summed per order
+    before they meet the orders.
+    """
+    listed = (table_from_values(spark, STAGES if stages is None else stages, "status string, stage string")
+              .groupBy(_plain_status("status").alias("status")).agg(F.min("stage").alias("stage")))
+    orders = filters.dated(_orders(spark, data_dir)).select(
+        "order_id", dates.month_of("order_date").alias("order_month"), _plain_status("order_status").alias("status"))
+    return (orders.distinct().join(listed, "status", "left")
+            .join(order_totals(_lines(spark, data_dir)), "order_id", "left")
+            .groupBy("order_month", F.coalesce("stage", F.lit("unknown")).alias("stage"))
+            .agg(F.count("*").alias("order_count"), money.cents_to_amount(F.sum("total_cents")).alias("order_value")))
+
+
 # ------------------------------- the same results stated in SQL (DuckDB), for the tests
 
 COMPLETED_ORDERS_SQL = "SELECT DISTINCT * FROM shop_orders WHERE order_status = 'COMPLETE'"
@@ -178,3 +217,17 @@ ORDERS_WITHOUT_ITEMS_SQL = """
 SELECT DISTINCT * FROM shop_orders o
 WHERE NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.order_item_order_id = o.order_id)
 """
+
+ORDER_VALUE_BY_STAGE_SQL = """
+WITH o AS (SELECT DISTINCT order_id, substr(order_date, 1, 7) AS order_month,
+                  replace(upper(trim(order_status)), ' ', '_') AS status
+           FROM shop_orders WHERE order_date IS NOT NULL),
+v AS (SELECT order_item_order_id AS order_id, SUM(cents) AS cents
+      FROM (SELECT DISTINCT order_item_id, order_item_order_id,
+                   CAST(ROUND(order_item_subtotal * 100) AS BIGINT) AS cents FROM order_lines) GROUP BY 1)
+SELECT order_month,
+       CASE WHEN status IN ('COMPLETE', 'CLOSED') THEN 'earned'
+            WHEN status IN ('PENDING', 'PENDING_PAYMENT', 'PROCESSING', 'PAYMENT_REVIEW', 'ON_HOLD') THEN 'open'
+            WHEN status IN ('CANCELED', 'SUSPECTED_FRAUD') THEN 'lost' ELSE 'unknown' END AS stage,
+       COUNT(*) AS order_count, CAST(SUM(cents) AS DOUBLE) / 100 AS order_value
+FROM o LEFT JOIN v USING (order_id) GROUP BY 1, 2"""

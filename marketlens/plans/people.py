@@ -7,9 +7,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import people
+from marketlens.operators import people, ranking
 from marketlens.session import new_run_dir
-from marketlens.sources import sinks
+from marketlens.sources import files, sinks
 from marketlens.sources.tables import read_table
 
 
@@ -55,6 +55,34 @@ def enrich_person_records_job(spark: SparkSession, data_dir: str,
         lines.unpersist()
 
 
+BIRTHS_FIELDS = ("state", "gender", "year", "name", "births")
+
+
+def popular_names_from_lines(spark: SparkSession, path: str, n: int = 10, output_dir: str | None = None) -> DataFrame:
+    """The ``n`` most frequent names per birth year and gender over all states, from text
+    lines ``state,gender,year,name,births``.
+
+    ``share`` is a name's part of all births of its year and gender, null if there were
+    none.  Lines without these fields, or whose year or births are no numbers of up to
+    nine digits, go to ``<output>/quarantine``.
+    """
+    out = output_dir or new_run_dir(spark, "popular_names")
+    lines = people.with_fields(files.read_lines(spark, path), "value").select(
+        "value", *[F.trim(F.get("fields", i)).alias(name) for i, name in enumerate(BIRTHS_FIELDS)])
+    number = "^[0-9]{1,9}\\z"
+    usable = F.coalesce(F.col("year").rlike(number) & F.col("births").rlike(number)
+                        & (F.col("gender") != "") & (F.col("name") != ""), F.lit(False))
+    run = sinks.run_path(out, "run")
+    sinks.write_table(lines.where(~usable).select("value"), f"{out}/quarantine", replace=True)
+    names = sinks.materialize(spark, lines.where(usable).groupBy(F.col("year").cast("int").alias("year"), "gender", "name")
+                              .agg(F.sum(F.col("births").cast("long")).alias("births")), f"{run}/names")
+    totals = names.groupBy("year", "gender").agg(F.sum("births").alias("total"))
+    top = ranking.top_n_per_group(names, ["year", "gender"], [F.col("births").desc(), F.col("name")], n)
+    return top.join(totals, ["year", "gender"]).select(
+        "year", "gender", "position", "name", "births",
+        F.when(F.col("total") > 0, F.col("births") / F.col("total")).alias("share"))
+
+
 # ------------------------------- the same results stated in SQL (DuckDB), for the tests
 
 _FIELDS = """d AS (SELECT DISTINCT line_id, line FROM person_lines),
@@ -70,3 +98,15 @@ SELECT (SELECT COUNT(*) FROM person_lines) AS line_count,
 
 PERSON_LINE_FIELDS_SQL = f"""WITH {_FIELDS}
 SELECT line_id, fields, CAST(len(fields) AS INTEGER) AS field_count FROM f"""
+
+POPULAR_NAMES_SQL = r"""
+WITH f AS (SELECT string_split(line, ',') AS f FROM (SELECT DISTINCT line_id, line FROM person_lines)),
+n AS (SELECT CAST(trim(f[3]) AS INTEGER) AS year, trim(f[2]) AS gender, trim(f[4]) AS name,
+             CAST(SUM(CAST(trim(f[5]) AS BIGINT)) AS BIGINT) AS births
+      FROM f WHERE len(f) >= 5 AND regexp_full_match(trim(f[3]), '[0-9]{1,9}')
+                   AND regexp_full_match(trim(f[5]), '[0-9]{1,9}') AND trim(f[2]) <> '' AND trim(f[4]) <> ''
+      GROUP BY 1, 2, 3)
+SELECT year, gender,
+       CAST(ROW_NUMBER() OVER (PARTITION BY year, gender ORDER BY births DESC, name) AS INTEGER) AS position,
+       name, births, births / NULLIF(SUM(births) OVER (PARTITION BY year, gender), 0) AS share
+FROM n QUALIFY position <= 10"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.windows import date_window_start
@@ -91,6 +91,30 @@ def weekly_average_close_in_year_job(spark: SparkSession, data_dir: str,
     return weekly.where(F.year("window_start") == year)
 
 
+def symbol_performance(quotes: DataFrame) -> DataFrame:
+    """Return, volatility and worst fall per symbol over its closes above 0.
+
+    A daily return compares a close with the one before it, however many days lie
+    between; volatility is their sample standard deviation, null for fewer than two.  The
+    worst fall is measured from the highest close so far.  A symbol has at most one
+    row per day, so one task orders a few ten thousand rows for it, however large the table.
+    """
+    days = quotes.where((F.col("close") > 0) & ~F.isnan("close"))
+    so_far = Window.partitionBy("symbol").orderBy("trade_date")
+    moves = days.select("symbol", "trade_date", "close",
+                        (F.col("close") / F.lag("close").over(so_far) - 1).alias("daily_return"),
+                        (1 - F.col("close") / F.max("close").over(so_far)).alias("fall"))
+    return moves.groupBy("symbol").agg(
+        F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
+        (F.max_by("close", "trade_date") / F.min_by("close", "trade_date") - 1).alias("total_return"),
+        F.stddev_samp("daily_return").alias("volatility"), F.max("fall").alias("max_drawdown"))
+
+
+def symbol_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every symbol did over the whole price table."""
+    return symbol_performance(_quotes(spark, data_dir))
+
+
 # ------------------------------- the same results stated in SQL (DuckDB), for the tests
 
 _Q = "q AS (SELECT DISTINCT symbol, trade_date, close FROM daily_quotes)"

@@ -28,9 +28,18 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType,
                           mode="FAILFAST" if strict else "PERMISSIVE")
 
 
-def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Every column a string named ``_c0``, ``_c1``...; a header line is data."""
-    return spark.read.csv(path)
+def read_csv_raw(spark: SparkSession, path: str, columns: int | None = None) -> DataFrame:
+    """Every column a string named ``_c0``, ``_c1``...; a header line is data.
+
+    The first line decides how many columns there are, unless ``columns`` does: missing
+    values are null then, further ones are left out, and ``_line`` holds the whole line
+    where their number differs.
+    """
+    if columns is None:
+        return spark.read.csv(path)
+    schema = ", ".join([*(f"_c{i} string" for i in range(columns)), "_line string"])
+    return spark.read.csv(path, schema=schema, columnNameOfCorruptRecord="_line", escape='"',
+                          ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

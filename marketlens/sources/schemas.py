@@ -62,6 +62,11 @@ WORD_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+SALES_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
 POSTS = T.StructType([
     T.StructField("post_id", T.LongType()),
     T.StructField("posted_at", T.TimestampType()),
@@ -89,6 +94,7 @@ BY_TABLE = {
     "daily_quotes": DAILY_QUOTES,
     "person_lines": PERSON_LINES,
     "word_lines": WORD_LINES,
+    "sales_lines": SALES_LINES,
     "posts": POSTS,
     "topic_messages": TOPIC_MESSAGES,
 }

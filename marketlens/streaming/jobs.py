@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -457,6 +457,64 @@ def stream_topic_minute_counts_job(spark: SparkSession, data_dir: str) -> DataFr
     return topic_minute_counts_result(spark, out)
 
 
+# ------------------------------------------------------------------ device sessions
+
+VISIT_SCHEMA = ("msg_key string, pane timestamp, first_ts timestamp, last_ts timestamp, message_count bigint, "
+                "search_count bigint, cart_count bigint, first_search timestamp, last_cart timestamp")
+SESSION_GAP_SECONDS = 30 * 60
+
+
+def start_device_sessions(messages: DataFrame, out: str, checkpoint: str, trigger: str | None = "1 minute",
+                          gap_seconds: int = SESSION_GAP_SECONDS, search_topic: str = "search-terms",
+                          cart_topic: str = "cart-events") -> StreamingQuery:
+    """Summarise each device's records per pane of producer time as long as the gap that
+    ends a session.
+
+    Two records of one pane are never further apart than the gap, so they share a
+    session, and a busy device costs one row per pane, whatever its number of records.
+    """
+    search, cart = F.col("topic") == search_topic, F.col("topic") == cart_topic
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        panes = rows.groupBy("msg_key", tumbling_start("msg_ts", gap_seconds).alias("pane")).agg(
+            F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts"), F.count("*").alias("message_count"),
+            F.count_if(search).alias("search_count"), F.count_if(cart).alias("cart_count"),
+            F.min(F.when(search, F.col("msg_ts"))).alias("first_search"),
+            F.max(F.when(cart, F.col("msg_ts"))).alias("last_cart"))
+        write_batch(panes, out, "panes", batch_id, "pane")
+
+    rows = messages.select(*LOG_POSITION, "msg_ts", "msg_key").where(F.col("msg_key").isNotNull())
+    return _start_records(rows, out, checkpoint, trigger, LOG_POSITION, "msg_ts", write)
+
+
+def _merged(panes: DataFrame, *keys: str) -> DataFrame:
+    return panes.groupBy(*keys).agg(
+        *[F.min(c).alias(c) for c in ("first_ts", "first_search")],
+        *[F.max(c).alias(c) for c in ("last_ts", "last_cart")],
+        *[F.sum(c).cast("long").alias(c) for c in ("message_count", "search_count", "cart_count")])
+
+
+def device_sessions_result(spark: SparkSession, out: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per session.  Panes are joined while at most the gap lies between them; late
+    records only change the panes, so the order of arrival does not matter."""
+    panes = _merged(read_batches(spark, out, "panes", VISIT_SCHEMA), "msg_key", "pane")
+    order = Window.partitionBy("msg_key").orderBy("pane")
+    gap = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(order))
+    numbered = (panes.withColumn("starts", F.coalesce((gap > gap_seconds * 1_000_000).cast("int"), F.lit(0)))
+                .withColumn("session", F.sum("starts").over(order)))
+    return _merged(numbered, "msg_key", "session").select(
+        "msg_key", F.col("first_ts").alias("session_start"), F.col("last_ts").alias("session_end"), "message_count",
+        "search_count", "cart_count",
+        F.coalesce(F.col("last_cart") > F.col("first_search"), F.lit(False)).alias("search_then_cart"))
+
+
+def stream_device_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per device from the message log stream, and whether a search came before a
+    cart event."""
+    out = _replay(spark, data_dir, "topic_messages", "stream_device_sessions", start_device_sessions)
+    return device_sessions_result(spark, out)
+
+
 # ------------------------------- the same results stated in SQL (DuckDB), for the tests
 # The final results of the replays, stated over the whole tables.
 
@@ -528,3 +586,16 @@ r AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY w ORDER BY tag_count DESC,
 SELECT to_timestamp(w * 2) AS window_start, to_timestamp(w * 2 + 300) AS window_end, position,
        hashtag, tag_count
 FROM r WHERE position <= 10"""
+
+STREAM_DEVICE_SESSIONS_SQL = """
+WITH m AS (SELECT DISTINCT topic, kafka_partition, msg_offset, msg_ts, msg_key FROM topic_messages
+           WHERE msg_key IS NOT NULL),
+g AS (SELECT *, COALESCE(msg_ts - LAG(msg_ts) OVER (PARTITION BY msg_key ORDER BY msg_ts) > INTERVAL 30 MINUTE,
+                         FALSE) AS new FROM m),
+s AS (SELECT *, SUM(CAST(new AS INTEGER)) OVER (PARTITION BY msg_key ORDER BY msg_ts) AS s FROM g)
+SELECT msg_key, MIN(msg_ts) AS session_start, MAX(msg_ts) AS session_end, COUNT(*) AS message_count,
+       COUNT(*) FILTER (topic = 'search-terms') AS search_count,
+       COUNT(*) FILTER (topic = 'cart-events') AS cart_count,
+       COALESCE(MAX(msg_ts) FILTER (topic = 'cart-events') > MIN(msg_ts) FILTER (topic = 'search-terms'), FALSE)
+         AS search_then_cart
+FROM s GROUP BY msg_key, s"""

@@ -3,7 +3,7 @@ sf0.01 tables and over the small tables with nulls, repeats and repeated keys.""
 
 import pytest
 
-from marketlens.plans import (catalog, customers, ingest, lines, orders, people, quotes, revenue,
+from marketlens.plans import (audit, baskets, catalog, customers, ingest, lines, orders, people, quotes, revenue,
                               text)
 from marketlens.streaming import jobs as streams
 from tests.conftest import assert_same_rows, rows_of_duck, rows_of_spark
@@ -70,6 +70,10 @@ CASES = [
     (streams.stream_batch_name_counts_job, streams.STREAM_BATCH_NAME_COUNTS_SQL),
     (streams.stream_batch_token_counts_job, streams.STREAM_BATCH_TOKEN_COUNTS_SQL),
     (streams.stream_topic_minute_counts_job, streams.STREAM_TOPIC_MINUTE_COUNTS_SQL),
+    (streams.stream_device_sessions_job, streams.STREAM_DEVICE_SESSIONS_SQL),
+    (orders.order_value_by_stage_job, orders.ORDER_VALUE_BY_STAGE_SQL),
+    (baskets.products_bought_together_job, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (audit.retail_consistency_audit_job, audit.RETAIL_CONSISTENCY_AUDIT_SQL),
     (streams.stream_trending_hashtags_job, streams.STREAM_TRENDING_HASHTAGS_SQL),
 ]
 
