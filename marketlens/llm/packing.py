@@ -118,7 +118,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in pieces(batches, size=text_bytes):
             rows = []
-            encoded = encoder(tokenizer, words=words).encode(batch.column("text").to_pylist())
+            encoded = encoder(tokenizer, words=words).encode(batch.column("text"))
             for doc, row, ids in zip(batch.column("doc_id").to_pylist(), batch.column("row").to_pylist(), encoded):
                 ids += end
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):

@@ -158,7 +158,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         end = np.array([end_id], dtype=kind).tobytes()
         part, n, start, size, held = TaskContext.get().partitionId(), 0, 0, 0, []
         for batch in pieces(batches, size=TEXT_BYTES):
-            encoded = tokens.encode(batch.column("text").to_pylist())
+            encoded = tokens.encode(batch.column("text"))
             for doc, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 count = len(ids) // kind.itemsize + 1
                 if held and size + count > shard_tokens:

@@ -16,6 +16,8 @@ from array import array
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -56,13 +58,33 @@ class ChunkMemory:
     def of_texts(self, texts: list[str]) -> list[list]:
         """For each text the values of its chunks in order."""
         split = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        if len(self._young) > self._limit:
-            self._old, self._young = self._young, {}
-        known, old = self._young, self._old
-        known[""] = self._joiner[:0]
+        known = self._turn()
         new: set[str] = set()
         for cs in split:
             new.update(set(cs).difference(known))
+        passing = self._remember(new)
+        found = [list(map(known.__getitem__, cs)) for cs in split]
+        self._forget(passing)
+        return found
+
+    def of_chunks(self, chunks: list[str]) -> list:
+        """The value of each chunk."""
+        known = self._turn()
+        passing = self._remember(set(chunks).difference(known))
+        found = list(map(known.__getitem__, chunks))
+        self._forget(passing)
+        return found
+
+    def _turn(self) -> dict:
+        """The young half, new if the last one was full."""
+        if len(self._young) > self._limit:
+            self._old, self._young = self._young, {}
+        self._young[""] = self._joiner[:0]
+        return self._young
+
+    def _remember(self, new: set[str]) -> set[str]:
+        """Put chunks that the young half lacks into it; return words to forget after use."""
+        known, old = self._young, self._old
         known.update({c: old[c] for c in new if c in old})
         whole, cut = [], []
         for chunk in new:
@@ -78,10 +100,11 @@ class ChunkMemory:
         known.update(self._learn([w for w in words if w not in known]))
         joiner = self._joiner
         known.update({c: known[stem] + joiner + known[tail] if tail else known[stem] for c, stem, tail in cut})
-        found = [list(map(known.__getitem__, cs)) for cs in split]
-        for chunk in {w for w in (*new, *words) if len(w) > 100}:
-            del known[chunk]
-        return found
+        return {w for w in (*new, *words) if len(w) > 100}
+
+    def _forget(self, words: set[str]) -> None:
+        for w in words:
+            del self._young[w]
 
 
 @functools.lru_cache(maxsize=2)
@@ -130,5 +153,17 @@ class TextEncoder:
             found.update({w: array("H" if self.kind == "<u2" else "I", e.ids).tobytes() for w, e in zip(some, encoded)})
         return found
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return [b"".join(chunks) for chunks in self._memory.of_texts(texts)]
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
+        """The ids of each text.  Arrow splits the texts, numbers their different chunks and
+        strings the chunks' ids together; Python sees each different chunk once."""
+        column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        for blank in "\n\t":
+            column = pc.replace_substring(column, blank, " ")
+        split = pc.split_pattern(column, " ")
+        chunks = split.flatten().dictionary_encode()
+        known = pa.array(self._memory.of_chunks(chunks.dictionary.to_pylist()), pa.large_binary())
+        ids = known.take(chunks.indices)
+        _, ends, data = ids.buffers()
+        bounds = np.frombuffer(ends, dtype=np.int64)[split.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(split) + 1)
+        held = memoryview(data or b"")
+        return [bytes(held[start:end]) for start, end in zip(bounds, bounds[1:])]
