@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -250,6 +251,21 @@ def test_license_notices(spark, docs, empty):
     assert licenses.hit_probability(0.8 / 1.2) > 0.9999
 
 
+def test_standard_license_wording_with_small_changes(spark):
+    grant = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+             "associated documentation files (the \"Software\"), to deal in the Software without restriction")
+    header = licenses.NOTICES["GPL-3.0-or-later-header"]
+    bsd = licenses.NOTICES["BSD-3-Clause-text"].replace("the copyright holder nor", "Example University nor")
+    mpl = licenses.NOTICES["MPL-2.0-header"]
+    texts = [grant, "Copyright 2020 A. Writer. " + licenses.NOTICES["MIT-text"], header, bsd,
+             header.replace("General", "Affero General"), mpl + mpl, grant[:90], "", grant[90:]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = sorted((r.doc_id, r.license, r.first_word) for r in licenses.scan(rows).collect())
+    assert got == [(0, "MIT-grant", 0), (1, "MIT-text", 4), (2, "GPL-3.0-or-later-header", 0),
+                   (3, "BSD-3-Clause-text", 0), (4, "AGPL-3.0-or-later-header", 0), (5, "MPL-2.0-header", 0),
+                   (5, "MPL-2.0-header", len(re.findall(r"\w+", mpl)))]
+
+
 def test_quality_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
