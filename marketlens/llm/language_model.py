@@ -1,21 +1,23 @@
-"""Scoring documents by masked pseudo-likelihood under a small byte model.
+"""Scoring documents by masked pseudo-likelihood under a small model of words.
 
-The model sees two bytes on either side of a masked one and gives a probability for each
-value it could have.  A document's score is the sum of the log-probabilities of all its
-bytes, each predicted from both sides.
+The model sees three tokens on either side of a masked one and gives a probability for each
+token it could be.  A document's score is the sum of the log-probabilities of all its
+tokens, each predicted from both sides.
 
-Training needs only how often each window of five bytes occurs.  Spark counts the windows of
-all texts; every task then trains on its share of the counted windows, and the tasks' weights
-are averaged after each round.  Windows repeat so much that counting them first saves
-most of the work, in training and in scoring.
+Tokens are words with the space before them, runs of punctuation and white space.  Spark
+counts them in all texts; the most frequent ones form the vocabulary, and the others are
+spelled in bytes, so every text is scored whole.  Texts are then dealt out evenly as token
+numbers; every task trains on its share, and the tasks' weights are averaged after each round.
 """
 
 from __future__ import annotations
 
-import itertools
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,179 +26,249 @@ from marketlens.llm.texts import ids_and_texts, pieces
 from marketlens.session import new_run_dir
 from marketlens.sources.sinks import materialize
 
-SIDE = 2
+SIDE = 3
 HIDDEN = 32
-HELD_WINDOWS = 3_000_000
-SHAPES = {"inputs": (2 * SIDE, 256, HIDDEN), "hidden_bias": (HIDDEN,), "outputs": (HIDDEN, 256), "bias": (256,)}
-
-
-def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """One number for each byte of the texts, its neighbours' bytes above its own, and the
-    texts' lengths.  Beyond a text's ends stand zero bytes."""
-    gap = bytes(SIDE)
-    values = np.frombuffer(gap + b"".join([t + gap for t in texts]), dtype=np.uint8)
-    lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
-    inside = np.ones(len(values) - 2 * SIDE, dtype=bool)
-    ends = np.cumsum(lengths + SIDE)[:-1]
-    for k in range(1, SIDE + 1):
-        inside[ends - k] = False
-    n = len(inside)
-    found = np.zeros(n, dtype=np.int64)
-    for k in [*range(SIDE), *range(SIDE + 1, 2 * SIDE + 1), SIDE]:
-        found = found << 8 | values[k:k + n]
-    return found[inside], lengths
-
-
-class WindowNetwork:
-    """The network's weights by name, with the shapes of ``SHAPES``."""
-
-    def __init__(self, weights: dict[str, np.ndarray]) -> None:
+BRANCH = 40  # a token is chosen in three steps among so many branches
+EDGE = 256   # stands beyond a text's ends; smaller numbers are bytes, larger ones words
+MOST_WORDS = BRANCH ** 3 - EDGE - 1
+LEAST_TIMES = 3
+HELD_WORDS = 300_000
+TASK_TOKENS = 3_000_000
+PART_WEIGHTS = 100_000
+TOKEN = re.compile(r" ?\w+| ?[^\w\s]+|\s+")
+
+
+class Vocabulary:
+    """Numbers for words, from the most frequent one on."""
+
+    def __init__(self, words: list[str]) -> None:
+        self.words = words
+        self._numbers = {w: n for n, w in enumerate(words, EDGE + 1)}
+
+    def __len__(self) -> int:
+        return EDGE + 1 + len(self.words)
+
+    def encode(self, text: str) -> list[int]:
+        """The text's tokens; words outside the vocabulary as their bytes."""
+        out: list[int] = []
+        number = self._numbers.get
+        for word in TOKEN.findall(text):
+            n = number(word)
+            if n is None:
+                out += word.encode()
+            else:
+                out.append(n)
+        return out
+
+
+def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each token of the texts its neighbours, the left ones first, and the token itself."""
+    gap = np.full(SIDE, EDGE, dtype=np.uint16)
+    values = np.concatenate([gap, *(part for t in texts for part in (t, gap))])
+    at = np.flatnonzero(values != EDGE)
+    around = [k for k in range(-SIDE, SIDE + 1) if k]
+    return np.stack([values[at + k] for k in around], axis=1), values[at]
+
+
+class WordNetwork:
+    """A vocabulary and the network's weights by name."""
+
+    def __init__(self, vocabulary: Vocabulary, weights: dict[str, np.ndarray]) -> None:
+        self.vocabulary = vocabulary
         self.weights = weights
 
     @classmethod
-    def fresh(cls, byte_counts: np.ndarray, seed: int = 3) -> WindowNetwork:
-        """Random weights; without its neighbours a byte has its share in all texts."""
+    def fresh(cls, vocabulary: Vocabulary, counts: np.ndarray, seed: int = 3) -> WordNetwork:
+        """Random weights; without its neighbours a token has its share in all texts."""
         rng = np.random.default_rng(seed)
-        weights = {k: rng.normal(0, 0.1, shape).astype(np.float32) for k, shape in SHAPES.items()}
-        weights["bias"] = np.log((byte_counts + 1) / (byte_counts.sum() + 256)).astype(np.float32)
-        return cls(weights)
+        weights = {"tokens": rng.normal(0, 0.3, (len(vocabulary), HIDDEN)),
+                   "places": rng.normal(0, 1, (2 * SIDE, HIDDEN)), "hidden_bias": np.zeros(HIDDEN)}
+        share = np.zeros(BRANCH ** 3)
+        share[:len(counts)] = counts + 0.1
+        for step in range(3):
+            nodes = -(-len(vocabulary) // BRANCH ** (3 - step))
+            below = share.reshape(BRANCH ** (step + 1), -1).sum(axis=1)[:nodes * BRANCH].reshape(nodes, BRANCH)
+            weights[f"outputs_{step}"] = rng.normal(0, 0.05, (nodes, HIDDEN, BRANCH))
+            weights[f"bias_{step}"] = np.log(np.maximum(below / below.sum(axis=1, keepdims=True), 1e-12))
+        return cls(vocabulary, {k: v.astype(np.float32) for k, v in weights.items()})
 
-    def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    def _hidden(self, around: np.ndarray) -> np.ndarray:
         w = self.weights
-        seen = [contexts >> 8 * (2 * SIDE - 1 - k) & 255 for k in range(2 * SIDE)]
-        hidden = np.tanh(sum(w["inputs"][k].take(s, axis=0) for k, s in enumerate(seen)) + w["hidden_bias"])
-        logits = hidden @ w["outputs"] + w["bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        return hidden, logits, seen
-
-    def log_probabilities(self, found: np.ndarray) -> np.ndarray:
-        """For each window the log-probability of its middle byte."""
-        distinct, place = np.unique(found, return_inverse=True)
-        contexts, context = np.unique(distinct >> 8, return_inverse=True)
-        begins = np.searchsorted(context, np.arange(len(contexts) + 1))
-        out = np.empty(len(distinct), dtype=np.float64)
-        for start in range(0, len(contexts), 8192):
-            stop = min(len(contexts), start + 8192)
-            _, logits, _ = self._forward(contexts[start:stop])
-            total = np.log(np.exp(logits).sum(axis=1))
-            part = slice(begins[start], begins[stop])
-            rows = context[part] - start
-            out[part] = logits[rows, distinct[part] & 255] - total[rows]
-        return out[place]
-
-    def train(self, found: np.ndarray, counts: np.ndarray, seed: int, rate: float, batch: int = 2048,
-              least_steps: int = 150) -> None:
-        """A pass over counted windows by Adam, a window weighing as often as it occurs.  Few
-        windows are passed over again until the weights had ``least_steps`` steps."""
+        total = sum(w["tokens"].take(around[:, k], axis=0) * w["places"][k] for k in range(2 * SIDE))
+        return np.tanh(total + w["hidden_bias"])
+
+    def _choices(self, hidden: np.ndarray, tokens: np.ndarray, slope: dict[str, tuple[np.ndarray, np.ndarray]] | None = None
+                 ) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probabilities of ``tokens``, which are in order, and the slope of their negative
+        sum by ``hidden``; that by the weights is put into ``slope``, after the nodes it is for."""
+        w, rows = self.weights, np.arange(len(tokens))
+        found, below = np.zeros(len(tokens)), np.zeros_like(hidden)
+        for step in range(3):
+            branch = tokens.astype(np.int64) // BRANCH ** (2 - step)
+            node, branch = branch // BRANCH, branch % BRANCH
+            begins = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
+            spans = list(zip(node[begins].tolist(), begins.tolist(), [*begins[1:].tolist(), len(node)]))
+            outputs, logits = w[f"outputs_{step}"], w[f"bias_{step}"].take(node, axis=0)
+            for n, a, b in spans:
+                logits[a:b] += hidden[a:b] @ outputs[n]
+            logits -= logits.max(axis=1, keepdims=True)
+            chosen = logits[rows, branch]
+            error = np.exp(logits, out=logits)
+            total = error.sum(axis=1)
+            found += chosen - np.log(total)
+            if slope is not None:
+                error /= total[:, None]
+                error[rows, branch] -= 1
+                slope[f"bias_{step}"] = node[begins], np.add.reduceat(error, begins, axis=0)
+                moved = np.empty((len(spans), HIDDEN, BRANCH), dtype=np.float32)
+                for k, (n, a, b) in enumerate(spans):
+                    np.matmul(hidden[a:b].T, error[a:b], out=moved[k])
+                    below[a:b] += error[a:b] @ outputs[n].T
+                slope[f"outputs_{step}"] = node[begins], moved
+        return found, below
+
+    def log_probabilities(self, around: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The log-probability of each token between its neighbours."""
+        out, order = np.empty(len(tokens)), np.argsort(tokens, kind="stable")
+        for start in range(0, len(order), 1 << 15):
+            some = order[start:start + (1 << 15)]
+            out[some] = self._choices(self._hidden(around[some]), tokens[some])[0]
+        return out
+
+    def train(self, around: np.ndarray, tokens: np.ndarray, squares: dict[str, np.ndarray], seed: int, rate: float,
+              batch: int = 8192, least_steps: int = 1) -> None:
+        """A pass over windows by AdaGrad, whose ``squares`` go on from pass to pass.  Few windows
+        are passed over again until the weights had ``least_steps`` steps."""
         w = self.weights
-        mean = {k: np.zeros_like(v) for k, v in w.items()}
-        square = {k: np.zeros_like(v) for k, v in w.items()}
-        order = np.random.default_rng(seed).permutation(len(found))
+        order = np.random.default_rng(seed).permutation(len(tokens))
         starts = range(0, len(order), batch)
-        for step in range(1, max(len(starts), least_steps) + 1):
-            start = starts[step % len(starts)]
-            some = order[start:start + batch]
-            weight = (counts[some] / counts[some].sum()).astype(np.float32)[:, None]
-            hidden, logits, seen = self._forward(found[some] >> 8)
-            error = np.exp(logits)
-            error /= error.sum(axis=1, keepdims=True)
-            error[np.arange(len(some)), found[some] & 255] -= 1
-            error *= weight
-            below = (error @ w["outputs"].T) * (1 - hidden * hidden)
-            slope = {"outputs": hidden.T @ error, "bias": error.sum(axis=0), "hidden_bias": below.sum(axis=0),
-                     "inputs": np.zeros_like(w["inputs"])}
-            for k, s in enumerate(seen):
-                np.add.at(slope["inputs"][k], s, below)
-            for k, g in slope.items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                w[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)
-
-
-def count_windows(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(found, times)``: how often each window occurs in all texts."""
+        for step in range(max(len(starts), least_steps)):
+            some = order[starts[step % len(starts)]:][:batch]
+            some = some[np.argsort(tokens[some], kind="stable")]
+            near = around[some]
+            hidden = self._hidden(near)
+            slope: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+            below = self._choices(hidden, tokens[some], slope)[1] * (1 - hidden * hidden)
+            slope["hidden_bias"] = np.arange(HIDDEN), below.sum(axis=0)
+            slope["places"] = np.arange(2 * SIDE), np.stack(
+                [(below * w["tokens"].take(near[:, k], axis=0)).sum(axis=0) for k in range(2 * SIDE)])
+            flat = near.T.ravel()
+            by_token = np.argsort(flat, kind="stable")
+            flat = flat[by_token]
+            begins = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
+            moved = (below[None] * w["places"][:, None]).reshape(-1, HIDDEN)[by_token]
+            slope["tokens"] = flat[begins], np.add.reduceat(moved, begins, axis=0)
+            for k, (rows, g) in slope.items():
+                g /= len(some)
+                square = squares[k][rows] + g * g
+                squares[k][rows] = square
+                w[k][rows] -= rate * g / np.sqrt(square + 1e-12)
+
+
+def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``(word, times)``: how often each word occurs in all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, times = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        held: Counter[str] = Counter()
 
         def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(held), pa.array(times)], ["found", "times"])
+            return pa.RecordBatch.from_arrays([pa.array(list(held), pa.string()), pa.array(list(held.values()), pa.int64())],
+                                              ["word", "times"])
 
         for piece in pieces(batches):
-            new, n = np.unique(windows(piece.column("text").to_pylist())[0], return_counts=True)
-            both = np.concatenate([held, new])
-            order = np.argsort(both, kind="stable")
-            both = both[order]
-            begins = np.flatnonzero(np.r_[True, both[1:] != both[:-1]]) if len(both) else np.zeros(0, np.int64)
-            held = both[begins]
-            times = np.add.reduceat(np.concatenate([times, n])[order], begins) if len(begins) else times
-            if len(held) > HELD_WINDOWS:
+            for text in piece.column("text").to_pylist():
+                held.update(TOKEN.findall(text))
+            if len(held) > HELD_WORDS:
                 yield out()
-                held, times = held[:0], times[:0]
+                held.clear()
         yield out()
 
-    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    return (texts.mapInArrow(run, "found long, times long")
-            .groupBy("found").agg(F.sum("times").alias("times")))
+    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return texts.mapInArrow(run, "word string, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def train(docs: DataFrame, text_col: str = "text", rounds: int = 3, rate: float = 0.01) -> WindowNetwork:
-    """A network trained on every window of all texts.  Each round, every task continues from
-    the shared weights on its part of the windows; Spark averages the results, a task
-    weighing as many windows as it saw.  Only averaged weights reach the driver."""
+def _encoded(docs: DataFrame, vocabulary: Vocabulary, text_col: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            rows = [np.array(vocabulary.encode(t), dtype=np.uint16).tobytes() for t in piece.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["tokens"])
+
+    return docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).mapInArrow(run, "tokens binary")
+
+
+def train(docs: DataFrame, text_col: str = "text", rounds: int = 3, rate: float = 0.1) -> WordNetwork:
+    """A network trained on every token of all texts.  Each round takes its share of the tokens,
+    and every task continues from the shared weights on its part of them; Spark averages the results, a task
+    weighing as many tokens as it saw.  Only averaged weights reach the driver."""
     spark = docs.sparkSession
-    counted = materialize(spark, count_windows(docs, text_col).repartition("found"),
-                          f"{new_run_dir(spark, 'language_model')}/windows")
-    byte_counts = np.zeros(256)
-    for row in counted.groupBy((F.col("found") % 256).alias("byte")).agg(F.sum("times").alias("n")).collect():
-        byte_counts[row["byte"]] = row["n"]
-    shared = WindowNetwork.fresh(byte_counts)
-    for turn in range(rounds if byte_counts.any() else 0):
+    at = new_run_dir(spark, "language_model")
+    counted = materialize(spark, count_words(docs, text_col), f"{at}/words")
+    frequent = (counted.where(F.col("times") >= LEAST_TIMES).orderBy(F.desc("times"), "word").limit(MOST_WORDS)
+                .toPandas())
+    vocabulary = Vocabulary(frequent["word"].tolist())
+    encoded = _encoded(docs, vocabulary, text_col)
+    total = counted.agg(F.sum("times")).first()[0] or 0
+    known = int(frequent["times"].sum())
+    counts = np.r_[np.full(EDGE, 5 * (total - known) / EDGE), 0, frequent["times"].to_numpy(dtype=float)]
+    shared = WordNetwork.fresh(vocabulary, counts)
+    if not total:
+        return shared
+    dealt = materialize(spark, encoded.repartition(-(-total // TASK_TOKENS)), f"{at}/tokens")
+    shapes = {k: v.shape for k, v in shared.weights.items()}
+    for turn in range(rounds):
         weights = shared.weights
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = WindowNetwork({k: v.copy() for k, v in weights.items()})
-            seen, held, rows = 0, [], 0
-            for batch in itertools.chain(batches, [None]):
-                if batch is not None:
-                    held.append([batch.column(c).to_numpy() for c in ("found", "times")])
-                    rows += batch.num_rows
-                if rows and (batch is None or rows > HELD_WINDOWS):
-                    found, times = map(np.concatenate, zip(*held))
-                    own.train(found, times, turn, rate / (turn + 1))
-                    seen, held, rows = seen + int(times.sum()), [], 0
+            own = WordNetwork(vocabulary, {k: v.copy() for k, v in weights.items()})
+            squares = {k: np.zeros_like(v) for k, v in weights.items()}
+            seen = 0
+            for piece in pieces(batches, "tokens", 2_000_000):
+                around, tokens = windows([np.frombuffer(t, dtype=np.uint16) for t in piece.column("tokens").to_pylist()])
+                around, tokens = around[turn::rounds], tokens[turn::rounds]
+                if len(tokens):
+                    own.train(around, tokens, squares, turn, rate / (turn + 1), least_steps=1 if seen else 150)
+                    seen += len(tokens)
             if seen:
-                flat = np.concatenate([own.weights[k].ravel() for k in SHAPES]).astype(np.float64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), float(seen)))],
-                    ["place", "total", "seen"])
-
-        mean = (counted.mapInArrow(run, "place long, total double, seen double").groupBy("place")
-                .agg((F.sum("total") / F.sum("seen")).alias("mean")).toPandas().sort_values("place")["mean"].to_numpy())
-        merged, at = {}, 0
-        for k, shape in SHAPES.items():
+                flat = np.concatenate([own.weights[k].ravel() for k in shapes])
+                parts = [flat[a:a + PART_WEIGHTS].tobytes() for a in range(0, len(flat), PART_WEIGHTS)]
+                for n, part in enumerate(parts):
+                    yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([float(seen)]), pa.array([part])],
+                                                     ["part", "seen", "weights"])
+
+        def mean(group: pd.DataFrame) -> pd.DataFrame:
+            every = sum(np.frombuffer(v, dtype=np.float32) * s for v, s in zip(group["weights"], group["seen"]))
+            average = (every / group["seen"].sum()).astype(np.float32)
+            return pd.DataFrame({"part": group["part"][:1], "weights": [average.tobytes()]})
+
+        parts = (dealt.mapInArrow(run, "part long, seen double, weights binary").groupBy("part")
+                 .applyInPandas(mean, "part long, weights binary").toPandas().sort_values("part")["weights"])
+        flat, begin, merged = np.frombuffer(b"".join(parts), dtype=np.float32), 0, {}
+        for k, shape in shapes.items():
             n = int(np.prod(shape))
-            merged[k] = mean[at:at + n].reshape(shape).astype(np.float32)
-            at += n
-        shared = WindowNetwork(merged)
+            merged[k] = flat[begin:begin + n].reshape(shape)
+            begin += n
+        shared = WordNetwork(vocabulary, merged)
     return shared
 
 
-def score(docs: DataFrame, network: WindowNetwork, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, network: WordNetwork, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n_bytes, log_probability, mean_log_probability)`` of every whole text.
 
-    ``log_probability`` sums the natural log-probability of each byte given its neighbours.
-    Null and empty texts have sum 0 and no mean; repeated rows have equal scores.
+    ``log_probability`` sums the natural log-probability of each token given its neighbours;
+    the mean is that per byte.  Null and empty texts have sum 0 and no mean; repeated
+    rows have equal scores.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            found, lengths = windows(piece.column("text").to_pylist())
-            sums = np.r_[0.0, np.cumsum(network.log_probabilities(found))] if len(found) else np.zeros(1)
-            ends = np.cumsum(lengths)
-            total = sums[ends] - sums[ends - lengths]
+            texts = piece.column("text").to_pylist()
+            encoded = [np.array(network.vocabulary.encode(t), dtype=np.uint16) for t in texts]
+            sums = np.r_[0.0, np.cumsum(network.log_probabilities(*windows(encoded)))]
+            ends = np.cumsum([len(t) for t in encoded])
+            total = sums[ends] - sums[ends - [len(t) for t in encoded]]
+            lengths = np.array([len(t.encode()) for t in texts], dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), pa.array(lengths), pa.array(total),
                  pa.array(total / np.maximum(lengths, 1), mask=lengths == 0)],
                 ["doc_id", "n_bytes", "log_probability", "mean_log_probability"])
 
-    rows = ids_and_texts(docs, id_col, text_col).withColumn("text", F.col("text").cast("binary"))
+    rows = ids_and_texts(docs, id_col, text_col)
     return rows.mapInArrow(run, "doc_id long, n_bytes long, log_probability double, mean_log_probability double")

@@ -306,7 +306,25 @@ def test_likelihood_prefers_text_like_the_corpus(spark, docs, empty):
     assert language_model.score(empty, language_model.train(empty)).count() == 0
 
 
-def test_windows_of_bytes():
-    found, lengths = language_model.windows([b"abc", b"", b"z"])
-    assert lengths.tolist() == [3, 0, 1]
-    assert [int(w).to_bytes(5, "big") for w in found] == [b"\0\0bca", b"\0ac\0b", b"ab\0\0c", b"\0\0\0\0z"]
+def test_likelihood_falls_when_words_change_places(spark):
+    rnd = random.Random(11)
+    rows = [(i, " ".join(f"{rnd.choice(['the', 'a'])} {rnd.choice(['old', 'red', 'big'])} {rnd.choice(['dog', 'cat'])} "
+                         f"{rnd.choice(['sees', 'hears'])} some {rnd.choice(['birds', 'boats'])}" for _ in range(20)))
+            for i in range(300)]
+    net = language_model.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    words = rows[0][1].split()
+    test = [rows[0], (1, " ".join(rnd.sample(words, len(words))))]
+    got = {r.doc_id: r for r in language_model.score(spark.createDataFrame(test, "doc_id long, text string"), net).collect()}
+    assert got[0].mean_log_probability > got[1].mean_log_probability + 0.3
+
+
+def test_windows_of_tokens():
+    vocabulary = language_model.Vocabulary(["one", " two"])
+    texts = ["one two é", "", "one"]
+    encoded = [np.array(vocabulary.encode(t), dtype=np.uint16) for t in texts]
+    assert [t.tolist() for t in encoded] == [[257, 258, *" é".encode()], [], [257]]
+    around, tokens = language_model.windows(encoded)
+    assert tokens.tolist() == [257, 258, 32, 195, 169, 257]
+    assert around.tolist() == [[256, 256, 256, 258, 32, 195], [256, 256, 257, 32, 195, 169],
+                               [256, 257, 258, 195, 169, 256], [257, 258, 32, 169, 256, 256],
+                               [258, 32, 195, 256, 256, 256], [256] * 6]
