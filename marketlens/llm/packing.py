@@ -2,15 +2,15 @@
 
 Pieces of documents are dealt into groups of bounded size that are packed on their own,
 each losing at most part of one sequence.  A group starts from best fit; a local search
-then empties bins: it moves a piece, or exchanges one or two pieces for one, between bins
-that are not full.  Every step shifts tokens to the fuller bin, so the sum of squared fills
-grows and the search ends.
+then empties bins: it moves one or two pieces, or exchanges them for one, between bins that
+are not full, until no such step helps.  Every step makes the sum of squared fills grow, so
+the search ends.  An index by free room and piece length finds the next step directly.
 """
 
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,62 +51,96 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _shift(source: list[int], target: list[int], room: int, size: list[int]) -> tuple[list[int], list[int]] | None:
-    """What to move out of and into the emptier bin ``source`` so that ``target`` grows the
-    most without passing ``room``: one piece for none, one for one, or two for one."""
-    best, found = 0, None
-    ordered = sorted(target, key=size.__getitem__)
-    given = [0, *map(size.__getitem__, ordered)]
-    out = [([a], size[a]) for a in source]
-    out += [([a, b], size[a] + size[b]) for k, a in enumerate(source) for b in source[:k]]
-    for moved, n in out:
-        if len(moved) == 1 and best < n <= room:
-            best, found = n, (moved, [])
-        at = bisect_left(given, n - room, 1)  # the smallest piece whose removal makes room
-        if at < len(given) and best < n - given[at]:
-            best, found = n - given[at], (moved, [ordered[at - 1]])
-    return found
-
-
-def empty_bins(bins: list[list[int]], size: list[int], capacity: int, effort: int = 10) -> list[list[int]]:
+class OpenBins:
+    """Finds a bin by how long a piece fits in after one of its own pieces was taken out."""
+
+    def __init__(self) -> None:
+        self._fits = 0  # bit n is set if something of length n fits into some bin exactly
+        self._given: dict[int, int] = {}  # by n: bit m is set if a piece of length m has to go for it
+        self._bins: dict[tuple[int, int], dict[int, None]] = {}
+
+    def add(self, b: int, room: int, lengths: set[int]) -> None:
+        for m in (0, *lengths):
+            self._bins.setdefault((room + m, m), {})[b] = None
+            self._given[room + m] = self._given.get(room + m, 0) | 1 << m
+            self._fits |= 1 << room + m
+
+    def remove(self, b: int, room: int, lengths: set[int]) -> None:
+        for m in (0, *lengths):
+            held = self._bins[room + m, m]
+            del held[b]
+            if not held:
+                del self._bins[room + m, m]
+                self._given[room + m] ^= 1 << m
+                if not self._given[room + m]:
+                    self._fits ^= 1 << room + m
+
+    def find(self, n: int, slack: int) -> tuple[int, int, int] | None:
+        """``(room left, length given back, bin)`` where length ``n`` leaves the least room, under
+        ``slack``, and a shorter piece or none goes back."""
+        fits = self._fits >> n & (1 << slack) - 1
+        while fits:
+            left = (fits & -fits).bit_length() - 1
+            given = self._given[n + left]
+            back = (given & -given).bit_length() - 1
+            if back < n:
+                return left, back, next(iter(self._bins[n + left, back]))
+            fits &= fits - 1
+        return None
+
+
+def empty_bins(bins: list[list[int]], size: list[int], capacity: int) -> list[list[int]]:
     """Local search over bins that are not full, emptiest first.  It stops when as few bins
-    are left as the total allows, when no exchange with any fuller bin helps, or after
-    looking at ``effort`` pairs of bins for each piece, so its time grows with the input."""
-    looks = effort * len(size)
-    fewest = -(-sum(size) // capacity)
-    full, open_bins = [], []
-    for b in bins:
-        fill = sum(size[i] for i in b)
-        (full if fill == capacity else open_bins).append((fill, b))
-    open_bins.sort()
-    tried = 0
-    while len(full) + len(open_bins) > fewest and tried < len(open_bins) and looks > 0:
-        fill, source = open_bins.pop(tried)
+    are left as the total allows, or when no exchange between any two bins helps."""
+    bins = [list(b) for b in bins]
+    fill = [sum(size[i] for i in b) for b in bins]
+    fewest, count = -(-sum(size) // capacity), len(bins)
+    index, changed = OpenBins(), True
+
+    def lengths(b: int) -> set[int]:
+        return {size[i] for i in bins[b]}
+
+    def take(b: int, n: int) -> int:
+        return bins[b].pop(next(k for k, i in enumerate(bins[b]) if size[i] == n))
+
+    for b in range(len(bins)):
+        if fill[b] < capacity:
+            index.add(b, capacity - fill[b], lengths(b))
+    while changed and count > fewest:
         changed = False
-        k = len(open_bins) - 1
-        while source and k >= tried:
-            have, target = open_bins[k]
-            looks -= 1
-            step = _shift(source, target, capacity - have, size)
-            if step is None:
-                k -= 1
+        for b in sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: (fill[b], b)):
+            if fill[b] == capacity or count == fewest:
                 continue
-            out, back = step
-            gained = sum(size[i] for i in out) - sum(size[i] for i in back)
-            source = [i for i in source if i not in out] + back
-            target = [i for i in target if i not in back] + out
-            fill, have, changed = fill - gained, have + gained, True
-            if have == capacity:
-                full.append((have, target))
-                del open_bins[k]
-                k -= 1
+            index.remove(b, capacity - fill[b], lengths(b))
+            while bins[b]:
+                own = Counter(size[i] for i in bins[b])
+                some = sorted(own)
+                out = [(n,) for n in some] + [(n, m) for k, n in enumerate(some) for m in some[:k + 1] if n > m or own[n] > 1]
+                best, step = 0, None
+                for moved in out:
+                    n = sum(moved)
+                    found = index.find(n, capacity - fill[b])
+                    if found:
+                        gain = (n - found[1]) * (capacity - found[0] - fill[b])
+                        if gain > best:
+                            best, step = gain, (moved, found)
+                if step is None:
+                    break
+                moved, (left, back, target) = step
+                index.remove(target, capacity - fill[target], lengths(target))
+                given = [take(target, back)] if back else []
+                bins[target] += [take(b, n) for n in moved]
+                bins[b] += given
+                fill[b] -= sum(moved) - back
+                fill[target] = capacity - left
+                if left:
+                    index.add(target, left, lengths(target))
+                changed = True
+            if bins[b]:
+                index.add(b, capacity - fill[b], lengths(b))
             else:
-                open_bins[k] = (have, target)
-        open_bins.sort()
-        if source:
-            insort(open_bins, (fill, source))
-        tried = 0 if changed else tried + 1
-    return [b for _, b in full + open_bins]
+                count -= 1
+    return [b for b in bins if b]
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col: str = "doc_id",

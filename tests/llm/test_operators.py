@@ -169,6 +169,14 @@ def test_local_search_empties_bins_that_best_fit_leaves():
     assert len(packing.best_fit([4, 4, 3, 3, 3, 3], 10)) == 3
 
 
+def test_local_search_goes_on_while_an_exchange_helps():
+    rnd = random.Random(12)
+    size = [rnd.randrange(1000, 1700) for _ in range(1500)]  # three fit into a bin at best
+    bins = packing.empty_bins(packing.best_fit(size, 4096), size, 4096)
+    assert sorted(sum(bins, [])) == list(range(1500)) and max(sum(size[i] for i in b) for b in bins) <= 4096
+    assert len(bins) <= 510
+
+
 def test_wavelet_matrix_answers_like_the_plain_sequence():
     rnd = random.Random(8)
     for top in (1, 7, 49_408, 70_000):
