@@ -143,7 +143,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     every = valid(vectors)
     norm = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
     stats = (every.select(F.size("vector").alias("size"), norm.alias("norm")).groupBy("size")
-             .agg(F.count("*").alias("rows"), F.max("norm").alias("norm")).orderBy(F.desc("size")).first())
+             .agg(F.count("*").alias("rows"), F.max("norm").alias("norm")).orderBy(F.desc("rows"), F.desc("size")).first())
     if stats is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size, rows, longest = stats["size"], stats["rows"], math.sqrt(stats["norm"])

@@ -245,6 +245,13 @@ def test_neighbours_match_brute_force(spark):
     assert neighbors.nearest(rows.limit(0), rows.limit(0)).count() == 0
 
 
+def test_a_longer_vector_does_not_displace_the_others(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(5)] + [(9, [1.0, 2.0, 3.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbors.nearest(vectors, vectors.where("vec_id = 1"), k=2).collect()
+    assert [r.vec_id for r in sorted(got, key=lambda r: r.rank)] == [4, 3]
+
+
 def test_license_notices(spark, docs, empty):
     filler = "many other words stand here before and after "
     grant = licenses.NOTICES["MIT-grant"]
