@@ -100,12 +100,13 @@ def train(texts: list[bytes], good: np.ndarray, epochs: int = 20, rate: float =
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, sample_bytes: int = 24_000_000,
-        label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text") -> ByteConvNet:
+        text_bytes: int = 240_000, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text") -> ByteConvNet:
     """Train on a bounded sample of the labelled documents.
 
     The sample is at most ``sample_rows`` documents in the order of a hash of their id, the
-    same for every run and partitioning, and ends where their whole texts reach
-    ``sample_bytes``.  Rows without a label take no part.
+    same for every run and partitioning.  Texts of over ``text_bytes`` are left out of it, and
+    so are those that would bring it over ``sample_bytes``; the next ones still take part.
+    Rows without a label take no part.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("good"))
@@ -114,10 +115,10 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, sample_byte
     rows = rows.select(F.xxhash64("doc_id").alias("place"), "doc_id", "good", F.octet_length("text").alias("size"),
                        F.col("text").cast("binary").alias("text"))
     texts, good, held = [], [], 0
-    for row in rows.orderBy("place", "doc_id", "good", "text").toLocalIterator():
+    for row in rows.where(F.col("size") <= text_bytes).orderBy("place", "doc_id", "good", "text").toLocalIterator():
+        if held + row["size"] > sample_bytes:
+            continue
         held += row["size"]
-        if held > sample_bytes:
-            break
         texts.append(bytes(row["text"]))
         good.append(row["good"])
     return train(texts, np.array(good, dtype=np.int64))

@@ -291,6 +291,16 @@ def test_quality_on_held_out_documents(spark, sf001):
     assert sum(good) >= 0.97 * len(good) and sum(junk) >= 0.7 * len(junk)
 
 
+def test_quality_learns_from_the_texts_after_a_very_long_one(spark):
+    # Made-up texts; the long one is first in the order of the sample.
+    ids = [r.id for r in spark.range(40).selectExpr("id", "xxhash64(id) AS place").orderBy("place").collect()]
+    texts = {i: "good text" if i % 2 else "*** junk ***" for i in ids} | {ids[0]: "long " * 1000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) AS quality")
+    net = quality.fit(docs, labels, sample_bytes=4000)
+    assert net.score(b"good text") > 0.5 > net.score(b"*** junk ***")
+
+
 def test_quality_of_odd_rows(docs, empty):
     net = quality.train([b"good text", b"*** junk ***"] * 20, np.array([1, 0] * 20))
     scores = {r.doc_id: r.score for r in quality.score(docs, net).collect()}
