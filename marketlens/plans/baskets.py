@@ -60,14 +60,14 @@ def most_bought_others(spark: SparkSession, owned: DataFrame, k: int, work_path:
 
 
 def recommend_products(spark: SparkSession, purchases: DataFrame, out: str, k: int = 10, least_baskets: int = 5,
-                       neighbours: int = 50, doubt: float = 10.0) -> tuple[DataFrame, DataFrame]:
+                       doubt: float = 10.0) -> tuple[DataFrame, DataFrame]:
     """``k`` products for every customer of ``purchases``, and the plain list of what others
     buy most, which they are compared with.
 
     A product's score is its number of buyers times how much more often than by chance
     it shares orders with the customer's own products, averaged over these.  A pair
     counts from ``least_baskets`` orders on; ``doubt`` draws the lift of rare pairs
-    towards 1, and each product recommends its ``neighbours`` strongest partners.
+    towards 1.
     """
     owned = sinks.materialize(spark, purchases.select("customer_id", "product_id").distinct(), f"{out}/owned")
     popular = sinks.materialize(spark, most_bought_others(spark, owned, k, f"{out}/numbered"), f"{out}/popular")
@@ -77,8 +77,7 @@ def recommend_products(spark: SparkSession, purchases: DataFrame, out: str, k: i
     expected = F.col("baskets_a").cast("double") * F.col("baskets_b") / F.lit(max(total, 1))
     pairs = pairs.select("item_a", "item_b", ((F.col("together") + doubt) / (expected + doubt) - 1).alias("gain"))
     both = pairs.unionByName(pairs.select(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "gain"))
-    partners = ranking.top_n_per_group(both, "item_a", [F.abs("gain").desc(), F.col("item_b")], neighbours)
-    partners = sinks.materialize(spark, partners, f"{out}/partners")
+    partners = sinks.materialize(spark, both, f"{out}/partners")
     sizes = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
     gains = (owned.join(partners.withColumnRenamed("item_a", "product_id"), "product_id")
              .select("customer_id", F.col("item_b").alias("product_id"), "gain")

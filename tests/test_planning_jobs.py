@@ -32,6 +32,14 @@ def test_pairs_count_baskets_not_lines(spark):
     assert baskets.products_bought_together_job(spark, folder, least_baskets=7).count() == 0
 
 
+def test_every_partner_of_a_product_counts(spark, tmp_path):
+    rows = [(p, p * 10 + n, item) for p in range(1, 61) for n in range(5) for item in (0, p)] + [(99, 9999, 0)]
+    purchases = spark.createDataFrame(rows, "customer_id long, order_id long, product_id long")
+    best, _ = baskets.recommend_products(spark, purchases, f"{tmp_path}/out", k=60)
+    scores = [r.score for r in best.where("customer_id = 99").collect()]
+    assert len(scores) == 60 and len(set(scores)) == 1  # all were bought equally often with product 0
+
+
 def test_recommendations_are_new_to_the_customer_and_complete(spark, tmp_path):
     rng = np.random.default_rng(3)
     bought = [(o, c, int(p)) for o, c in enumerate(rng.integers(40, size=400).tolist()) for p in {*rng.zipf(1.5, 3) % 30}]
