@@ -51,8 +51,7 @@ def document_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihood_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pseudo-likelihood under a word model of all documents."""
-    docs = read_table(spark, data_dir, "documents")
-    return language_model.score(docs, language_model.train(docs))
+    return language_model.train_and_score(read_table(spark, data_dir, "documents"))
 
 
 def packed_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:

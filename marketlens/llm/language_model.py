@@ -1,24 +1,30 @@
 """Scoring documents by masked pseudo-likelihood under a small model of words.
 
-The model sees three tokens on either side of a masked one and gives a probability for each
-token it could be.  A document's score is the sum of the log-probabilities of all its
-tokens, each predicted from both sides.
-
-Tokens are words with the space before them, runs of punctuation and white space.  Spark
-counts them in all texts; the most frequent ones form the vocabulary, and the others are
-spelled in bytes, so every text is scored whole.  Texts are then dealt out evenly as token
-numbers; every task trains on its share, and the tasks' weights are averaged after each round.
+The model sees three words on either side of a masked one and gives a probability for each
+word it could be.  A document's score is the sum of the log-probabilities of all its words,
+each predicted from both sides.
+
+Words are taken with the space before them; runs of punctuation and white space count as
+words too.  Spark counts them in all texts; the most frequent ones form the vocabulary.  Any
+other word is the one token "rare", spelled by how frequent letters are, so every text is
+scored whole.  The network predicts a word's group, in two steps among 40 branches.  The most
+frequent words lie in different groups, and within a group a word has its share of the counts.
+
+Texts are written once as token numbers.  Every task trains on its share of them, and the
+weights are averaged after each round, a few at a time.
 """
 
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,142 +33,186 @@ from marketlens.session import new_run_dir
 from marketlens.sources.sinks import materialize
 
 SIDE = 3
-HIDDEN = 32
-BRANCH = 40  # a token is chosen in three steps among so many branches
-EDGE = 256   # stands beyond a text's ends; smaller numbers are bytes, larger ones words
-MOST_WORDS = BRANCH ** 3 - EDGE - 1
+HIDDEN = 16
+BRANCH = 40
+GROUPS = BRANCH ** 2
+EDGE, RARE = 0, 1  # what stands beyond a text's ends, and a word outside the vocabulary
+MOST_WORDS = 40 * GROUPS - 2
 LEAST_TIMES = 3
 HELD_WORDS = 300_000
-TASK_TOKENS = 3_000_000
-PART_WEIGHTS = 100_000
+TASK_TOKENS = 10_000_000
+LEAST_TOKENS = 2_000_000  # texts with fewer tokens are passed over again
+AVERAGED = 32  # networks that are averaged at once
+ENCODED = "doc_id long, n_bytes long, rare_letters double, tokens binary"
 TOKEN = re.compile(r" ?\w+| ?[^\w\s]+|\s+")
+MARKS = frozenset(string.punctuation) - {"_"}
+
+
+def chunks(texts: pa.Array) -> tuple[pa.ListArray, pa.DictionaryArray]:
+    """What blanks separate in each text, and the different ones of all texts with their places.
+    An empty text has none."""
+    split = pc.split_pattern(pc.if_else(pc.equal(texts, ""), pa.scalar(None, pa.string()), texts), " ")
+    return split, split.flatten().dictionary_encode()
+
+
+def words_of(chunk: str) -> list[str]:
+    """The words of what stands between two blanks; the first one carries the blank before it."""
+    if chunk.isalnum():
+        return [" " + chunk]
+    if chunk[-1:] in MARKS and chunk[:-1].isalnum():
+        return [" " + chunk[:-1], chunk[-1]]
+    return TOKEN.findall(" " + chunk)
 
 
 class Vocabulary:
-    """Numbers for words, from the most frequent one on."""
+    """Numbers for words, from the most frequent one on, and what rare words' letters cost.
 
-    def __init__(self, words: list[str]) -> None:
+    ``letters`` says how often each byte occurs, and last how often a word ends."""
+
+    def __init__(self, words: list[str], letters: np.ndarray) -> None:
         self.words = words
-        self._numbers = {w: n for n, w in enumerate(words, EDGE + 1)}
+        self._tokens = {w: n.to_bytes(2, "little") for n, w in enumerate(words, RARE + 1)}
+        self._letters = np.log((letters + 1) / (letters + 1).sum()).tolist()
 
     def __len__(self) -> int:
-        return EDGE + 1 + len(self.words)
-
-    def encode(self, text: str) -> list[int]:
-        """The text's tokens; words outside the vocabulary as their bytes."""
-        out: list[int] = []
-        number = self._numbers.get
-        for word in TOKEN.findall(text):
-            n = number(word)
-            if n is None:
-                out += word.encode()
-            else:
-                out.append(n)
-        return out
+        return RARE + 1 + len(self.words)
+
+    def encode(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        """The tokens of each text, and the log-probability of its rare words' letters."""
+        split, found = chunks(texts)
+        ids, costs, rare, letters = [], [], RARE.to_bytes(2, "little"), self._letters
+        for chunk in found.dictionary.to_pylist():
+            cost, tokens = 0.0, []
+            for w in words_of(chunk):
+                token = self._tokens.get(w)
+                if token is None:
+                    token = rare
+                    cost += sum([letters[b] for b in w.encode()]) + letters[-1]
+                tokens.append(token)
+            ids.append(b"".join(tokens))
+            costs.append(cost)
+        joined = pa.array(ids, pa.large_binary()).take(found.indices)
+        if not len(joined):
+            return [np.empty(0, dtype=np.uint16)] * len(texts), np.zeros(len(texts))
+        at = split.offsets.to_numpy()
+        ends = np.frombuffer(joined.buffers()[1], dtype=np.int64)[at] // 2
+        tokens = np.frombuffer(joined.buffers()[2] or b"", dtype=np.uint16)
+        total = np.r_[0.0, np.cumsum(np.array(costs)[found.indices.to_numpy()])]
+        return [tokens[a:b] for a, b in zip(ends, ends[1:])], total[at[1:]] - total[at[:-1]]
 
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For each token of the texts its neighbours, the left ones first, and the token itself."""
+    """For each token of the texts its neighbours, the left ones first, and the token itself;
+    neighbours have a row for each place."""
     gap = np.full(SIDE, EDGE, dtype=np.uint16)
     values = np.concatenate([gap, *(part for t in texts for part in (t, gap))])
     at = np.flatnonzero(values != EDGE)
-    around = [k for k in range(-SIDE, SIDE + 1) if k]
-    return np.stack([values[at + k] for k in around], axis=1), values[at]
+    return np.stack([values[at + k] for k in range(-SIDE, SIDE + 1) if k]), values[at]
 
 
 class WordNetwork:
     """A vocabulary and the network's weights by name."""
 
-    def __init__(self, vocabulary: Vocabulary, weights: dict[str, np.ndarray]) -> None:
-        self.vocabulary = vocabulary
-        self.weights = weights
+    def __init__(self, vocabulary: Vocabulary, shares: np.ndarray, weights: dict[str, np.ndarray]) -> None:
+        self.vocabulary, self.shares, self.weights = vocabulary, shares, weights
 
     @classmethod
     def fresh(cls, vocabulary: Vocabulary, counts: np.ndarray, seed: int = 3) -> WordNetwork:
-        """Random weights; without its neighbours a token has its share in all texts."""
+        """Random weights; without its neighbours a token has its share of ``counts``."""
         rng = np.random.default_rng(seed)
-        weights = {"tokens": rng.normal(0, 0.3, (len(vocabulary), HIDDEN)),
-                   "places": rng.normal(0, 1, (2 * SIDE, HIDDEN)), "hidden_bias": np.zeros(HIDDEN)}
-        share = np.zeros(BRANCH ** 3)
-        share[:len(counts)] = counts + 0.1
-        for step in range(3):
-            nodes = -(-len(vocabulary) // BRANCH ** (3 - step))
-            below = share.reshape(BRANCH ** (step + 1), -1).sum(axis=1)[:nodes * BRANCH].reshape(nodes, BRANCH)
-            weights[f"outputs_{step}"] = rng.normal(0, 0.05, (nodes, HIDDEN, BRANCH))
-            weights[f"bias_{step}"] = np.log(np.maximum(below / below.sum(axis=1, keepdims=True), 1e-12))
-        return cls(vocabulary, {k: v.astype(np.float32) for k, v in weights.items()})
+        counts = np.maximum(np.pad(counts, (0, max(0, GROUPS - len(counts)))), 0.1)
+        group = np.arange(len(counts)) % GROUPS
+        totals = np.bincount(group, counts, GROUPS)
+        by_branch = totals.reshape(BRANCH, BRANCH).T  # a token's first branch is its number modulo BRANCH
+        weights = {"tokens": rng.normal(0, 0.3, (len(vocabulary), HIDDEN)), "places": rng.normal(0, 1, (2 * SIDE, HIDDEN)),
+                   "bias": np.zeros(HIDDEN), "first": rng.normal(0, 0.05, (HIDDEN, BRANCH)),
+                   "first_bias": np.log(by_branch.sum(axis=1) / totals.sum()),
+                   "second": rng.normal(0, 0.05, (BRANCH, HIDDEN, BRANCH)),
+                   "second_bias": np.log(by_branch / by_branch.sum(axis=1, keepdims=True))}
+        shares = np.log(counts / totals[group]).astype(np.float32)
+        return cls(vocabulary, shares, {k: v.astype(np.float32) for k, v in weights.items()})
 
     def _hidden(self, around: np.ndarray) -> np.ndarray:
-        w = self.weights
-        total = sum(w["tokens"].take(around[:, k], axis=0) * w["places"][k] for k in range(2 * SIDE))
-        return np.tanh(total + w["hidden_bias"])
-
-    def _choices(self, hidden: np.ndarray, tokens: np.ndarray, slope: dict[str, tuple[np.ndarray, np.ndarray]] | None = None
-                 ) -> tuple[np.ndarray, np.ndarray]:
-        """Log-probabilities of ``tokens``, which are in order, and the slope of their negative
-        sum by ``hidden``; that by the weights is put into ``slope``, after the nodes it is for."""
-        w, rows = self.weights, np.arange(len(tokens))
-        found, below = np.zeros(len(tokens)), np.zeros_like(hidden)
-        for step in range(3):
-            branch = tokens.astype(np.int64) // BRANCH ** (2 - step)
-            node, branch = branch // BRANCH, branch % BRANCH
-            begins = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
-            spans = list(zip(node[begins].tolist(), begins.tolist(), [*begins[1:].tolist(), len(node)]))
-            outputs, logits = w[f"outputs_{step}"], w[f"bias_{step}"].take(node, axis=0)
-            for n, a, b in spans:
-                logits[a:b] += hidden[a:b] @ outputs[n]
-            logits -= logits.max(axis=1, keepdims=True)
-            chosen = logits[rows, branch]
-            error = np.exp(logits, out=logits)
-            total = error.sum(axis=1)
-            found += chosen - np.log(total)
-            if slope is not None:
-                error /= total[:, None]
-                error[rows, branch] -= 1
-                slope[f"bias_{step}"] = node[begins], np.add.reduceat(error, begins, axis=0)
-                moved = np.empty((len(spans), HIDDEN, BRANCH), dtype=np.float32)
-                for k, (n, a, b) in enumerate(spans):
-                    np.matmul(hidden[a:b].T, error[a:b], out=moved[k])
-                    below[a:b] += error[a:b] @ outputs[n].T
-                slope[f"outputs_{step}"] = node[begins], moved
-        return found, below
+        total = np.repeat(self.weights["bias"][None], around.shape[1], axis=0)
+        for near, place in zip(around, self.weights["places"]):
+            part = self.weights["tokens"].take(near, axis=0)
+            part *= place
+            total += part
+        return np.tanh(total, out=total)
+
+    @staticmethod
+    def _step(logits: np.ndarray, branch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log-probability of each row's ``branch``, and the slope of its negative by ``logits``."""
+        at = np.arange(len(branch)) * BRANCH + branch
+        np.clip(logits, -60, 60, out=logits)
+        chosen = logits.ravel()[at]
+        error = np.exp(logits, out=logits)
+        total = error @ np.ones(BRANCH, dtype=np.float32)
+        error /= total[:, None]
+        error.ravel()[at] -= 1
+        return chosen - np.log(total), error
+
+    def _second(self, hidden: np.ndarray, spans: list[tuple[int, int, int]], first: np.ndarray) -> np.ndarray:
+        logits = self.weights["second_bias"].take(first, axis=0)
+        for n, a, b in spans:
+            logits[a:b] += hidden[a:b] @ self.weights["second"][n]
+        return logits
+
+    @staticmethod
+    def _branches(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, int]]]:
+        """First and second branch of ``tokens``, which are in order of the first, and where each begins and ends."""
+        first = tokens % BRANCH
+        ends = np.searchsorted(first, np.arange(BRANCH + 1)).tolist()
+        return first, tokens // BRANCH % BRANCH, [(n, a, b) for n, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
 
     def log_probabilities(self, around: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The log-probability of each token between its neighbours."""
-        out, order = np.empty(len(tokens)), np.argsort(tokens, kind="stable")
-        for start in range(0, len(order), 1 << 15):
-            some = order[start:start + (1 << 15)]
-            out[some] = self._choices(self._hidden(around[some]), tokens[some])[0]
+        out = np.empty(len(tokens))
+        for start in range(0, len(tokens), 1 << 14):
+            order = np.argsort((tokens[start:start + (1 << 14)] % BRANCH).astype(np.uint8), kind="stable") + start
+            some = tokens[order]
+            first, second, spans = self._branches(some)
+            hidden = self._hidden(around[:, order])
+            out[order] = (self._step(hidden @ self.weights["first"] + self.weights["first_bias"], first)[0]
+                          + self._step(self._second(hidden, spans, first), second)[0] + self.shares[some])
         return out
 
-    def train(self, around: np.ndarray, tokens: np.ndarray, squares: dict[str, np.ndarray], seed: int, rate: float,
-              batch: int = 8192, least_steps: int = 1) -> None:
-        """A pass over windows by AdaGrad, whose ``squares`` go on from pass to pass.  Few windows
-        are passed over again until the weights had ``least_steps`` steps."""
+    def train(self, around: np.ndarray, tokens: np.ndarray, squares: dict[str, np.ndarray], rate: float,
+              batch: int = 1 << 13) -> None:
+        """A pass over windows by AdaGrad, whose ``squares`` go on from pass to pass."""
         w = self.weights
-        order = np.random.default_rng(seed).permutation(len(tokens))
-        starts = range(0, len(order), batch)
-        for step in range(max(len(starts), least_steps)):
-            some = order[starts[step % len(starts)]:][:batch]
-            some = some[np.argsort(tokens[some], kind="stable")]
-            near = around[some]
+        steps = -(-len(tokens) // batch)
+        for step in range(steps):
+            near, some = around[:, step::steps], tokens[step::steps]
+            order = np.argsort((some % BRANCH).astype(np.uint8), kind="stable")
+            near, (first, second, spans) = near[:, order], self._branches(some[order])
             hidden = self._hidden(near)
-            slope: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-            below = self._choices(hidden, tokens[some], slope)[1] * (1 - hidden * hidden)
-            slope["hidden_bias"] = np.arange(HIDDEN), below.sum(axis=0)
-            slope["places"] = np.arange(2 * SIDE), np.stack(
-                [(below * w["tokens"].take(near[:, k], axis=0)).sum(axis=0) for k in range(2 * SIDE)])
-            flat = near.T.ravel()
+            error = self._step(hidden @ w["first"] + w["first_bias"], first)[1]
+            below = error @ w["first"].T
+            slope = {"first": hidden.T @ error, "first_bias": error.sum(axis=0)}
+            error = self._step(self._second(hidden, spans, first), second)[1]
+            slope["second"], slope["second_bias"] = np.zeros_like(w["second"]), np.zeros_like(w["second_bias"])
+            for n, a, b in spans:
+                slope["second"][n] = hidden[a:b].T @ error[a:b]
+                slope["second_bias"][n] = error[a:b].sum(axis=0)
+                below[a:b] += error[a:b] @ w["second"][n].T
+            below *= 1 - hidden * hidden
+            slope["bias"] = below.sum(axis=0)
+            changed = {k: (slice(None), g) for k, g in slope.items()}
+            # The neighbours' own weights change for one place on either side a step, in turn.
+            places = [step % SIDE, SIDE + step % SIDE]
+            changed["places"] = places, np.stack([np.einsum("ij,ij->j", below, w["tokens"].take(near[n], axis=0)) for n in places])
+            flat = near[places].ravel()
             by_token = np.argsort(flat, kind="stable")
             flat = flat[by_token]
             begins = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
-            moved = (below[None] * w["places"][:, None]).reshape(-1, HIDDEN)[by_token]
-            slope["tokens"] = flat[begins], np.add.reduceat(moved, begins, axis=0)
-            for k, (rows, g) in slope.items():
-                g /= len(some)
+            moved = np.concatenate([below * w["places"][n] for n in places]).take(by_token, axis=0)
+            changed["tokens"] = flat[begins], np.add.reduceat(moved, begins, axis=0)
+            for k, (rows, g) in changed.items():
+                g /= len(first)
                 square = squares[k][rows] + g * g
                 squares[k][rows] = square
-                w[k][rows] -= rate * g / np.sqrt(square + 1e-12)
+                w[k][rows] -= rate * g / np.sqrt(square)
 
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -175,100 +225,145 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
                                               ["word", "times"])
 
         for piece in pieces(batches):
-            for text in piece.column("text").to_pylist():
-                held.update(TOKEN.findall(text))
+            found = chunks(piece.column("text"))[1]
+            times = np.bincount(found.indices.to_numpy(), minlength=len(found.dictionary)).tolist()
+            for chunk, n in zip(found.dictionary.to_pylist(), times):
+                for word in words_of(chunk):
+                    held[word] += n
             if len(held) > HELD_WORDS:
                 yield out()
                 held.clear()
         yield out()
 
-    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("text != ''")
     return texts.mapInArrow(run, "word string, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def _encoded(docs: DataFrame, vocabulary: Vocabulary, text_col: str) -> DataFrame:
+def count_letters(counted: DataFrame) -> np.ndarray:
+    """How often each byte occurs in ``counted`` words, and last how often a word ends."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            rows = [np.array(vocabulary.encode(t), dtype=np.uint16).tobytes() for t in piece.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["tokens"])
+        total = np.zeros(257)
+        for batch in batches:
+            words, times = batch.column("word").cast(pa.binary()), batch.column("times").to_numpy()
+            lengths = pc.binary_length(words).to_numpy()
+            held = np.frombuffer(b"".join(words.to_pylist()), dtype=np.uint8)
+            total += np.bincount(held, np.repeat(times, lengths), 257)
+            total[-1] += times.sum()
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(257, dtype=np.int32)), pa.array(total)], ["letter", "times"])
+
+    found = np.zeros(257)
+    for r in counted.mapInArrow(run, "letter int, times double").groupBy("letter").agg(F.sum("times")).collect():
+        found[r[0]] = r[1]
+    return found
+
+
+def fresh_network(docs: DataFrame, text_col: str = "text") -> WordNetwork:
+    """An untrained network whose vocabulary and shares come from the words of all texts."""
+    spark = docs.sparkSession
+    counted = materialize(spark, count_words(docs, text_col), f"{new_run_dir(spark, 'language_model')}/words")
+    frequent = (counted.where(F.col("times") >= LEAST_TIMES).orderBy(F.desc("times"), "word").limit(MOST_WORDS)
+                .toPandas())
+    total = counted.agg(F.sum("times")).first()[0] or 0
+    times = frequent["times"].to_numpy(dtype=float)
+    return WordNetwork.fresh(Vocabulary(frequent["word"].tolist(), count_letters(counted)),
+                             np.r_[0, total - times.sum(), times])
 
-    return docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).mapInArrow(run, "tokens binary")
 
+def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` as token numbers, written once for training and scoring."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            tokens, letters = vocabulary.encode(piece.column("text"))
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("doc_id"), pc.binary_length(piece.column("text")).cast(pa.int64()), pa.array(letters),
+                 pa.array([t.tobytes() for t in tokens], pa.binary())], ["doc_id", "n_bytes", "rare_letters", "tokens"])
 
-def train(docs: DataFrame, text_col: str = "text", rounds: int = 3, rate: float = 0.1) -> WordNetwork:
-    """A network trained on every token of all texts.  Each round takes its share of the tokens,
-    and every task continues from the shared weights on its part of them; Spark averages the results, a task
-    weighing as many tokens as it saw.  Only averaged weights reach the driver."""
     spark = docs.sparkSession
+    return materialize(spark, ids_and_texts(docs, id_col, text_col).mapInArrow(run, ENCODED),
+                       f"{new_run_dir(spark, 'language_model')}/tokens")
+
+
+def _windows_of(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return windows([np.frombuffer(t, dtype=np.uint16) for t in piece.column("tokens").to_pylist()])
+
+
+def train(network: WordNetwork, encoded: DataFrame, rounds: int = 2, rate: float = 0.3) -> WordNetwork:
+    """``network`` after training on every token of all texts, which :func:`encode` wrote.
+
+    Each round takes its share of the tokens.  Every task goes on from the shared weights with
+    its part of them, and the results are averaged, a task weighing as many tokens as it saw.
+    ``AVERAGED`` of them meet in a task at most.  Only averaged weights reach the driver.  Without
+    any token the network stays as it is.
+    """
+    spark = encoded.sparkSession
     at = new_run_dir(spark, "language_model")
-    counted = materialize(spark, count_words(docs, text_col), f"{at}/words")
-    frequent = (counted.where(F.col("times") >= LEAST_TIMES).orderBy(F.desc("times"), "word").limit(MOST_WORDS)
-                .toPandas())
-    vocabulary = Vocabulary(frequent["word"].tolist())
-    encoded = _encoded(docs, vocabulary, text_col)
-    total = counted.agg(F.sum("times")).first()[0] or 0
-    known = int(frequent["times"].sum())
-    counts = np.r_[np.full(EDGE, 5 * (total - known) / EDGE), 0, frequent["times"].to_numpy(dtype=float)]
-    shared = WordNetwork.fresh(vocabulary, counts)
+    total = encoded.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0
     if not total:
-        return shared
-    dealt = materialize(spark, encoded.repartition(-(-total // TASK_TOKENS)), f"{at}/tokens")
-    shapes = {k: v.shape for k, v in shared.weights.items()}
+        return network
+    total //= 2
+    shapes, passes = {k: v.shape for k, v in network.weights.items()}, -(-LEAST_TOKENS // total)
     for turn in range(rounds):
-        weights = shared.weights
-
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = WordNetwork(vocabulary, {k: v.copy() for k, v in weights.items()})
-            squares = {k: np.zeros_like(v) for k, v in weights.items()}
+            own = WordNetwork(network.vocabulary, network.shares, {k: v.copy() for k, v in network.weights.items()})
+            squares = {k: np.full_like(v, 1e-8) for k, v in own.weights.items()}
             seen = 0
-            for piece in pieces(batches, "tokens", 2_000_000):
-                around, tokens = windows([np.frombuffer(t, dtype=np.uint16) for t in piece.column("tokens").to_pylist()])
-                around, tokens = around[turn::rounds], tokens[turn::rounds]
-                if len(tokens):
-                    own.train(around, tokens, squares, turn, rate / (turn + 1), least_steps=1 if seen else 150)
-                    seen += len(tokens)
+            for piece in pieces(batches, "tokens", 4_000_000):
+                around, tokens = _windows_of(piece)
+                around, tokens = around[:, turn::rounds], tokens[turn::rounds]
+                for _ in range(passes):
+                    own.train(around, tokens, squares, rate / (turn + 1))
+                seen += len(tokens)
             if seen:
                 flat = np.concatenate([own.weights[k].ravel() for k in shapes])
-                parts = [flat[a:a + PART_WEIGHTS].tobytes() for a in range(0, len(flat), PART_WEIGHTS)]
-                for n, part in enumerate(parts):
-                    yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([float(seen)]), pa.array([part])],
-                                                     ["part", "seen", "weights"])
+                yield pa.RecordBatch.from_arrays([pa.array([float(seen)]), pa.array([flat.tobytes()])], ["seen", "weights"])
 
         def mean(group: pd.DataFrame) -> pd.DataFrame:
-            every = sum(np.frombuffer(v, dtype=np.float32) * s for v, s in zip(group["weights"], group["seen"]))
-            average = (every / group["seen"].sum()).astype(np.float32)
-            return pd.DataFrame({"part": group["part"][:1], "weights": [average.tobytes()]})
-
-        parts = (dealt.mapInArrow(run, "part long, seen double, weights binary").groupBy("part")
-                 .applyInPandas(mean, "part long, weights binary").toPandas().sort_values("part")["weights"])
-        flat, begin, merged = np.frombuffer(b"".join(parts), dtype=np.float32), 0, {}
+            seen = group["seen"].sum()
+            average = sum(np.frombuffer(v, dtype=np.float32) * (s / seen) for v, s in zip(group["weights"], group["seen"]))
+            return pd.DataFrame({"seen": [seen], "weights": [average.astype(np.float32).tobytes()]})
+
+        tasks = -(-total // TASK_TOKENS)
+        trained = materialize(spark, encoded.select("tokens").coalesce(tasks).mapInArrow(run, "seen double, weights binary")
+                              .withColumn("task", F.spark_partition_id()), f"{at}/round_{turn}_0")
+        step = 0
+        while tasks > 1:
+            tasks, step = -(-tasks // AVERAGED), step + 1
+            trained = materialize(spark, trained.groupBy((F.col("task") % tasks).alias("task")).applyInPandas(
+                lambda key, group: mean(group).assign(task=key[0]), "seen double, weights binary, task int"), f"{at}/round_{turn}_{step}")
+        flat, begin, merged = np.frombuffer(trained.first()["weights"], dtype=np.float32), 0, {}
         for k, shape in shapes.items():
             n = int(np.prod(shape))
             merged[k] = flat[begin:begin + n].reshape(shape)
             begin += n
-        shared = WordNetwork(vocabulary, merged)
-    return shared
+        network = WordNetwork(network.vocabulary, network.shares, merged)
+    return network
 
 
-def score(docs: DataFrame, network: WordNetwork, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, n_bytes, log_probability, mean_log_probability)`` of every whole text.
+def score(encoded: DataFrame, network: WordNetwork) -> DataFrame:
+    """``(doc_id, n_bytes, log_probability, mean_log_probability)`` of every whole text that
+    :func:`encode` wrote with the network's vocabulary.
 
     ``log_probability`` sums the natural log-probability of each token given its neighbours;
-    the mean is that per byte.  Null and empty texts have sum 0 and no mean; repeated
-    rows have equal scores.
+    the mean is that per byte.  Null and empty texts have sum 0 and no mean.  Repeated rows
+    stay and have equal scores.  An empty table gives an empty result.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            texts = piece.column("text").to_pylist()
-            encoded = [np.array(network.vocabulary.encode(t), dtype=np.uint16) for t in texts]
-            sums = np.r_[0.0, np.cumsum(network.log_probabilities(*windows(encoded)))]
-            ends = np.cumsum([len(t) for t in encoded])
-            total = sums[ends] - sums[ends - [len(t) for t in encoded]]
-            lengths = np.array([len(t.encode()) for t in texts], dtype=np.int64)
+        for piece in pieces(batches, "tokens"):
+            around, tokens = _windows_of(piece)
+            sums = np.r_[0.0, np.cumsum(network.log_probabilities(around, tokens))]
+            ends = np.r_[0, np.cumsum(pc.binary_length(piece.column("tokens")).to_numpy() // 2)]
+            total = sums[ends[1:]] - sums[ends[:-1]] + piece.column("rare_letters").to_numpy()
+            lengths = piece.column("n_bytes").to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array(lengths), pa.array(total),
+                [piece.column("doc_id"), piece.column("n_bytes"), pa.array(total),
                  pa.array(total / np.maximum(lengths, 1), mask=lengths == 0)],
                 ["doc_id", "n_bytes", "log_probability", "mean_log_probability"])
 
-    rows = ids_and_texts(docs, id_col, text_col)
-    return rows.mapInArrow(run, "doc_id long, n_bytes long, log_probability double, mean_log_probability double")
+    return encoded.mapInArrow(run, "doc_id long, n_bytes long, log_probability double, mean_log_probability double")
+
+
+def train_and_score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every document's :func:`score` by a network trained on all of them."""
+    network = fresh_network(docs, text_col)
+    encoded = encode(docs, network.vocabulary, id_col, text_col)
+    return score(encoded, train(network, encoded))

@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketlens.llm import (bpe, components, exact_dedup, language_model, licenses, near_dedup, neighbors, packing,
@@ -314,42 +315,77 @@ def test_quality_of_odd_rows(docs, empty):
     assert only.score(b"c") == pytest.approx(0.75)
 
 
+def _trained(corpus):
+    net = language_model.fresh_network(corpus)
+    return language_model.train(net, language_model.encode(corpus, net.vocabulary))
+
+
+def _likelihoods(docs, net):
+    return {r.doc_id: r for r in language_model.score(language_model.encode(docs, net.vocabulary), net).collect()}
+
+
 def test_likelihood_prefers_text_like_the_corpus(spark, docs, empty):
     rnd = random.Random(10)
     words = ["the", "quick", "brown", "fox", "jumps", "over", "lazy", "dogs"]
     rows = [(i, " ".join(rnd.choice(words) for _ in range(60))) for i in range(300)]
-    corpus = spark.createDataFrame(rows, "doc_id long, text string")
-    net = language_model.train(corpus)
+    net = _trained(spark.createDataFrame(rows, "doc_id long, text string"))
     mixed = "".join(rnd.sample(rows[0][1], len(rows[0][1])))
     test = spark.createDataFrame([(0, rows[0][1]), (1, mixed), (2, ""), (3, None), (4, "é")], "doc_id long, text string")
-    got = {r.doc_id: r for r in language_model.score(test, net).collect()}
+    got = _likelihoods(test, net)
     assert got[0].mean_log_probability > got[1].mean_log_probability + 1
     assert got[0].mean_log_probability > -2  # single bytes alone give about -2.9
     assert got[2].log_probability == got[3].log_probability == 0 and got[2].mean_log_probability is None
     assert got[4].n_bytes == 2
-    assert language_model.score(docs, language_model.train(docs)).count() == len(TEXTS)
-    assert language_model.score(empty, language_model.train(empty)).count() == 0
+    assert language_model.train_and_score(docs).count() == len(TEXTS)
+    assert language_model.train_and_score(empty).count() == 0
 
 
-def test_likelihood_falls_when_words_change_places(spark):
+def test_likelihood_falls_when_words_change_places(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TASK_TOKENS", 3_000)  # so that several networks are averaged, in stages
+    monkeypatch.setattr(language_model, "AVERAGED", 2)
     rnd = random.Random(11)
     rows = [(i, " ".join(f"{rnd.choice(['the', 'a'])} {rnd.choice(['old', 'red', 'big'])} {rnd.choice(['dog', 'cat'])} "
                          f"{rnd.choice(['sees', 'hears'])} some {rnd.choice(['birds', 'boats'])}" for _ in range(20)))
             for i in range(300)]
-    net = language_model.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    net = _trained(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
     words = rows[0][1].split()
     test = [rows[0], (1, " ".join(rnd.sample(words, len(words))))]
-    got = {r.doc_id: r for r in language_model.score(spark.createDataFrame(test, "doc_id long, text string"), net).collect()}
+    got = _likelihoods(spark.createDataFrame(test, "doc_id long, text string"), net)
     assert got[0].mean_log_probability > got[1].mean_log_probability + 0.3
 
 
+def test_log_probabilities_equal_a_plain_loop_and_sum_to_one():
+    rng = np.random.default_rng(4)
+    vocabulary = language_model.Vocabulary([f" w{n}" for n in range(3000)], np.ones(257))
+    counts = rng.integers(1, 50, len(vocabulary)).astype(float)
+    net = language_model.WordNetwork.fresh(vocabulary, counts)
+    w, branch = net.weights, language_model.BRANCH
+    tokens = np.arange(len(vocabulary), dtype=np.uint16)
+    near = rng.integers(0, len(vocabulary), 6).astype(np.uint16)
+    got = net.log_probabilities(np.repeat(near[:, None], len(tokens), axis=1), tokens)
+    hidden = [math.tanh(w["bias"][h] + sum(w["tokens"][n][h] * w["places"][k][h] for k, n in enumerate(near)))
+              for h in range(language_model.HIDDEN)]
+
+    def chances(weights, bias):
+        each = [math.exp(bias[b] + sum(x * weights[h][b] for h, x in enumerate(hidden))) for b in range(branch)]
+        return [e / sum(each) for e in each]
+
+    first = chances(w["first"], w["first_bias"])
+    for t in (0, 1, 41, 1600, 2999):
+        group = [u for u in range(len(vocabulary)) if u % language_model.GROUPS == t % language_model.GROUPS]
+        share = max(counts[t], 0.1) / sum(max(counts[u], 0.1) for u in group)
+        second = chances(w["second"][t % branch], w["second_bias"][t % branch])
+        assert got[t] == pytest.approx(math.log(first[t % branch] * second[t // branch % branch] * share), abs=1e-4)
+    assert np.exp(got).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_windows_of_tokens():
-    vocabulary = language_model.Vocabulary(["one", " two"])
-    texts = ["one two é", "", "one"]
-    encoded = [np.array(vocabulary.encode(t), dtype=np.uint16) for t in texts]
-    assert [t.tolist() for t in encoded] == [[257, 258, *" é".encode()], [], [257]]
-    around, tokens = language_model.windows(encoded)
-    assert tokens.tolist() == [257, 258, 32, 195, 169, 257]
-    assert around.tolist() == [[256, 256, 256, 258, 32, 195], [256, 256, 257, 32, 195, 169],
-                               [256, 257, 258, 195, 169, 256], [257, 258, 32, 169, 256, 256],
-                               [258, 32, 195, 256, 256, 256], [256] * 6]
+    letters = np.arange(257.0)
+    vocabulary = language_model.Vocabulary([" one", " two", ","], letters)
+    encoded, rare = vocabulary.encode(pa.array(["one, two é", "", "one", "x\ny"]))
+    assert [t.tolist() for t in encoded] == [[2, 4, 3, 1], [], [2], [1, 1, 1]]
+    chance = np.log((letters + 1) / (letters + 1).sum())
+    assert rare[0] == pytest.approx(chance[[*" é".encode(), 256]].sum()) and rare[2] == 0
+    around, tokens = language_model.windows([encoded[0], encoded[2]])
+    assert tokens.tolist() == [2, 4, 3, 1, 2]
+    assert around.T.tolist() == [[0, 0, 0, 4, 3, 1], [0, 0, 2, 3, 1, 0], [0, 2, 4, 1, 0, 0], [2, 4, 3, 0, 0, 0], [0] * 6]
