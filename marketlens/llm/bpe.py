@@ -15,7 +15,9 @@ import json
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from marketlens.llm.texts import ids_and_texts, pieces
@@ -58,6 +60,7 @@ class TrieCodec:
         self._lengths = {tail: sorted(ns) for tail, ns in lengths.items()}
         self._apart = functools.lru_cache(maxsize=300_000)(self._stay_apart)
         self._memory = ChunkMemory(self._learn, " ", list(self._special))
+        self._texts = {"": ""}
 
     def _spine(self, token: str, side: int) -> list[tuple[str, float]]:
         """The pieces that stand at one edge of ``token`` while it is being merged, each
@@ -137,37 +140,53 @@ class TrieCodec:
         known = self._encode_words({p for ps in pieces_of.values() for p in ps if isinstance(p, str)})
         return {w: " ".join([str(p) if isinstance(p, int) else known[p] for p in ps]) for w, ps in pieces_of.items()}
 
-    def encode(self, texts: list[str]) -> list[list[str]]:
-        """The ids of each text in decimal, in runs joined by blanks, a run for each chunk."""
-        return [list(filter(None, runs)) for runs in self._memory.of_texts(texts)]
-
-    def decode(self, encoded: list[list[str]]) -> list[str]:
-        """The texts that runs of ids stand for: the tokens as the vocabulary writes them,
+    def encode(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The ids of the texts' different chunks, in decimal and joined by blanks; for each chunk
+        of all texts in order which of them it has; and where each text's chunks end, after a 0."""
+        for blank in "\n\t":
+            texts = pc.replace_substring(texts, blank, " ")
+        split = pc.split_pattern(texts, " ")
+        chunks = split.flatten().dictionary_encode()
+        return self._memory.of_chunks(chunks.dictionary.to_pylist()), chunks.indices.to_numpy(), split.offsets.to_numpy()
+
+    def decode(self, runs: list[str]) -> list[str]:
+        """The text that each run of ids stands for: the tokens as the vocabulary writes them,
         joined by blanks, which is how the library decodes for a file without a decoder."""
-        tokens = self._token_text
-        text = {run: " ".join([tokens[i] for i in run.split(" ")]) for run in set().union(*encoded)}
-        return [" ".join([text[run] for run in runs]) for runs in encoded]
+        if len(self._texts) > 500_000:
+            self._texts = {"": ""}
+        tokens, known = self._token_text, self._texts
+        for run in set(runs).difference(known):
+            known[run] = " ".join([tokens[i] for i in run.split(" ")])
+        return [known[run] for run in runs]
+
+
+def joined_sha256(runs: list[str], which: np.ndarray, ends: np.ndarray) -> list[str]:
+    """SHA-256 of each text that :meth:`TrieCodec.encode` split, put together from ``runs`` with a
+    blank between any two that are not empty."""
+    if not len(which):
+        return [hashlib.sha256().hexdigest()] * (len(ends) - 1)
+    spaced = pa.array([r and r + " " for r in runs], pa.large_string())
+    _, offsets, data = spaced.take(pa.array(which)).buffers()
+    bounds = np.frombuffer(offsets, dtype=np.int64)[ends].tolist()
+    held = memoryview(data or b"")
+    return [hashlib.sha256(held[a:max(a, b - 1)]).hexdigest() for a, b in zip(bounds, bounds[1:])]
 
 
 def digests(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode and decode every row's whole text; return ``(doc_id, n_tokens, ids_sha256,
     decoded_sha256)``: the number of ids, and SHA-256 in lower-case hex of the decimal ids
-    joined by blanks and of the decoded text.  Null and empty texts have no ids."""
-    def sha256(text: str) -> str:
-        return hashlib.sha256(text.encode()).hexdigest()
-
+    joined by blanks and of the decoded text.  Null and empty texts have no ids.  Repeated rows
+    stay, long texts are read whole, and an empty table gives an empty result."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(tokenizer)
         for piece in pieces(batches):
-            counts, encoded, decoded = [], [], []
-            runs = bpe.encode(piece.column("text").to_pylist())
-            for ids, text in zip(map(" ".join, runs), bpe.decode(runs)):
-                counts.append(ids.count(" ") + 1 if ids else 0)
-                encoded.append(sha256(ids))
-                decoded.append(sha256(text))
+            runs, which, ends = bpe.encode(piece.column("text"))
+            ids = np.array([r.count(" ") + 1 if r else 0 for r in runs])
+            total = np.r_[0, np.cumsum(ids[which])][ends]
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array(counts, pa.int64()), pa.array(encoded, pa.string()),
-                 pa.array(decoded, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                [piece.column("doc_id"), pa.array(np.diff(total), pa.int64()), pa.array(joined_sha256(runs, which, ends)),
+                 pa.array(joined_sha256(bpe.decode(runs), which, ends))],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return ids_and_texts(docs, id_col, text_col).mapInArrow(
         run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

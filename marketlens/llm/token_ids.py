@@ -55,18 +55,6 @@ class ChunkMemory:
         self._plain = re.compile(f"({some(bool)}*{some(str.isalnum)})"
                                  f"({some(lambda c: c in string.punctuation)}*)").fullmatch
 
-    def of_texts(self, texts: list[str]) -> list[list]:
-        """For each text the values of its chunks in order."""
-        split = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        known = self._turn()
-        new: set[str] = set()
-        for cs in split:
-            new.update(set(cs).difference(known))
-        passing = self._remember(new)
-        found = [list(map(known.__getitem__, cs)) for cs in split]
-        self._forget(passing)
-        return found
-
     def of_chunks(self, chunks: list[str]) -> list:
         """The value of each chunk."""
         known = self._turn()

@@ -141,9 +141,12 @@ def test_encoders_equal_the_library_on_random_text(library):
     texts = ["".join(rnd.choice(letters) for _ in range(rnd.randrange(15))) for _ in range(5000)]
     want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
     trie = bpe.codec(token_ids.tokenizer_file())
-    runs = trie.encode(texts)
-    assert [" ".join(r) for r in runs] == [" ".join(map(str, ids)) for ids in want]
-    assert trie.decode(runs) == [library.decode(ids, skip_special_tokens=False) for ids in want]
+    runs, which, ends = trie.encode(pa.array(texts))
+    for values, wanted in ((runs, [" ".join(map(str, ids)) for ids in want]),
+                           (trie.decode(runs), [library.decode(ids, skip_special_tokens=False) for ids in want])):
+        joined = [" ".join(filter(None, (values[n] for n in which[a:b]))) for a, b in zip(ends, ends[1:])]
+        assert joined == wanted
+        assert bpe.joined_sha256(values, which, ends) == [hashlib.sha256(t.encode()).hexdigest() for t in wanted]
     for compact, kind in ((False, "<u4"), (True, "<u2")):
         got = token_ids.encoder(token_ids.tokenizer_file(), compact).encode(texts)
         assert got == [np.array(ids, dtype=kind).tobytes() for ids in want]
