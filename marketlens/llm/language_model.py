@@ -50,8 +50,8 @@ MARKS = frozenset(string.punctuation) - {"_"}
 
 def chunks(texts: pa.Array) -> tuple[pa.ListArray, pa.DictionaryArray]:
     """What blanks separate in each text, and the different ones of all texts with their places.
-    An empty text has none."""
-    split = pc.split_pattern(pc.if_else(pc.equal(texts, ""), pa.scalar(None, pa.string()), texts), " ")
+    An empty text has one, which is empty."""
+    split = pc.split_pattern(texts, " ")
     return split, split.flatten().dictionary_encode()
 
 
@@ -92,13 +92,14 @@ class Vocabulary:
             ids.append(b"".join(tokens))
             costs.append(cost)
         joined = pa.array(ids, pa.large_binary()).take(found.indices)
-        if not len(joined):
-            return [np.empty(0, dtype=np.uint16)] * len(texts), np.zeros(len(texts))
+        if not len(texts):
+            return [], np.zeros(0)
         at = split.offsets.to_numpy()
         ends = np.frombuffer(joined.buffers()[1], dtype=np.int64)[at] // 2
         tokens = np.frombuffer(joined.buffers()[2] or b"", dtype=np.uint16)
         total = np.r_[0.0, np.cumsum(np.array(costs)[found.indices.to_numpy()])]
-        return [tokens[a:b] for a, b in zip(ends, ends[1:])], total[at[1:]] - total[at[:-1]]
+        some = pc.binary_length(texts).to_numpy() > 0
+        return [tokens[a:b if full else a] for a, b, full in zip(ends, ends[1:], some)], (total[at[1:]] - total[at[:-1]]) * some
 
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -388,6 +388,8 @@ def test_windows_of_tokens():
     encoded, rare = vocabulary.encode(pa.array(["one, two é", "", "one", "x\ny"]))
     assert [t.tolist() for t in encoded] == [[2, 4, 3, 1], [], [2], [1, 1, 1]]
     chance = np.log((letters + 1) / (letters + 1).sum())
+    sliced = vocabulary.encode(pa.array(["é" * 9, "one, two é", ""]).slice(1))
+    assert [t.tolist() for t in sliced[0]] == [[2, 4, 3, 1], []] and sliced[1].tolist() == rare[:2].tolist()
     assert rare[0] == pytest.approx(chance[[*" é".encode(), 256]].sum()) and rare[2] == 0
     around, tokens = language_model.windows([encoded[0], encoded[2]])
     assert tokens.tolist() == [2, 4, 3, 1, 2]
