@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from marketlens.functions import dates, money
 from marketlens.operators import dedup, filters, sampling
 from marketlens.plans.revenue import order_totals
-from marketlens.session import new_run_dir
 from marketlens.sources.files import table_from_values
 from marketlens.sources.tables import read_table
 
@@ -134,9 +133,7 @@ def orders_without_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_orders_with_replacement_job(spark: SparkSession, data_dir: str, n: int = 100,
                                        seed: int = 1234) -> DataFrame:
     """Exactly ``n`` distinct orders drawn uniformly with replacement; ``draw`` numbers them."""
-    return sampling.sample_with_replacement(
-        spark, _orders(spark, data_dir), "order_id", n, seed,
-        new_run_dir(spark, "sample_orders_with_replacement"))
+    return sampling.sample_with_replacement(_orders(spark, data_dir), "order_id", n, seed)
 
 
 def _plain_status(status: str) -> F.Column:

@@ -1,11 +1,12 @@
 """Streaming jobs over posts, name-record lines, text lines and a message log.
 
-Pattern shared by the jobs: ``foreachBatch`` keeps the records that no earlier micro-batch
-held and writes their rows, or their *partial* aggregate, to ``<out>/<name>`` by hour of
-event time and batch.  A replayed batch replaces its own rows.  Results are the partial
-aggregates summed on read.  Every record counts, however late it arrives, and no window is
-held back: copies are found by comparing keys with those stored for the same hours, not
-by state that expires.
+Pattern shared by the jobs: Spark's state store drops the records that an earlier micro-batch
+held, and ``foreachBatch`` writes the rows of the others, or their *partial* aggregate, to
+``<out>/<name>`` by hour of event time and batch.  A replayed batch replaces its own rows.
+Results are the partial aggregates summed on read.  Every record counts, however late it
+arrives, and no window is held back: the keys of records seen never expire.  They lie in
+RocksDB on the executors' disks, where a lookup costs the same however many there are, and
+each micro-batch adds only its own to the checkpoint.
 
 Each ``start_*`` function takes a streaming DataFrame (landed files, socket or Kafka,
 see ``sources``) and returns the running ``StreamingQuery``; each ``*_result`` reads
@@ -30,6 +31,11 @@ from marketlens.session import new_run_dir
 from marketlens.streaming.sources import landed_table
 
 AVAILABLE_NOW = "availableNow"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 LOG_POSITION = ["topic", "kafka_partition", "msg_offset"]
 
 
@@ -58,10 +64,13 @@ def write_batch(df: DataFrame, out: str, name: str, batch_id: int, time: str | N
      .partitionBy("event_hour", "batch_id").parquet(f"{out}/{name}"))
 
 
-def _stored(spark: SparkSession, out: str, name: str) -> DataFrame | None:
-    """What micro-batches wrote as ``name``, or None before the first row."""
+def _stored(spark: SparkSession, out: str, name: str, hours: Sequence[int] | None = None) -> DataFrame | None:
+    """What micro-batches wrote as ``name``, or None before the first row.  With ``hours`` only
+    their folders are opened, however many others there are."""
+    folder = f"{out}/{name}"
+    some = "" if hours is None else "/event_hour={" + ",".join(map(str, hours)) + "}"
     try:
-        return spark.read.parquet(f"{out}/{name}")
+        return spark.read.option("basePath", folder).parquet(folder + some)
     except AnalysisException as e:
         if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
@@ -74,34 +83,17 @@ def read_batches(spark: SparkSession, out: str, name: str, schema: StructType |
     return spark.createDataFrame([], schema) if rows is None else rows.drop("event_hour", "batch_id")
 
 
-def new_records(batch: DataFrame, batch_id: int, out: str, keys: list[str], time: str) -> DataFrame:
-    """One of each record of a micro-batch that no other batch has stored.
-
-    Copies are identical, so a record's copies share its hour: only the keys of the hours
-    in this batch are read.  The batch's own keys, left by an attempt that failed, don't
-    count.
-    """
-    fresh = batch.distinct()
-    seen = _stored(batch.sparkSession, out, "keys")
-    if seen is None:
-        return fresh
-    hours = [r[0] for r in batch.select(event_hour(time)).distinct().collect()]
-    seen = seen.where(F.col("event_hour").isin(hours) & (F.col("batch_id") != batch_id))
-    return fresh.join(seen.select(*keys), keys, "left_anti")
-
-
-def _start_records(stream: DataFrame, out: str, checkpoint: str, trigger: str | None, keys: list[str], time: str,
+def _start_records(stream: DataFrame, checkpoint: str, trigger: str | None, keys: list[str],
                    write: Callable[[DataFrame, int], None]) -> StreamingQuery:
-    """Run ``write`` on the new records of every micro-batch and remember their keys."""
+    """Run ``write`` on the records of every micro-batch whose ``keys`` no earlier one held."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_records(batch, batch_id, out, keys, time).persist()
+        fresh = batch.persist()
         try:
-            write_batch(fresh.select(*dict.fromkeys([*keys, time])), out, "keys", batch_id, time)
             write(fresh, batch_id)
         finally:
             fresh.unpersist()
 
-    return _start(stream.writeStream.foreachBatch(each), checkpoint, trigger)
+    return _start(stream.dropDuplicates(keys).writeStream.foreachBatch(each), checkpoint, trigger)
 
 
 def stream_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
@@ -110,9 +102,12 @@ def stream_session(spark: SparkSession, partitions: int | None = None) -> SparkS
 
     Streaming plans run without adaptive coalescing and fix the number of state
     partitions at the first start, so a batch-sized default (hundreds of partitions)
-    would make every micro-batch commit that many state files.
+    would make every micro-batch commit that many state files.  State lies in RocksDB and
+    its changes in the checkpoint, so a micro-batch's time does not depend on its size.
     """
     session = spark.newSession()
+    for name, value in STATE_SETTINGS.items():
+        session.conf.set(name, value)
     n = partitions or spark.sparkContext.defaultParallelism
     session.conf.set("spark.sql.shuffle.partitions", str(n))
     session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
@@ -137,8 +132,7 @@ def start_posts(posts: DataFrame, out: str, checkpoint: str, trigger: str | None
     def write(rows: DataFrame, batch_id: int) -> None:
         write_batch(rows, out, "posts", batch_id, "received_at")
 
-    return _start_records(posts.select("post_id", "received_at", "text"), out, checkpoint, trigger, ["post_id"],
-                          "received_at", write)
+    return _start_records(posts.select("post_id", "received_at", "text"), checkpoint, trigger, ["post_id"], write)
 
 
 def posts_result(spark: SparkSession, out: str) -> DataFrame:
@@ -157,7 +151,7 @@ def start_message_values(messages: DataFrame, out: str, checkpoint: str,
     def write(rows: DataFrame, batch_id: int) -> None:
         write_batch(rows, out, "values", batch_id, "msg_ts")
 
-    return _start_records(_of_topics(messages, topics), out, checkpoint, trigger, LOG_POSITION, "msg_ts", write)
+    return _start_records(_of_topics(messages, topics), checkpoint, trigger, LOG_POSITION, write)
 
 
 def _of_topics(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
@@ -197,8 +191,7 @@ def start_person_records(lines: DataFrame, out: str, checkpoint: str,
         if show_rows:
             records.show(show_rows, truncate=False)
 
-    return _start_records(lines.select("line_id", "received_at", "line"), out, checkpoint, trigger, ["line_id"],
-                          "received_at", write)
+    return _start_records(lines.select("line_id", "received_at", "line"), checkpoint, trigger, ["line_id"], write)
 
 
 def person_records_result(spark: SparkSession, out: str) -> DataFrame:
@@ -233,8 +226,7 @@ def start_batch_sql(lines: DataFrame, out: str, checkpoint: str, query: str = RE
         requests.createOrReplaceTempView("requests")
         write_batch(requests.sparkSession.sql(query), out, name, batch_id)
 
-    return _start_records(lines.select("line_id", "received_at", "line"), out, checkpoint, trigger, ["line_id"],
-                          "received_at", write)
+    return _start_records(lines.select("line_id", "received_at", "line"), checkpoint, trigger, ["line_id"], write)
 
 
 def stream_batch_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,7 +296,7 @@ def start_sliding_token_counts(messages: DataFrame, out: str, checkpoint: str,
         write_batch(toks.groupBy("pane", "token").agg(F.count("*").alias("token_count")),
                     out, "panes", batch_id, "pane")
 
-    return _start_records(_of_topics(messages, topics), out, checkpoint, trigger, LOG_POSITION, "msg_ts", write)
+    return _start_records(_of_topics(messages, topics), checkpoint, trigger, LOG_POSITION, write)
 
 
 def sliding_token_counts_result(spark: SparkSession, out: str, length_seconds: int = 300,
@@ -344,13 +336,14 @@ def start_trending_hashtags(posts: DataFrame, out: str, checkpoint: str,
         panes = (tags.groupBy(tumbling_start("received_at", slide_seconds).alias("pane"), "lang", "hashtag")
                  .agg(F.count("*").alias("tag_count")))
         write_batch(panes, out, "panes", batch_id, "pane")
+        before = F.expr(f"INTERVAL {length_seconds - slide_seconds} SECONDS")
         ends = rows.agg(F.min(tumbling_start("received_at", slide_seconds)).alias("first"),
                         F.max(tumbling_start("received_at", slide_seconds)).alias("last"))
-        if show and (stored := _stored(rows.sparkSession, out, "panes")) is not None:
-            before = F.expr(f"INTERVAL {length_seconds - slide_seconds} SECONDS")
-            first, last, hour = ends.select("first", "last", event_hour(F.col("first") - before)).first()
-            near = stored.where((F.col("event_hour") >= hour) & (F.col("pane") >= F.lit(first) - before)
-                                & (F.col("pane") <= F.lit(last)))
+        first, last, hours = ends.select("first", "last", F.transform(
+            F.sequence(F.date_trunc("hour", F.col("first") - before), F.col("last"), F.expr("INTERVAL 1 HOUR")),
+            event_hour)).first() if show else [None] * 3
+        if hours and (stored := _stored(rows.sparkSession, out, "panes", hours)) is not None:
+            near = stored.where((F.col("pane") >= F.lit(first) - before) & (F.col("pane") <= F.lit(last)))
             top = trending_hashtags(near, length_seconds, slide_seconds, k, by_language).where(
                 F.col("window_start").between(F.lit(first) - before, F.lit(last) - before))
             lines = top.groupBy("window_start", "window_end", *(["lang"] if by_language else [])).agg(F.array_join(F.transform(F.array_sort(F.collect_list(
@@ -359,8 +352,8 @@ def start_trending_hashtags(posts: DataFrame, out: str, checkpoint: str,
             for line in lines.orderBy("window_start").toLocalIterator():
                 print(*line[:-1], line.top, sep=" | ")
 
-    return _start_records(posts.select("post_id", "received_at", "lang", "text"), out, checkpoint, trigger,
-                          ["post_id"], "received_at", write)
+    return _start_records(posts.select("post_id", "received_at", "lang", "text"), checkpoint, trigger,
+                          ["post_id"], write)
 
 
 PANE_SCHEMA = "pane timestamp, lang string, hashtag string, tag_count bigint"
@@ -439,7 +432,7 @@ def start_topic_minute_counts(messages: DataFrame, out: str, checkpoint: str,
                        F.count_if(F.col("msg_value").isNull()).alias("null_values")))
         write_batch(counts, out, "counts", batch_id, "window_start")
 
-    return _start_records(_of_topics(messages, None), out, checkpoint, trigger, LOG_POSITION, "msg_ts", write)
+    return _start_records(_of_topics(messages, None), checkpoint, trigger, LOG_POSITION, write)
 
 
 def topic_minute_counts_result(spark: SparkSession, out: str) -> DataFrame:
@@ -484,7 +477,7 @@ def start_device_sessions(messages: DataFrame, out: str, checkpoint: str, trigge
         write_batch(panes, out, "panes", batch_id, "pane")
 
     rows = messages.select(*LOG_POSITION, "msg_ts", "msg_key").where(F.col("msg_key").isNotNull())
-    return _start_records(rows, out, checkpoint, trigger, LOG_POSITION, "msg_ts", write)
+    return _start_records(rows, checkpoint, trigger, LOG_POSITION, write)
 
 
 def _merged(panes: DataFrame, *keys: str) -> DataFrame:

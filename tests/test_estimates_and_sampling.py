@@ -4,8 +4,10 @@ repeats itself for a seed and is uniform across seeds."""
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators import sampling
 from marketlens.plans import estimates, orders
 from marketlens.sources.tables import read_table
 from tests.tables import write_tables
@@ -99,3 +101,15 @@ def test_sample_is_uniform_across_seeds(spark):
     expected = draws / 20
     chi2 = sum((seen[i] - expected) ** 2 / expected for i in range(1, 21))
     assert chi2 < 43.8  # 99.9% point of chi-square with 19 degrees of freedom
+
+
+def test_sample_does_not_depend_on_copies_or_partitions(spark):
+    rows = spark.range(1, 31).selectExpr("id as order_id", "cast(id as string) as order_date")
+    copied = rows.union(rows.where("order_id < 4")).union(rows.where("order_id = 2"))
+    once = sampling.sample_with_replacement(rows.coalesce(1), "order_id", 40, 7).collect()
+    assert len({r.order_id for r in once}) > 10
+    for n in (1, 7):
+        assert sampling.sample_with_replacement(copied.repartition(n), "order_id", 40, 7).collect() == once
+    assert sampling.sample_with_replacement(rows, "order_id", 0, 7).count() == 0
+    with pytest.raises(ValueError):
+        sampling.sample_with_replacement(rows.limit(0), "order_id", 1, 7)
