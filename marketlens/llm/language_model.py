@@ -39,7 +39,6 @@ GROUPS = BRANCH ** 2
 EDGE, RARE = 0, 1  # what stands beyond a text's ends, and a word outside the vocabulary
 MOST_WORDS = 40 * GROUPS - 2
 LEAST_TIMES = 3
-HELD_WORDS = 300_000
 TASK_TOKENS = 10_000_000
 LEAST_TOKENS = 2_000_000  # texts with fewer tokens are passed over again
 AVERAGED = 32  # networks that are averaged at once
@@ -217,27 +216,20 @@ class WordNetwork:
 
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(word, times)``: how often each word occurs in all texts."""
+    """``(word, times)``: how often each word occurs in all texts.  What stands between blanks is
+    counted first, so each different piece is split into words once a task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[str] = Counter()
-
-        def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(held), pa.string()), pa.array(list(held.values()), pa.int64())],
-                                              ["word", "times"])
-
-        for piece in pieces(batches):
-            found = chunks(piece.column("text"))[1]
-            times = np.bincount(found.indices.to_numpy(), minlength=len(found.dictionary)).tolist()
-            for chunk, n in zip(found.dictionary.to_pylist(), times):
+        for batch in batches:
+            held: Counter[str] = Counter()
+            for chunk, times in zip(batch.column("chunk").to_pylist(), batch.column("times").to_pylist()):
                 for word in words_of(chunk):
-                    held[word] += n
-            if len(held) > HELD_WORDS:
-                yield out()
-                held.clear()
-        yield out()
-
-    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("text != ''")
-    return texts.mapInArrow(run, "word string, times long").groupBy("word").agg(F.sum("times").alias("times"))
+                    held[word] += times
+            yield pa.RecordBatch.from_arrays([pa.array(list(held), pa.string()), pa.array(list(held.values()), pa.int64())],
+                                             ["word", "times"])
+
+    found = docs.where(F.col(text_col) != "").select(F.explode(F.split(text_col, " ")).alias("chunk"))
+    return (found.groupBy("chunk").agg(F.count("*").alias("times")).mapInArrow(run, "word string, times long")
+            .groupBy("word").agg(F.sum("times").alias("times")))
 
 
 def count_letters(counted: DataFrame) -> np.ndarray:
