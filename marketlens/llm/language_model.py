@@ -37,6 +37,7 @@ HIDDEN = 16
 BRANCH = 40
 GROUPS = BRANCH ** 2
 EDGE, RARE = 0, 1  # what stands beyond a text's ends, and a word outside the vocabulary
+UNKNOWN = RARE.to_bytes(2, "little")
 MOST_WORDS = 40 * GROUPS - 2
 LEAST_TIMES = 3
 TASK_TOKENS = 10_000_000
@@ -79,13 +80,13 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
         """The tokens of each text, and the log-probability of its rare words' letters."""
         split, found = chunks(texts)
-        ids, costs, rare, letters = [], [], RARE.to_bytes(2, "little"), self._letters
+        ids, costs, letters = [], [], self._letters
         for chunk in found.dictionary.to_pylist():
             cost, tokens = 0.0, []
             for w in words_of(chunk):
                 token = self._tokens.get(w)
                 if token is None:
-                    token = rare
+                    token = UNKNOWN
                     cost += sum([letters[b] for b in w.encode()]) + letters[-1]
                 tokens.append(token)
             ids.append(b"".join(tokens))
@@ -101,12 +102,12 @@ class Vocabulary:
         return [tokens[a:b if full else a] for a, b, full in zip(ends, ends[1:], some)], (total[at[1:]] - total[at[:-1]]) * some
 
 
-def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For each token of the texts its neighbours, the left ones first, and the token itself;
-    neighbours have a row for each place."""
+def windows(texts: list[np.ndarray], first: int = 0, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """For each token of the texts, or every ``step``-th from ``first`` on, its neighbours, the left ones
+    first, and the token itself; neighbours have a row for each place."""
     gap = np.full(SIDE, EDGE, dtype=np.uint16)
     values = np.concatenate([gap, *(part for t in texts for part in (t, gap))])
-    at = np.flatnonzero(values != EDGE)
+    at = np.flatnonzero(values != EDGE)[first::step]
     return np.stack([values[at + k] for k in range(-SIDE, SIDE + 1) if k]), values[at]
 
 
@@ -141,16 +142,22 @@ class WordNetwork:
         return np.tanh(total, out=total)
 
     @staticmethod
-    def _step(logits: np.ndarray, branch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The log-probability of each row's ``branch``, and the slope of its negative by ``logits``."""
+    def _chosen(logits: np.ndarray, branch: np.ndarray) -> np.ndarray:
+        """The log-probability of each row's ``branch``."""
+        np.clip(logits, -60, 60, out=logits)
+        chosen = logits.ravel()[np.arange(len(branch)) * BRANCH + branch]
+        return chosen - np.log(np.exp(logits, out=logits) @ np.ones(BRANCH, dtype=np.float32))
+
+    @staticmethod
+    def _error(logits: np.ndarray, branch: np.ndarray) -> np.ndarray:
+        """The slope of the negative log-probability of each row's ``branch`` by ``logits``."""
         at = np.arange(len(branch)) * BRANCH + branch
         np.clip(logits, -60, 60, out=logits)
-        chosen = logits.ravel()[at]
         error = np.exp(logits, out=logits)
         total = error @ np.ones(BRANCH, dtype=np.float32)
         error /= total[:, None]
         error.ravel()[at] -= 1
-        return chosen - np.log(total), error
+        return error
 
     def _second(self, hidden: np.ndarray, spans: list[tuple[int, int, int]], first: np.ndarray) -> np.ndarray:
         logits = self.weights["second_bias"].take(first, axis=0)
@@ -173,8 +180,8 @@ class WordNetwork:
             some = tokens[order]
             first, second, spans = self._branches(some)
             hidden = self._hidden(around[:, order])
-            out[order] = (self._step(hidden @ self.weights["first"] + self.weights["first_bias"], first)[0]
-                          + self._step(self._second(hidden, spans, first), second)[0] + self.shares[some])
+            out[order] = (self._chosen(hidden @ self.weights["first"] + self.weights["first_bias"], first)
+                          + self._chosen(self._second(hidden, spans, first), second) + self.shares[some])
         return out
 
     def train(self, around: np.ndarray, tokens: np.ndarray, squares: dict[str, np.ndarray], rate: float,
@@ -187,10 +194,10 @@ class WordNetwork:
             order = np.argsort((some % BRANCH).astype(np.uint8), kind="stable")
             near, (first, second, spans) = near[:, order], self._branches(some[order])
             hidden = self._hidden(near)
-            error = self._step(hidden @ w["first"] + w["first_bias"], first)[1]
+            error = self._error(hidden @ w["first"] + w["first_bias"], first)
             below = error @ w["first"].T
             slope = {"first": hidden.T @ error, "first_bias": error.sum(axis=0)}
-            error = self._step(self._second(hidden, spans, first), second)[1]
+            error = self._error(self._second(hidden, spans, first), second)
             slope["second"], slope["second_bias"] = np.zeros_like(w["second"]), np.zeros_like(w["second_bias"])
             for n, a, b in spans:
                 slope["second"][n] = hidden[a:b].T @ error[a:b]
@@ -199,8 +206,8 @@ class WordNetwork:
             below *= 1 - hidden * hidden
             slope["bias"] = below.sum(axis=0)
             changed = {k: (slice(None), g) for k, g in slope.items()}
-            # The neighbours' own weights change for one place on either side a step, in turn.
-            places = [step % SIDE, SIDE + step % SIDE]
+            # The neighbours' own weights change for one place a step, in turn.
+            places = [step % (2 * SIDE)]
             changed["places"] = places, np.stack([np.einsum("ij,ij->j", below, w["tokens"].take(near[n], axis=0)) for n in places])
             flat = near[places].ravel()
             by_token = np.argsort(flat, kind="stable")
@@ -276,8 +283,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
                        f"{new_run_dir(spark, 'language_model')}/tokens")
 
 
-def _windows_of(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return windows([np.frombuffer(t, dtype=np.uint16) for t in piece.column("tokens").to_pylist()])
+def _windows_of(piece: pa.RecordBatch, first: int = 0, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    return windows([np.frombuffer(t, dtype=np.uint16) for t in piece.column("tokens").to_pylist()], first, step)
 
 
 def train(network: WordNetwork, encoded: DataFrame, rounds: int = 2, rate: float = 0.3) -> WordNetwork:
@@ -301,8 +308,7 @@ def train(network: WordNetwork, encoded: DataFrame, rounds: int = 2, rate: float
             squares = {k: np.full_like(v, 1e-8) for k, v in own.weights.items()}
             seen = 0
             for piece in pieces(batches, "tokens", 4_000_000):
-                around, tokens = _windows_of(piece)
-                around, tokens = around[:, turn::rounds], tokens[turn::rounds]
+                around, tokens = _windows_of(piece, turn, rounds)
                 for _ in range(passes):
                     own.train(around, tokens, squares, rate / (turn + 1))
                 seen += len(tokens)
