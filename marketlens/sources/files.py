@@ -32,14 +32,15 @@ def read_csv_raw(spark: SparkSession, path: str, columns: int | None = None) ->
     """Every column a string named ``_c0``, ``_c1``...; a header line is data.
 
     The first line decides how many columns there are, unless ``columns`` does: missing
-    values are null then, further ones are left out, and ``_line`` holds the whole line
-    where their number differs.
+    values are null then, further ones are left out, blank lines are rows like any other, and
+    ``_line`` holds the whole line.
     """
     if columns is None:
         return spark.read.csv(path)
-    schema = ", ".join([*(f"_c{i} string" for i in range(columns)), "_line string"])
-    return spark.read.csv(path, schema=schema, columnNameOfCorruptRecord="_line", escape='"',
-                          ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True)
+    schema = ", ".join(f"_c{i} string" for i in range(columns))
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+    return spark.read.text(path).select(F.from_csv("value", schema, options).alias("v"), "value").select(
+        "v.*", F.col("value").alias("_line"))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -3,7 +3,9 @@ visits on small made-up rows, against brute force or values worked out by hand."
 
 import datetime as dt
 import os
+import random
 import statistics
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -133,10 +135,25 @@ def test_sales_exports(spark, tmp_path):
     got = sales.sales_by_customer_from_csv(spark, _write(tmp_path / "in", lines), f"{tmp_path}/out").collect()
     assert sorted(got) == [(7, 3, 2, 14.9), (9, 1, 1, 0.3)]
     rejected = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
-    assert len(rejected) == 7 and "4,8,1" in {r["_line"] for r in rejected}
+    assert len(rejected) == 8 and {"4,8,1", ""} <= {r["_line"] for r in rejected}
     assert not spark.catalog.tableExists("Sales")
 
 
+def test_sales_are_summed_with_all_their_digits(spark, tmp_path):
+    draw = random.Random(5)
+    amounts = {1: ["0.12345678901", "0.12345678902", "0.123456789010"], 2: ["9" * 30, "0.5", "-" + "9" * 30],
+               3: ["-0", "0.00", "0"], 4: ["-1" + "0" * 36, "1"], 5: ["999999999999999999"] * 3 + ["1", "0." + "0" * 40 + "1"]}
+    for customer in range(6, 40):
+        amounts[customer] = [draw.choice(["", "-"]) + "".join(draw.choices("0123456789", k=draw.randint(1, 45)))
+                             + draw.choice(["", "." + "".join(draw.choices("0123456789", k=draw.randint(1, 45)))])
+                             for _ in range(draw.randint(1, 6))]
+    lines = [f"1,{c},1,{a}" for c, values in amounts.items() for a in values]
+    got = {r.customer_id: (r.sale_count, r.total_paid)
+           for r in sales.sales_by_customer_from_csv(spark, _write(tmp_path / "in", lines), f"{tmp_path}/out").collect()}
+    different = {c: {Fraction(a) for a in values} for c, values in amounts.items()}
+    assert got == {c: (len(values), float(sum(values))) for c, values in different.items()}
+
+
 def test_popular_names(spark, tmp_path):
     lines = ["NY,F,1990,Ann,5", "TX, F ,1990, Ann ,3,more", "TX,F,1990,Bea,8", "TX,F,1990,ann,1", "NY,M,1990,Al,0", "NY,F,90x,Ann,5",
              "NY,F,1990,,5", "", "NY,F,1990,Ann", "NY,F,1990,Ann,1234567890", ",,,,"]
