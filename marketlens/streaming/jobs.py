@@ -17,6 +17,7 @@ landed table through the job until it is consumed and returns the result.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.errors import AnalysisException
 
 from marketlens.functions.strings import COMMA, SPACE, split_tokens
 from marketlens.operators import people, tokens
-from marketlens.operators.windows import sliding_counts, sliding_top_k, tumbling_start
+from marketlens.operators.windows import count_runs, sliding_counts, sliding_top_k, tumbling_start
 from marketlens.session import new_run_dir
 from marketlens.streaming.sources import landed_table
 
@@ -56,6 +57,10 @@ def event_hour(time: Column | str) -> Column:
     return F.coalesce(F.date_format(time, "yyyyMMddHH").cast("int"), F.lit(0))
 
 
+def _hours_between(first: Column, last: Column) -> Column:
+    return F.transform(F.sequence(F.date_trunc("hour", first), last, F.expr("INTERVAL 1 HOUR")), event_hour)
+
+
 def write_batch(df: DataFrame, out: str, name: str, batch_id: int, time: str | None = None) -> None:
     """Write one micro-batch's rows below the hours of their ``time``; replaying the batch
     overwrites them."""
@@ -285,20 +290,73 @@ def stream_batch_token_counts_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def start_sliding_token_counts(messages: DataFrame, out: str, checkpoint: str,
-                               trigger: str | None = "1 second", slide_seconds: int = 1,
-                               topics: Sequence[str] | None = None) -> StreamingQuery:
+                                trigger: str | None = "1 second", slide_seconds: int = 1,
+                                topics: Sequence[str] | None = None, length_seconds: int = 300,
+                                show: int = 10) -> StreamingQuery:
     """Comma-separated tokens of the message values of ``topics`` (all by default), counted
-    per slide-sized pane of producer time; sliding windows are assembled from the panes
-    on read."""
+    over sliding windows of producer time.
+
+    Counts are kept per slide-sized pane.  Every micro-batch publishes the windows that its
+    records changed, late ones included (:func:`live_token_counts` reads them), and prints the
+    ``show`` most frequent tokens of the newest window.
+    """
     def write(rows: DataFrame, batch_id: int) -> None:
         toks = rows.select(tumbling_start("msg_ts", slide_seconds).alias("pane"),
                             F.explode(split_tokens("msg_value", COMMA)).alias("token"))
         write_batch(toks.groupBy("pane", "token").agg(F.count("*").alias("token_count")),
                     out, "panes", batch_id, "pane")
+        _publish_token_windows(rows, out, batch_id, length_seconds, slide_seconds, show)
 
     return _start_records(_of_topics(messages, topics), checkpoint, trigger, LOG_POSITION, write)
 
 
+def _publish_token_windows(rows: DataFrame, out: str, batch_id: int, length_seconds: int, slide_seconds: int,
+                           show: int) -> None:
+    """Write the counts of the windows that hold a pane of this micro-batch, as runs of windows
+    with equal counts.  Only panes less than a window length away are read, and of these only
+    the tokens that the micro-batch holds."""
+    length = F.make_dt_interval(secs=F.lit(length_seconds))
+    times = rows.where("msg_ts is not null")
+    around = _hours_between(F.col("msg_ts") - length, F.col("msg_ts") + length)
+    hours = [r.hour for r in times.select(F.explode(around).alias("hour")).distinct().collect()]
+    stored = _stored(rows.sparkSession, out, "panes", hours) if hours else None
+    if stored is None:
+        return
+    # A pane shares windows with panes of its own window-long block and of the two beside it.
+    stored = stored.withColumn("block", F.floor(F.unix_seconds("pane") / length_seconds))
+    changed = stored.where(F.col("batch_id") == batch_id).select(
+        "token", F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)).alias("block")).distinct()
+    near = (stored.join(changed, ["token", "block"], "left_semi")
+            .groupBy("token", "pane").agg(F.sum("token_count").alias("token_count")))
+    runs = count_runs(near, "token", "pane", "token_count", length_seconds, slide_seconds)
+    write_batch(runs.select("token", "token_count", F.timestamp_seconds(F.col("_from") * slide_seconds).alias("first_start"),
+                            (F.col("_to") - F.col("_from")).alias("windows")), out, "windows", batch_id, "first_start")
+    if show:
+        newest = times.agg(F.max(tumbling_start("msg_ts", slide_seconds))).first()[0]
+        top = (stored.where((F.col("pane") > F.lit(newest) - length) & (F.col("pane") <= F.lit(newest)))
+               .groupBy("token").agg(F.sum("token_count").alias("n")).orderBy(F.desc("n"), "token").limit(show))
+        print(newest, ", ".join(f"{r.token} {r.n}" for r in top.collect()), sep=" | ")
+
+
+def live_token_counts(spark: SparkSession, out: str, first: datetime, last: datetime, length_seconds: int = 300,
+                      slide_seconds: int = 1) -> DataFrame:
+    """The windows that start from ``first`` to ``last``, as published so far; only files of
+    their hours are opened.  Later records only add to a window, so its highest count is the
+    latest.  Lengths must be those that the stream was started with."""
+    length = F.make_dt_interval(secs=F.lit(length_seconds))
+    hours = spark.range(1).select(_hours_between(F.lit(first) - length, F.lit(last))).first()[0]
+    runs = _stored(spark, out, "windows", hours)
+    if runs is None:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, token string, token_count bigint")
+    start = F.unix_seconds("first_start")
+    return (runs.select("token", "token_count", F.explode(F.sequence(
+                start, start + (F.col("windows") - 1) * slide_seconds, F.lit(slide_seconds).cast("long"))).alias("start"))
+            .select(F.timestamp_seconds("start").alias("window_start"),
+                    F.timestamp_seconds(F.col("start") + length_seconds).alias("window_end"), "token", "token_count")
+            .where(F.col("window_start").between(F.lit(first), F.lit(last)))
+            .groupBy("window_start", "window_end", "token").agg(F.max("token_count").alias("token_count")))
+
+
 def sliding_token_counts_result(spark: SparkSession, out: str, length_seconds: int = 300,
                                 slide_seconds: int = 1) -> DataFrame:
     panes = read_batches(spark, out, "panes", "pane timestamp, token string, token_count bigint")
@@ -339,9 +397,8 @@ def start_trending_hashtags(posts: DataFrame, out: str, checkpoint: str,
         before = F.expr(f"INTERVAL {length_seconds - slide_seconds} SECONDS")
         ends = rows.agg(F.min(tumbling_start("received_at", slide_seconds)).alias("first"),
                         F.max(tumbling_start("received_at", slide_seconds)).alias("last"))
-        first, last, hours = ends.select("first", "last", F.transform(
-            F.sequence(F.date_trunc("hour", F.col("first") - before), F.col("last"), F.expr("INTERVAL 1 HOUR")),
-            event_hour)).first() if show else [None] * 3
+        first, last, hours = (ends.select("first", "last", _hours_between(F.col("first") - before, F.col("last"))).first()
+                              if show else [None] * 3)
         if hours and (stored := _stored(rows.sparkSession, out, "panes", hours)) is not None:
             near = stored.where((F.col("pane") >= F.lit(first) - before) & (F.col("pane") <= F.lit(last)))
             top = trending_hashtags(near, length_seconds, slide_seconds, k, by_language).where(

@@ -2,6 +2,7 @@
 late rows; results equal the batch answer over the same rows."""
 
 import os
+import random
 import shutil
 import tempfile
 
@@ -69,7 +70,6 @@ def test_sliding_counts_one_token_fills_every_window_once(spark):
 
 
 def test_sliding_counts_match_brute_force(spark):
-    import random
     rnd = random.Random(7)
     land = tempfile.mkdtemp(prefix="land-")
     out = tempfile.mkdtemp(prefix="out-")
@@ -92,6 +92,34 @@ def test_sliding_counts_match_brute_force(spark):
     assert got == want
 
 
+def test_windows_appear_with_each_micro_batch_and_late_records_correct_them(spark, capsys):
+    rnd = random.Random(3)
+    land = tempfile.mkdtemp(prefix="land-")
+    out = tempfile.mkdtemp(prefix="out-")
+
+    def batch(part, seconds):
+        rows = [("search-terms", part, i, None, ",".join(rnd.choice("vwxyz") for _ in range(rnd.randint(0, 3))), ts(s))
+                for i, s in enumerate(seconds)]
+        _land(spark, land, "topic_messages", rows, part)
+        _run(jobs.start_sliding_token_counts, _stream(spark, land, "topic_messages"), out, length_seconds=10, slide_seconds=2)
+
+    def whole():
+        return sorted(jobs.sliding_token_counts_result(spark, out, 10, 2).collect())
+
+    def live(first=-10, last=9000):
+        return sorted(jobs.live_token_counts(spark, out, ts(first), ts(last), 10, 2).collect())
+
+    assert live() == []
+    batch(1, [rnd.randint(0, 60) for _ in range(40)] + [3595, 3599])
+    assert live() == whole() != []
+    batch(2, [3601, 3604] + [rnd.randint(7000, 7040) for _ in range(20)])
+    assert live() == whole()
+    batch(3, [7041] + [rnd.randint(20, 40) for _ in range(5)] + [3598])  # most are an hour or two late
+    assert live() == whole()
+    assert live(3590, 3600) == [r for r in whole() if ts(3590) <= r.window_start.replace(tzinfo=ts(0).tzinfo) <= ts(3600)]
+    assert capsys.readouterr().out.count(" | ") == 3
+
+
 def test_person_records_stream_equals_batch_job(spark):
     from marketlens.plans import people as people_jobs
     from tests.tables import write_tables
@@ -187,7 +215,6 @@ def test_trending_console_shows_each_window(spark, capsys):
 
 
 def test_sliding_top_k_matches_brute_force(spark):
-    import random
     from marketlens.operators.windows import sliding_top_k
     rnd = random.Random(11)
     base = 1488607200
@@ -243,7 +270,6 @@ def test_posts_and_batch_sql_resume_without_loss_or_repeats(spark):
 
 
 def test_sliding_counts_are_the_same_for_any_bucket_size(spark):
-    import random
     from marketlens.operators.windows import count_runs, sliding_counts
     rnd = random.Random(5)
     rows = [(ts(rnd.randint(0, 200)).replace(tzinfo=None), rnd.choice("pqrs"), rnd.randint(1, 3))
