@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def item_pairs(baskets: DataFrame, basket: str, item: str, least: int) -> DataFrame:
+BLOCK_ITEMS = 1_000
+
+
+def item_pairs(baskets: DataFrame, basket: str, item: str, least: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """``(item_a, item_b, together, baskets_a, baskets_b)`` for every pair of items,
     ``item_a < item_b``, that at least ``least`` baskets hold.
 
@@ -14,12 +17,21 @@ def item_pairs(baskets: DataFrame, basket: str, item: str, least: int) -> DataFr
     ``least`` baskets can be in no such pair, so its rows are dropped before baskets are
     joined with themselves; the work grows with the squared number of common items in
     a basket, not in the table.  Pairs are counted in each task before they are shuffled.
+    A basket with more than ``block_items`` common items is cut into blocks of about that
+    size, and any two blocks are paired on their own, so that many tasks share its pairs.
     """
     sizes = baskets.groupBy(item).agg(F.count("*").alias("_baskets")).where(F.col("_baskets") >= least)
     common = baskets.join(sizes, item)
-    first, second = (common.select(basket, F.col(item).alias(f"item_{side}"), F.col("_baskets").alias(f"baskets_{side}"))
-                     for side in "ab")
-    return (first.join(second, basket).where("item_a < item_b")
+    large = (common.groupBy(basket).agg(F.ceil(F.count("*") / block_items).alias("_blocks"))
+             .where(F.col("_blocks") > 1))
+    blocks = F.coalesce("_blocks", F.lit(1).cast("long"))
+    common = common.join(large, basket, "left").select(
+        basket, item, "_baskets", F.pmod(F.xxhash64(item), blocks).alias("_own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("_other"))
+    first, second = (common.select(basket, F.col(item).alias(f"item_{side}"), F.col("_baskets").alias(f"baskets_{side}"),
+                                   F.col(own).alias("_block_a"), F.col(other).alias("_block_b"))
+                     for side, own, other in (("a", "_own", "_other"), ("b", "_other", "_own")))
+    return (first.join(second, [basket, "_block_a", "_block_b"]).where("item_a < item_b")
             .groupBy("item_a", "item_b", "baskets_a", "baskets_b").agg(F.count("*").alias("together"))
             .where(F.col("together") >= least))
 

@@ -68,6 +68,10 @@ def recommend_products(spark: SparkSession, purchases: DataFrame, out: str, k: i
     it shares orders with the customer's own products, averaged over these.  A pair
     counts from ``least_baskets`` orders on; ``doubt`` draws the lift of rare pairs
     towards 1.
+
+    A customer's ``k`` most bought other products have scores that can't fall below a known
+    bound.  A partner that can't reach it, however large its gains, is left out before gains
+    are summed; the result stays the same.
     """
     owned = sinks.materialize(spark, purchases.select("customer_id", "product_id").distinct(), f"{out}/owned")
     popular = sinks.materialize(spark, most_bought_others(spark, owned, k, f"{out}/numbered"), f"{out}/popular")
@@ -79,12 +83,22 @@ def recommend_products(spark: SparkSession, purchases: DataFrame, out: str, k: i
     both = pairs.unionByName(pairs.select(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "gain"))
     partners = sinks.materialize(spark, both, f"{out}/partners")
     sizes = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
-    gains = (owned.join(partners.withColumnRenamed("item_a", "product_id"), "product_id")
+    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    # A mean gain lies between the least and the greatest one, or 0 where a pair doesn't count.
+    bounds = (buyers.join(partners.groupBy(F.col("item_b").alias("product_id"))
+                          .agg(F.min("gain").alias("low"), F.max("gain").alias("high")), "product_id", "left")
+              .select("product_id", (F.col("buyers") * (1 + F.least("low", F.lit(0.0)))).alias("at_least"),
+                      (F.col("buyers") * (1 + F.greatest("high", F.lit(0.0)))).alias("at_most")))
+    certain = (popular.join(bounds, "product_id").groupBy("customer_id")
+               .agg(F.when(F.count("*") >= k, F.min("at_least")).otherwise(0.0).alias("certain")))
+    able = partners.join(bounds.select(F.col("product_id").alias("item_b"), "at_most"), "item_b")
+    # The factor keeps a partner whose bound differs by rounding only.
+    gains = (owned.join(certain, "customer_id", "left").join(able.withColumnRenamed("item_a", "product_id"), "product_id")
+             .where(F.col("at_most") * (1 + 1e-9) >= F.coalesce("certain", F.lit(0.0)))
              .select("customer_id", F.col("item_b").alias("product_id"), "gain")
              .unionByName(popular.select("customer_id", "product_id", F.lit(0.0).alias("gain")))
              .groupBy("customer_id", "product_id").agg(F.sum("gain").alias("gain"))
              .join(owned, ["customer_id", "product_id"], "left_anti"))
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     scored = (gains.join(buyers, "product_id").join(sizes, "customer_id")
               .withColumn("score", F.col("buyers") * (1 + F.col("gain") / F.col("products"))))
     best = ranking.top_n_per_group(scored, "customer_id", [F.col("score").desc(), F.col("product_id")], k)

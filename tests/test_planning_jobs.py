@@ -2,14 +2,17 @@
 visits on small made-up rows, against brute force or values worked out by hand."""
 
 import datetime as dt
+import itertools
 import os
 import random
 import statistics
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
 import pytest
 
+from marketlens.operators.baskets import item_pairs
 from marketlens.plans import audit, baskets, forecast, orders, people, quotes, sales
 from marketlens.streaming import jobs as streams
 from tests.tables import ts, write_tables
@@ -34,6 +37,43 @@ def test_pairs_count_baskets_not_lines(spark):
     assert baskets.products_bought_together_job(spark, folder, least_baskets=7).count() == 0
 
 
+def test_an_order_of_thousands_of_products_is_paired_in_parts(spark):
+    n = 3000
+    orders = spark.range(n).selectExpr("id as item", "explode(array(1, 2)) as basket").unionByName(
+        spark.createDataFrame([(0, 3), (n - 1, 3), (0, 4)], "item long, basket int"))
+    pairs = item_pairs(orders, "basket", "item", 2)
+    count, least, most, together = pairs.selectExpr("count(*)", "min(together)", "max(together)", "sum(together)").first()
+    assert (count, least, most, together) == (n * (n - 1) // 2, 2, 3, n * (n - 1) + 1)
+    few = orders.where(f"item < 40 or item = {n - 1}")
+    assert sorted(item_pairs(few, "basket", "item", 2, block_items=7).collect()) == sorted(item_pairs(few, "basket", "item", 2).collect())
+
+
+def test_recommendations_equal_scores_of_all_products(spark, tmp_path):
+    draw = random.Random(8)
+    # A few products are bought far more often than the others.
+    orders = [(o % 70, o, {min(int(draw.paretovariate(0.7)), 60) for _ in range(3)}) for o in range(400)]
+    purchases = spark.createDataFrame([(c, o, p) for c, o, ps in orders for p in ps], "customer_id long, order_id long, product_id long")
+    best, _ = baskets.recommend_products(spark, purchases, f"{tmp_path}/out", k=3, least_baskets=2)
+    owned, buyers, held = {}, Counter(), Counter()
+    for c, _, ps in orders:
+        owned.setdefault(c, set()).update(ps)
+        held.update(ps)
+    together = Counter(pair for _, _, ps in orders for pair in itertools.permutations(ps, 2))
+    for products in owned.values():
+        buyers.update(products)
+    want = {}
+    for c, products in owned.items():
+        def score(p):
+            gains = [(together[p, q] + 10) / (held[p] * held[q] / 400 + 10) - 1 for q in products if together[p, q] >= 2]
+            return buyers[p] * (1 + sum(gains) / len(products))
+        others = sorted(buyers.keys() - products, key=lambda p: (-round(score(p), 9), p))[:3]
+        want[c] = [pytest.approx(score(p)) for p in others]
+    got = {}
+    for r in best.orderBy("customer_id", "position").collect():
+        got.setdefault(r.customer_id, []).append(r.score)
+    assert got == want
+
+
 def test_every_partner_of_a_product_counts(spark, tmp_path):
     rows = [(p, p * 10 + n, item) for p in range(1, 61) for n in range(5) for item in (0, p)] + [(99, 9999, 0)]
     purchases = spark.createDataFrame(rows, "customer_id long, order_id long, product_id long")
