@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +54,32 @@ def work_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+_temporary: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("temporary", default=None)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder under the work folder that no earlier run has used."""
-    return f"{work_dir(spark)}/marketlens/{job}/{uuid.uuid4().hex}"
+    path = f"{work_dir(spark)}/marketlens/{job}/{uuid.uuid4().hex}"
+    if (made := _temporary.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextlib.contextmanager
+def temporary_runs(spark: SparkSession) -> Iterator[None]:
+    """Remove at the block's end the run folders that jobs started in it, intermediate tables
+    and outputs without a folder of their own alike.
+
+    Results are read from these folders, so save what is needed inside the block.  Folders of
+    earlier runs, other threads and other programs stay, as does everything that was written
+    to a folder given by the caller.
+    """
+    token = _temporary.set([])
+    try:
+        yield
+    finally:
+        made = _temporary.get()
+        _temporary.reset(token)
+        for name in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)

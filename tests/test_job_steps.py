@@ -7,7 +7,8 @@ import tempfile
 import pytest
 from pyspark.errors import AnalysisException
 
-from marketlens.plans import ingest, revenue, text
+from marketlens.plans import baskets, ingest, revenue, text
+from marketlens.session import new_run_dir, temporary_runs
 from tests.tables import write_tables
 
 
@@ -90,3 +91,15 @@ def test_revenue_text_lines_round_trip(spark, sf001):
     counts = {r.token: r.token_count for r in text.token_counts_job(spark, sf001, out3).collect()}
     lines_back = [r.value for r in spark.read.text(f"{out3}/lines").collect()]
     assert {v.rsplit("\t", 1)[0]: int(v.rsplit("\t", 1)[1]) for v in lines_back} == counts
+
+
+def test_run_folders_go_at_the_end_of_their_block(spark, tmp_path):
+    d = write_tables(spark, {"order_lines": [(i, i // 2, i % 2, 1, 1.0, 1.0) for i in range(12)]})
+    earlier = baskets.products_bought_together_job(spark, d)
+    with temporary_runs(spark):
+        made = new_run_dir(spark, "kept_by_nobody")
+        spark.range(3).selectExpr("cast(id as string)").write.text(made)
+        baskets.products_bought_together_job(spark, d).write.parquet(f"{tmp_path}/saved")
+        assert os.path.exists(made)
+    assert not os.path.exists(made)
+    assert spark.read.parquet(f"{tmp_path}/saved").collect() == earlier.collect()  # an earlier run's tables stay
