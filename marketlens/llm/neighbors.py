@@ -105,11 +105,12 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, projected: np.ndarray, qu
             if away[n] > bound * max(length - 2 * score, 0) + ROUNDING * length:
                 break
             found = vectors[begins[n]:ends[n]] @ query
-            good = np.flatnonzero((found >= score) & (ids[begins[n]:ends[n]] != query_id))
+            good = begins[n] + np.flatnonzero((found >= score - ROUNDING * length) & (ids[begins[n]:ends[n]] != query_id))
             if not len(good):
                 continue
-            best_ids = np.r_[best_ids, ids[begins[n]:ends[n]][good]]
-            best = np.r_[best, found[good]]
+            best_ids = np.r_[best_ids, ids[good]]
+            # A matrix product rounds by a row's place; these sums are equal for equal vectors.
+            best = np.r_[best, (vectors[good] * query).sum(axis=1)]
             if len(best) > k:
                 top = np.lexsort((best_ids, -best))[:k]
                 best_ids, best = best_ids[top], best[top]
@@ -125,8 +126,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
 
     A true neighbour is missed with probability 1 - ``probability`` at most; scores are
     exact, in double precision.  Rows take no part if their id or vector is null, or if the
-    vector is zero, holds null or non-finite components, or differs in length from the
-    longest valid one.  Rows that repeat an id are separate candidates of the same name.
+    vector is zero, holds null or non-finite components, or has another length than most valid
+    ones (the longer of two equally frequent lengths counts).  Rows that repeat an id are separate candidates of the same name.
     The tree's top levels are fitted to the projections of at most 20,000 rows, chosen by a
     hash of their id; every row is indexed.
     """
@@ -213,14 +214,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
             out = [pd.DataFrame({"query_id": q, "vec_id": i, "score": s}) for q, i, s in found] or out
         return pd.concat(out).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
-    turns = -(-asked.count() // QUERY_ROWS) or 1
-
     def pass_over(sent: DataFrame) -> DataFrame:
-        """Search blocks with queries in turns of bounded size."""
-        sent = sent.withColumn("turn", F.pmod(F.xxhash64("vec_id"), F.lit(turns)).cast("int"))
-        held = blocks.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
-        keys = ["cell", "part", "turn"]
-        return held.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInPandas(search, FOUND_SCHEMA)
+        """Search the blocks that queries are sent to.  A block is copied only if more than
+        ``QUERY_ROWS`` queries reach it, once for each further group of that size."""
+        keys = ["cell", "part"]
+        turns = sent.groupBy(*keys).agg(F.ceil(F.count("*") / QUERY_ROWS).alias("turns"))
+        held = blocks.join(turns, keys).withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)))
+        sent = sent.join(turns, keys).withColumn("turn", F.pmod(F.xxhash64("vec_id"), "turns"))
+        keys = [*keys, "turn"]
+        return (held.drop("turns").groupBy(*keys).cogroup(sent.drop("turns").groupBy(*keys))
+                .applyInPandas(search, FOUND_SCHEMA))
 
     sent_schema = "vec_id long, vector array<double>, point array<double>, least double, cell long, part int"
     nth = (pass_over(asked.mapInPandas(visits(True), sent_schema)).groupBy("query_id")

@@ -249,6 +249,25 @@ def test_neighbours_match_brute_force(spark):
     assert neighbors.nearest(rows.limit(0), rows.limit(0)).count() == 0
 
 
+def test_neighbours_from_many_blocks_and_groups_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "BLOCK_ROWS", 150)
+    monkeypatch.setattr(neighbors, "QUERY_ROWS", 20)
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(12, 16)) * 4
+    vectors = centres[rng.integers(0, 12, 1500)] + rng.normal(size=(1500, 16)) * 0.3
+    vectors[700:1000] = vectors[700]  # more equal vectors than a block holds
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbors.nearest(rows, rows.where("vec_id % 10 = 0"), k=10).collect():
+        got.setdefault(r.query_id, {})[r.rank] = r.score
+    assert set(got) == set(range(0, 1500, 10)) and all(sorted(found) == list(range(1, 11)) for found in got.values())
+    hits = 0
+    for q, found in got.items():
+        least = np.sort(np.delete(vectors @ vectors[q], q))[-10]
+        hits += sum(score >= least - 1e-9 for score in found.values())
+    assert hits >= 0.9 * 10 * len(got)
+
+
 def test_a_longer_vector_does_not_displace_the_others(spark):
     rows = [(i, [1.0, float(i)]) for i in range(5)] + [(9, [1.0, 2.0, 3.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
