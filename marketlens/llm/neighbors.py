@@ -219,6 +219,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
         ``QUERY_ROWS`` queries reach it, once for each further group of that size."""
         keys = ["cell", "part"]
         turns = sent.groupBy(*keys).agg(F.ceil(F.count("*") / QUERY_ROWS).alias("turns"))
+        turns = F.broadcast(turns)  # one row for each block, as many as the driver knows
         held = blocks.join(turns, keys).withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)))
         sent = sent.join(turns, keys).withColumn("turn", F.pmod(F.xxhash64("vec_id"), "turns"))
         keys = [*keys, "turn"]
