@@ -24,6 +24,18 @@ def _folder(month: Column) -> Column:
     return F.coalesce(F.concat(F.lit("month-"), month), F.lit("none"))
 
 
+def orders_with_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every order with each of its lines, or one row without line fields."""
+    same = F.col("order_id") == F.col("order_item_order_id")
+    # Orders without an id join nothing.  With them apart, both joins use one shuffle of the others.
+    known = orders.where("order_id is not null")
+    # An inner join can split an order with very many lines; an outer one could not.
+    with_lines = known.join(lines, same)
+    without = known.join(lines.select("order_item_order_id").distinct(), same, "left_anti")
+    return (with_lines.unionByName(without, allowMissingColumns=True)
+            .unionByName(orders.where("order_id is null"), allowMissingColumns=True))
+
+
 def load_months(orders: DataFrame, lines: DataFrame, path: str, months: Sequence[str | None] | None = None) -> None:
     """Store the orders of ``months``, all by default, with their lines at ``path``.
 
@@ -32,15 +44,11 @@ def load_months(orders: DataFrame, lines: DataFrame, path: str, months: Sequence
     loading the same data again changes nothing.  Copies of a row count once.  An order
     without lines has one row without line fields; lines of missing orders are left out.
     """
-    orders = dedup.distinct_orders(orders).withColumn(MONTH_FOLDER, _folder(dates.month_of("order_date")))
+    orders = dedup.distinct_orders(orders)
     if months is not None:
         orders = orders.where(F.coalesce(dates.month_of("order_date").isin([m for m in months if m is not None]), F.lit(None in months)))
-    lines = dedup.distinct_lines(lines)
-    # An inner join can split an order with very many lines; an outer one could not.
-    same = F.col("order_id") == F.col("order_item_order_id")
-    with_lines = orders.join(lines, same)
-    without = orders.join(lines.select("order_item_order_id").distinct(), same, "left_anti")
-    (with_lines.unionByName(without, allowMissingColumns=True).hint("rebalance", MONTH_FOLDER)
+    (orders_with_lines(orders, dedup.distinct_lines(lines))
+     .withColumn(MONTH_FOLDER, _folder(dates.month_of("order_date"))).hint("rebalance", MONTH_FOLDER)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_FOLDER).parquet(path))
 
 

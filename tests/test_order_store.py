@@ -5,6 +5,7 @@ import os
 import pytest
 
 from marketlens.plans import order_store
+from marketlens.sources.tables import retail
 from tests.conftest import assert_same_rows, duck_views, rows_of_duck, rows_of_spark
 from tests.tables import write_tables
 
@@ -39,3 +40,21 @@ def test_only_loaded_months_change_and_only_asked_ones_are_read(spark, tmp_path)
     plan = month._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month_folder" in plan or "PartitionFilters: [(month_folder" in plan
     assert "Exchange" not in plan
+
+
+def test_orders_are_shuffled_once_for_those_with_and_without_lines(spark):
+    folder = write_tables(spark, {"shop_orders": ORDERS[1:] + [(None, "2013-08-02", 8, "x")],
+                                  "order_lines": LINES[:2] + LINES[3:] + [(14, None, 3, 1, 1.0, 1.0)]})
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        stored = order_store.orders_with_lines(*retail(spark, folder, "shop_orders", "order_lines"))
+        plan = stored._jdf.queryExecution().executedPlan().toString()
+        assert sorted(((r.order_id, r.order_item_id) for r in stored.collect()), key=str) == [
+            (1, 10), (1, 11), (2, 12), (3, None), (4, None), (None, None)]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "ReusedExchange [order_id" in plan
