Item pairs: find common items and large baskets first, shuffle baskets once

Symptom: products_bought_together shuffled its baskets five times to count product pairs, and one task held all rows of a popular product.
Evidence: rows moved by product to drop rare ones, by basket to find very large baskets, and twice more, with block numbers and counts, to pair every basket with itself. Over 3.1 million order lines the query wrote 268 MB of shuffle data, read 354 MB and took 847 CPU seconds a GB.
Fix: the common items and the large baskets are written as small tables first. Spark joins them without a shuffle while they are below its broadcast limit, and with one when there are more. Only large baskets are cut into blocks. The others are shuffled once by basket and joined with themselves. Product counts are added to the finished pairs.
Effect: at 1 GB of input CPU 528 -> 458 s, shuffle 2.75 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.81 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 738 -> 772 MB; at 6 GB of input CPU 2392 -> 2237 s, shuffle 16.96 -> 10.09 GB, spill 1.43 -> 2.30 GB, read 4.02 -> 4.86 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 1311 -> 1141 MB.

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.session import new_run_dir
+from marketlens.sources import sinks
+
 
 BLOCK_ITEMS = 1_000
 
@@ -17,23 +20,34 @@ def item_pairs(baskets: DataFrame, basket: str, item: str, least: int, block_ite
     ``least`` baskets can be in no such pair, so its rows are dropped before baskets are
     joined with themselves; the work grows with the squared number of common items in
     a basket, not in the table.  Pairs are counted in each task before they are shuffled.
-    A basket with more than ``block_items`` common items is cut into blocks of about that
-    size, and any two blocks are paired on their own, so that many tasks share its pairs.
+    A basket with more than ``block_items`` items is cut into blocks of about that size, and
+    any two blocks are paired on their own, so that many tasks share its pairs.
+
+    The common items and the large baskets are written out first.  Spark then knows how many
+    there are, and shuffles all baskets to find them only if they are too many to broadcast.
     """
-    sizes = baskets.groupBy(item).agg(F.count("*").alias("_baskets")).where(F.col("_baskets") >= least)
-    common = baskets.join(sizes, item)
-    large = (common.groupBy(basket).agg(F.ceil(F.count("*") / block_items).alias("_blocks"))
-             .where(F.col("_blocks") > 1))
-    blocks = F.coalesce("_blocks", F.lit(1).cast("long"))
-    common = common.join(large, basket, "left").select(
-        basket, item, "_baskets", F.pmod(F.xxhash64(item), blocks).alias("_own"),
-        F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("_other"))
-    first, second = (common.select(basket, F.col(item).alias(f"item_{side}"), F.col("_baskets").alias(f"baskets_{side}"),
-                                   F.col(own).alias("_block_a"), F.col(other).alias("_block_b"))
-                     for side, own, other in (("a", "_own", "_other"), ("b", "_other", "_own")))
-    return (first.join(second, [basket, "_block_a", "_block_b"]).where("item_a < item_b")
-            .groupBy("item_a", "item_b", "baskets_a", "baskets_b").agg(F.count("*").alias("together"))
-            .where(F.col("together") >= least))
+    spark = baskets.sparkSession
+    run = new_run_dir(spark, "item_pairs")
+    common = sinks.materialize(spark, baskets.groupBy(item).agg(F.count("*").alias("_baskets"))
+                               .where(F.col("_baskets") >= least), f"{run}/common")
+    large = sinks.materialize(spark, baskets.groupBy(basket).agg(F.ceil(F.count("*") / block_items).alias("_blocks"))
+                              .where(F.col("_blocks") > 1), f"{run}/large")
+    whole = baskets.join(large, basket, "left_anti").join(common, item, "left_semi").select(basket, item)
+    cut = baskets.join(large, basket).join(common, item, "left_semi").select(
+        basket, item, F.pmod(F.xxhash64(item), "_blocks").alias("_own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_other"))
+    other_way = cut.select(basket, item, F.col("_own").alias("_other"), F.col("_other").alias("_own"))
+    pairs = (_pairs(whole, whole, item, [basket]).unionByName(_pairs(cut, other_way, item, [basket, "_own", "_other"]))
+             .groupBy("item_a", "item_b").agg(F.count("*").alias("together")).where(F.col("together") >= least))
+    for side in "ab":
+        pairs = pairs.join(common.select(F.col(item).alias(f"item_{side}"), F.col("_baskets").alias(f"baskets_{side}")),
+                           f"item_{side}")
+    return pairs.select("item_a", "item_b", "together", "baskets_a", "baskets_b")
+
+
+def _pairs(first: DataFrame, second: DataFrame, item: str, on: list[str]) -> DataFrame:
+    return (first.withColumnRenamed(item, "item_a").join(second.withColumnRenamed(item, "item_b"), on)
+            .where("item_a < item_b").select("item_a", "item_b"))
 
 
 def lift(together: str, baskets_a: str, baskets_b: str, total: F.Column | int) -> F.Column:

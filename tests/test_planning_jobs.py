@@ -49,6 +49,27 @@ def test_an_order_of_thousands_of_products_is_paired_in_parts(spark):
     assert sorted(item_pairs(few, "basket", "item", 2, block_items=7).collect()) == sorted(item_pairs(few, "basket", "item", 2).collect())
 
 
+def test_baskets_are_shuffled_once_to_pair_their_items(spark):
+    draw = random.Random(4)
+    rows = {(b, i) for b in [None, *range(30)] for i in draw.sample([None, *range(12)], 5)} | {(40, i) for i in range(11)}
+    held, together = Counter(i for _, i in rows), Counter()
+    for b in {b for b, _ in rows} - {None}:
+        together.update(itertools.combinations(sorted(i for a, i in rows if a == b and i is not None), 2))
+    want = sorted((*pair, n, held[pair[0]], held[pair[1]]) for pair, n in together.items() if n >= 3)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for most in (threshold, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+            pairs = item_pairs(spark.createDataFrame(sorted(rows, key=str), "basket long, item long"), "basket", "item", 3, block_items=6)
+            plan = pairs._jdf.queryExecution().executedPlan().toString()
+            assert sorted(pairs.collect()) == want
+            assert "ReusedExchange [basket" in plan and ("hashpartitioning(item#" in plan) == (most == "-1")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_recommendations_equal_scores_of_all_products(spark, tmp_path):
     draw = random.Random(8)
     # A few products are bought far more often than the others.
