@@ -3,6 +3,7 @@ late rows; results equal the batch answer over the same rows."""
 
 import os
 import random
+import re
 import shutil
 import tempfile
 
@@ -335,3 +336,19 @@ def test_top_lists_by_language_keep_null_apart(spark):
     got = {(r.lang, r.position, r.hashtag, r.tag_count) for r in jobs.trending_hashtags(
         panes, 4, 2, 1, by_language=True).collect()}
     assert got == {("en", 1, "#a", 3), (None, 1, "#b", 2), ("", 1, "#c", 1)}
+
+
+def test_runs_are_gathered_by_block_without_another_shuffle(spark):
+    # Some panes come twice, as from two micro-batches.
+    rows = [(ts(2 * (i % 7)).replace(tzinfo=None), lang, tag, 1) for i in range(10) for lang, tag in [("en", "#a"), (None, "#b")]]
+    panes = spark.createDataFrame(rows, jobs.PANE_SCHEMA)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        top = jobs.trending_hashtags(panes, 4, 2, by_language=True)
+        shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", top._jdf.queryExecution().executedPlan().toString()))
+        got = {(r.window_start, r.lang, r.hashtag): r.tag_count for r in top.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "_by, hashtag, _b" in shuffles and not [s for s in shuffles if "hashtag" in s and ("_block" in s or "_t" in s)]
+    assert got == {(ts(2 * w).replace(tzinfo=None), lang, tag): sum(i % 7 in (w, w + 1) for i in range(10))
+                   for w in range(-1, 7) for lang, tag in [("en", "#a"), (None, "#b")]}
